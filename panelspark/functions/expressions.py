@@ -56,6 +56,11 @@ def percent(part: str, whole: str) -> str:
     return ratio(f"100D * ({part})", whole)
 
 
+def log_scale(value: str) -> str:
+    """The logarithm of 1 plus the value; negatives count as 0 and null stays null."""
+    return f"log1p(IF({value} < 0, 0, {value}))"
+
+
 def rounded_difference(left: str, right: str, places: int) -> str:
     """A difference of published figures, rounded half to even on its decimal value."""
     exact = f"try_cast({left} AS DECIMAL(37, 18)) - try_cast({right} AS DECIMAL(37, 18))"

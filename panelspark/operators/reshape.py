@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ def name_features(rows: DataFrame, names: Sequence[str], *columns: str) -> DataF
     return rows.withColumns({c: F.expr(f"{lookup}[{c}]") for c in columns or ("feature",)})
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def by_dimension(rows: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
     """Repeat every row once per ``dimension``, with the ``group_name`` it has there.
 

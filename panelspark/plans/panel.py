@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,6 +90,9 @@ MATRIX_COLUMNS = (
     "esforco_pactuado",
     *PREDICTORS,
 )
+TARGET_FEATURES = [name for name, short in SHORT_NAMES.items() if short in ("meta", "taxa_lag1")]
+MATRIX_FEATURES = [name for name in FEATURES if SHORT_NAMES.get(name, name) in MATRIX_COLUMNS]
+
 PANEL_CHECKS = (
     *keyed_by(*MUNICIPALITY_YEAR),
     *(rule(f"rule_{name}", f"NOT {name} <=> {TARGETS[name]}") for name in RISKS),
@@ -152,14 +155,9 @@ def collapse(cells: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return panel.select("*", *named(**TARGETS))
 
 
-def _features_behind(columns: Collection[str]) -> list[str]:
-    wanted = {*columns, "meta", "taxa_lag1"}
-    return [name for name in FEATURES if SHORT_NAMES.get(name, name) in wanted]
-
-
 def load_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates, goals and targets of every municipality and year, without writing anything."""
-    panel = collapse(*context.load_cells_and_lookups(spark, data_dir, _features_behind(()), YEARS))
+    panel = collapse(*context.load_cells_and_lookups(spark, data_dir, TARGET_FEATURES, YEARS))
     counts = ("alunos", "alfabetizados", "taxa_realizada")
     return panel.select(*MUNICIPALITY_YEAR, *counts, "meta", "taxa_lag1", *TARGETS)
 
@@ -177,7 +175,7 @@ def load_matrix(
     """The model matrix and its count of literate students, without writing anything."""
     require_known_in_advance({*PREDICTORS, *GOAL_PREDICTORS})
     inputs, names = concurrently(
-        lambda: context.load_cells_and_lookups(spark, data_dir, _features_behind(PREDICTORS), years),
+        lambda: context.load_cells_and_lookups(spark, data_dir, MATRIX_FEATURES, years),
         lambda: _load_names(spark, data_dir),
     )
     return enrich(collapse(*inputs), [names]).select(*MATRIX_COLUMNS, "alfabetizados")

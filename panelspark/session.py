@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import threading
 import uuid
@@ -11,7 +12,7 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -83,6 +84,11 @@ def map_concurrently(step: Callable[[Any], Any], items: Iterable[Any]) -> list[A
     return concurrently(*(partial(step, item) for item in items))
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's task functions with the tasks, so executors needn't install this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A frame of a few rows, such as one per check or per column, held in the plan itself."""
     struct = StructType.fromDDL(schema)
