@@ -56,11 +56,21 @@ def percent(part: str, whole: str) -> str:
     return ratio(f"100D * ({part})", whole)
 
 
+def is_close(value: str, target: str, absolute: float, relative: float) -> str:
+    """Whether a value is within an absolute plus a relative tolerance of its target."""
+    return f"(abs({value} - {target}) <= {literal(absolute)} + {literal(relative)} * abs({target}))"
+
+
 def log_scale(value: str) -> str:
     """The logarithm of 1 plus the value; negatives count as 0 and null stays null."""
     return f"log1p(IF({value} < 0, 0, {value}))"
 
 
+def sigmoid(log_odds: str) -> str:
+    """The probability that has these log odds."""
+    return f"(1 / (1 + exp(-({log_odds}))))"
+
+
 def rounded_difference(left: str, right: str, places: int) -> str:
     """A difference of published figures, rounded half to even on its decimal value."""
     exact = f"try_cast({left} AS DECIMAL(37, 18)) - try_cast({right} AS DECIMAL(37, 18))"

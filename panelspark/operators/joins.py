@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from panelspark.errors import SchemaError
 from panelspark.functions.expressions import named
@@ -61,9 +61,13 @@ def lagged_lookup(
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    """The size in memory of a frame of numbers and strings."""
-    strings = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    sizes = [f"{8 * len(rows.columns)}L", *(f"coalesce(octet_length({s}), 0)" for s in strings)]
+    """The size in memory of a frame of numbers, strings and arrays of numbers."""
+    sizes = [f"{8 * len(rows.columns)}L"]
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType):
+            sizes.append(f"coalesce(octet_length({field.name}), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            sizes.append(f"8 * coalesce(array_size({field.name}), 0)")
     return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 

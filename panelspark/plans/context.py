@@ -135,9 +135,9 @@ def source_of(feature: str = "feature") -> str:
     return f"split_part({feature}, '_', 2)"
 
 
-def student_cells(students: DataFrame) -> DataFrame:
+def student_cells(students: DataFrame, *split_by: str) -> DataFrame:
     """Per cell, the number of students (``alunos``) and of literate ones (``alfabetizados``)."""
-    return students.groupBy(*CELL).agg(
+    return students.groupBy(*CELL, *split_by).agg(
         *named(alunos="count(*)", alfabetizados="sum(label_alfabetizado)")
     )
 

@@ -16,7 +16,7 @@ from panelspark.operators.quality import Check, covers, rule
 from panelspark.plans.class_sizes import MUNICIPAL_CLASS_SIZES
 from panelspark.plans.development import DEVELOPMENT_INDICATORS
 from panelspark.plans.layers import Run
-from panelspark.plans.students import DECLARED_CELLS
+from panelspark.plans.students import ABSENT_WITH_SCORE, DECLARED_CELLS
 from panelspark.session import concurrently
 from panelspark.sources import delimited
 from panelspark.sources.delimited import FileFormat
@@ -30,8 +30,6 @@ INDICATOR_FILES = FileFormat(
 )
 CLASS_SIZE_SHEETS = FileFormat("atu", "nu_ano_censo", MUNICIPAL_CLASS_SIZES.raw.cells, header_line=9)
 
-ABSENT_WITH_SCORE = "in_presenca_lp = 0 AND vl_proficiencia_lp IS NOT NULL"
-
 
 def _ingest(
     run: Run,

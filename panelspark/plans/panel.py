@@ -66,6 +66,8 @@ PREDICTORS = (
 # The effort is the goal minus the previous rate, so one of the three has to go.
 GOAL_PREDICTORS = (*(name for name in PREDICTORS if name != "taxa_lag1"), "meta", "esforco_pactuado")
 
+LOG_POPULATION = "log_populacao"
+
 RATE = percent("alfabetizados", "alunos")
 TARGETS = {
     "nivel_realizado": literacy_level("taxa_realizada"),
@@ -106,7 +108,7 @@ def require_known_in_advance(predictors: Iterable[str]) -> None:
         for name in FEATURES
         if not name.startswith("ctx_inep_") or name.endswith((LAG, "_meta"))
     )
-    known = {*context_columns, *SHORT_NAMES.values(), "esforco_pactuado", NETWORK}
+    known = {*context_columns, *SHORT_NAMES.values(), "esforco_pactuado", LOG_POPULATION, NETWORK}
     if forbidden := [name for name in predictors if name not in known]:
         raise LeakageError(f"not known before the test: {', '.join(forbidden)}")
 
@@ -169,16 +171,23 @@ def _load_names(spark: SparkSession, data_dir: str) -> Lookup:
     return Lookup(checkpoint(names), results.key)
 
 
-def load_matrix(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = MODEL_YEARS
-) -> DataFrame:
-    """The model matrix and its count of literate students, without writing anything."""
+def matrix_of(students: DataFrame, data_dir: str, years: Sequence[int] = MODEL_YEARS) -> DataFrame:
+    """The model matrix of some years' students, with its count of literate ones."""
     require_known_in_advance({*PREDICTORS, *GOAL_PREDICTORS})
-    inputs, names = concurrently(
-        lambda: context.load_cells_and_lookups(spark, data_dir, MATRIX_FEATURES, years),
+    spark = students.sparkSession
+    cells, lookups, names = concurrently(
+        lambda: checkpoint(context.student_cells(students)),
+        lambda: context.load_lookups(spark, data_dir, MATRIX_FEATURES, years),
         lambda: _load_names(spark, data_dir),
     )
-    return enrich(collapse(*inputs), [names]).select(*MATRIX_COLUMNS, "alfabetizados")
+    return enrich(collapse(cells, lookups), [names]).select(*MATRIX_COLUMNS, "alfabetizados")
+
+
+def load_matrix(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = MODEL_YEARS
+) -> DataFrame:
+    """The checkpointed model matrix, for jobs that read it many times."""
+    return checkpoint(matrix_of(context.load_students(spark, data_dir, years), data_dir, years))
 
 
 def _publish(run: Run, name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -217,6 +226,7 @@ def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Nulls stay, because each model must learn its filling from its own training rows.
     """
-    matrix = load_matrix(spark, data_dir).select(*MATRIX_COLUMNS)
+    students = context.load_students(spark, data_dir, MODEL_YEARS)
+    matrix = matrix_of(students, data_dir).select(*MATRIX_COLUMNS)
     checks = (*covers(MODEL_YEARS), *PANEL_CHECKS)
     return Run(spark, data_dir, output_dir).publish_checked("model", "model_matrix", matrix, checks)

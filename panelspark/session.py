@@ -72,16 +72,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently(*steps: Callable[[], Any]) -> list[Any]:
+def concurrently(*steps: Callable[[], Any], at_once: int = CONCURRENT_JOBS) -> list[Any]:
     """Run independent steps side by side, so that their Spark jobs share the cluster."""
     inherit = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         return [future.result() for future in [pool.submit(inherit(step)) for step in steps]]
 
 
-def map_concurrently(step: Callable[[Any], Any], items: Iterable[Any]) -> list[Any]:
+def map_concurrently(
+    step: Callable[[Any], Any], items: Iterable[Any], at_once: int = CONCURRENT_JOBS
+) -> list[Any]:
     """``step`` of every item, in order, with their Spark jobs running side by side."""
-    return concurrently(*(partial(step, item) for item in items))
+    return concurrently(*(partial(step, item) for item in items), at_once=at_once)
 
 
 def ship_with_tasks(module: str) -> None:

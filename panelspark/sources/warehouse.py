@@ -8,6 +8,7 @@ the last published table whole, and no job deletes anything.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
@@ -19,6 +20,7 @@ from panelspark.session import literal_frame, new_folder
 from panelspark.sources.files import Folder, History
 
 STAMP = "_processed_at"
+FOLDER = "_folder"
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,9 @@ class Table:
     """A table with one writer at a time, kept in a folder per year if ``year`` names a column."""
 
     def __init__(self, spark: SparkSession, path: str, year: str | None = None) -> None:
+        self.path = path
+        self.year = year
         self._spark = spark
-        self._year = year
         self._data = Folder(spark, f"{path}/data")
         self._history = History(spark, f"{path}/published")
 
@@ -62,25 +65,42 @@ class Table:
         values = {_partition(f).partition("=")[2] for f in (snapshot.folders if snapshot else ())}
         return sorted(int(value) for value in values if value.lstrip("-").isdigit())
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The published rows, or those of a staged snapshot."""
-        snapshot = snapshot or self.snapshot()
+    def has_batch(self, batch: int) -> bool:
+        """Whether a streaming batch has already gone into the table."""
+        snapshot = self.snapshot()
+        return snapshot is not None and batch <= snapshot.batch
+
+    def locations(self, snapshot: Snapshot | None = None) -> list[str]:
+        """The Parquet folders of the published table, or of a staged snapshot."""
+        return [f"{self._data.path}/{name}" for name in (snapshot or self._current()).folders]
+
+    def _current(self) -> Snapshot:
+        snapshot = self.snapshot()
         if snapshot is None:
-            raise FileNotFoundError(f"nothing is published at {self._data.path}")
-        if not snapshot.folders:
-            return literal_frame(self._spark, [], snapshot.schema.simpleString())
-        reader = self._spark.read.schema(snapshot.schema).option("basePath", self._data.path)
-        rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in snapshot.folders))
-        return rows.selectExpr(*(f"`{name}`" for name in snapshot.schema.names))
+            raise FileNotFoundError(f"nothing is published at {self.path}")
+        return snapshot
+
+    def read(self, snapshot: Snapshot | None = None, located: bool = False) -> DataFrame:
+        """The published rows, or those of a staged snapshot; if ``located``, with their folder."""
+        snapshot = snapshot or self._current()
+        if snapshot.folders:
+            reader = self._spark.read.schema(snapshot.schema).option("basePath", self._data.path)
+            rows = reader.parquet(*self.locations(snapshot))
+        else:
+            rows = self._spark.createDataFrame([], snapshot.schema).withColumn("write", F.lit(""))
+        columns = [f"`{name}`" for name in snapshot.schema.names]
+        if located:
+            columns.append(f"concat('write=', write, '/{self.year}=', {self.year}) AS {FOLDER}")
+        return rows.selectExpr(*columns)
 
     def stage(self, rows: DataFrame) -> Snapshot:
         """Write rows where no reader of the table sees them yet."""
         folder = f"write=w{uuid.uuid4().hex}"
-        if self._year is None:
+        if self.year is None:
             rows.write.parquet(f"{self._data.path}/{folder}")
             return Snapshot(rows.schema, (folder,))
-        rows.write.partitionBy(self._year).parquet(f"{self._data.path}/{folder}")
-        years = [name for name in self._data.names(folder) if name.startswith(f"{self._year}=")]
+        rows.write.partitionBy(self.year).parquet(f"{self._data.path}/{folder}")
+        years = [name for name in self._data.names(folder) if name.startswith(f"{self.year}=")]
         return Snapshot(rows.schema, tuple(f"{folder}/{name}" for name in years))
 
     def publish(self, snapshot: Snapshot) -> None:
@@ -88,26 +108,31 @@ class Table:
         schema = snapshot.schema.jsonValue()
         self._history.add({"folders": snapshot.folders, "batch": snapshot.batch, "schema": schema})
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: int = -1) -> DataFrame:
         """Replace the whole table, and read it back."""
-        staged = self.stage(rows)
+        staged = replace(self.stage(rows), batch=batch)
         self.publish(staged)
         return self.read(staged)
 
+    def _extend(self, staged: Snapshot, is_replaced: Callable[[str], bool]) -> None:
+        current = self.snapshot()
+        kept = [name for name in (current.folders if current else ()) if not is_replaced(name)]
+        self.publish(replace(staged, folders=(*kept, *staged.folders)))
+
     def replace_years(self, rows: DataFrame) -> None:
         """Replace the years that ``rows`` has. The files of other years stay as they are."""
-        current, staged = self.snapshot(), self.stage(rows)
+        staged = self.stage(rows)
         touched = {_partition(folder) for folder in staged.folders}
-        kept = [f for f in (current.folders if current else ()) if _partition(f) not in touched]
-        self.publish(replace(staged, folders=(*kept, *staged.folders)))
+        self._extend(staged, lambda folder: _partition(folder) in touched)
+
+    def swap(self, folders: Collection[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of some of the table's folders."""
+        self._extend(self.stage(rows), lambda folder: folder in folders)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a streaming batch. A batch that is replayed adds nothing."""
-        current, staged = self.snapshot(), self.stage(rows)
-        if current is None:
-            self.publish(replace(staged, batch=batch))
-        elif batch > current.batch:
-            self.publish(replace(staged, folders=(*current.folders, *staged.folders), batch=batch))
+        if not self.has_batch(batch):
+            self._extend(replace(self.stage(rows), batch=batch), lambda folder: False)
 
 
 class Warehouse:
@@ -125,6 +150,10 @@ class Warehouse:
         """A table of one layer."""
         return Table(self.spark, f"{self.root}/{layer}/{name}", year)
 
+    def model_path(self, name: str) -> str:
+        """Where a fitted model, or the statistics that it learned, is saved."""
+        return f"{self.root}/models/{name}"
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Mark rows with the time at which this run started."""
         return rows.withColumn(STAMP, F.lit(self.started_at))

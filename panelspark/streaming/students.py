@@ -1,0 +1,120 @@
+"""Tables that follow the arriving student records.
+
+None uses a watermark: schools resend records months later, and no row may be lost for being late.
+Each job stops once it has caught up; started again on the same ``output_dir``, it goes on from there.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from panelspark.domain import MUNICIPALITY_YEAR
+from panelspark.functions.expressions import named
+from panelspark.operators.joins import Lookup, enrich, join_back
+from panelspark.operators.keys import require_unique
+from panelspark.plans import context
+from panelspark.plans.panel import RATE
+from panelspark.plans.students import RECORDS, STUDENTS, gold_columns
+from panelspark.session import checkpoint, concurrently, map_concurrently
+from panelspark.sources.raw import SEQUENCE
+from panelspark.sources.warehouse import Table, Warehouse
+from panelspark.streaming.arrivals import BATCHES, arriving_records, catch_up
+from panelspark.streaming.upserts import REPLACED, apply_changes, find_changes
+
+HISTORIES = (context.MUNICIPAL_HISTORY, context.STATE_HISTORY)
+HISTORY_FEATURES = [name for join in HISTORIES for name in join.columns if "nivel" not in name]
+GOAL = "ctx_inep_mun_meta"
+
+
+def _qualifying(records: DataFrame) -> DataFrame:
+    return gold_columns(STUDENTS.candidates(STUDENTS.silver(RECORDS.typed(records))), SEQUENCE)
+
+
+def stream_students_gold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Keep the gold student table current despite repeats, resends and late rows."""
+    warehouse, name = Warehouse(spark, output_dir), "aluno_corrente"
+    students, rejected = warehouse.table("gold", name, "ano"), warehouse.table("quarantine", name)
+
+    def store(records: DataFrame, batch: int) -> None:
+        concurrently(
+            lambda: apply_changes(
+                students, find_changes(students, _qualifying(records), STUDENTS.key), STUDENTS.key
+            ),
+            lambda: rejected.append(warehouse.stamp(STUDENTS.unfit(RECORDS.typed(records))), batch),
+        )
+
+    catch_up(warehouse, name, arriving_records(warehouse, data_dir, batches), store)
+    return students.read()
+
+
+def stream_lagged_enrichment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Attach last year's results and this year's goals to every record, once, as it arrives."""
+    warehouse, name = Warehouse(spark, output_dir), "aluno_enriquecido"
+    enriched = warehouse.table("gold", name, "ano")
+
+    def checked_lookup(join: context.Context) -> Lookup:
+        results = checkpoint(join.load(spark, data_dir))
+        require_unique(results, list(join.key), join.name)
+        lookup = join.lookup(results, HISTORY_FEATURES)
+        return Lookup(checkpoint(lookup.rows), lookup.key)
+
+    lookups, records = concurrently(
+        lambda: map_concurrently(checked_lookup, HISTORIES),
+        lambda: arriving_records(warehouse, data_dir, batches),
+    )
+    columns = (SEQUENCE, *MUNICIPALITY_YEAR, "id_aluno", "label_alfabetizado")
+
+    def store(students: DataFrame, batch: int) -> None:
+        students = checkpoint(students)
+        places = checkpoint(enrich(students.groupBy(*MUNICIPALITY_YEAR).count(), lookups))
+        groups = Lookup(places, MUNICIPALITY_YEAR)
+        enriched.append(join_back(students, groups, size="count", spread_by=SEQUENCE), batch)
+
+    catch_up(warehouse, name, _qualifying(records).select(*columns).dropDuplicates([SEQUENCE]), store)
+    return enriched.read()
+
+
+def _updated_counts(rates: Table, changes: DataFrame) -> DataFrame:
+    """The stored counts, plus the students that count now, minus those that they replaced."""
+
+    def counted(students: DataFrame, sign: int) -> DataFrame:
+        counts = named(alunos=f"{sign}L", alfabetizados=f"{sign} * label_alfabetizado")
+        return students.select(*MUNICIPALITY_YEAR, *counts)
+
+    replaced = changes.where(f"{REPLACED} IS NOT NULL").select(f"{REPLACED}.*")
+    moves = counted(changes, 1).union(counted(replaced, -1))
+    if rates.exists():
+        moves = moves.union(rates.read().select(*moves.columns))
+    sums = named(alunos="sum(alunos)", alfabetizados="sum(alfabetizados)")
+    return moves.groupBy(*MUNICIPALITY_YEAR).agg(*sums).where("alunos > 0")
+
+
+def stream_goal_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Maintain running municipal rates, and show which municipalities stand below their goal."""
+    warehouse, name = Warehouse(spark, output_dir), "monitor_metas"
+    rates, students = warehouse.table("gold", name), warehouse.table("state", name, "ano")
+    goals, records = concurrently(
+        lambda: context.load_lookups(spark, data_dir, [GOAL]),
+        lambda: arriving_records(warehouse, data_dir, batches),
+    )
+
+    def store(arrivals: DataFrame, batch: int) -> None:
+        # The rates go first and remember their batch. If the job stops between the two tables,
+        # the replay finds the same changes and applies them to the students alone.
+        changes = find_changes(students, arrivals, STUDENTS.key)
+        if not rates.has_batch(batch):
+            standings = enrich(_updated_counts(rates, changes), goals).select(
+                "*", *named(taxa_realizada=RATE, meta=GOAL, below_goal=f"{RATE} < {GOAL}")
+            )
+            rates.replace(standings.drop(GOAL), batch)
+        apply_changes(students, changes, STUDENTS.key)
+
+    columns = (*MUNICIPALITY_YEAR, "id_aluno", "label_alfabetizado", SEQUENCE)
+    catch_up(warehouse, name, _qualifying(records).select(*columns), store)
+    return rates.read()
