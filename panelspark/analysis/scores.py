@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from panelspark.analysis.dimensions import NETWORK, REGION, STATE, TOTAL
 from panelspark.domain import SEED
-from panelspark.functions.expressions import array_of, lot, named, ratio
+from panelspark.functions.expressions import array_of, lot, named
 from panelspark.operators.reshape import by_dimension
-from panelspark.operators.summaries import SAMPLE_STD, describe
+from panelspark.operators.summaries import SAMPLE_STD, describe, histogram
 from panelspark.plans.context import load_students
 from panelspark.plans.students import STUDENTS
-from panelspark.session import checkpoint
 
 SCORE = "label_proficiencia"
 GROUP = ["ano", "dimension", "group_name"]
@@ -23,8 +22,6 @@ ESTIMATED_PERCENTILES = {name: PERCENTILES[name] for name in ("p05", "p25", "p50
 RANK_ACCURACY = 4_000
 # Sketches keep 2^13 hashes: exact up to that many values, and within about 1% beyond.
 SKETCH_BITS = 13
-# Keeps a score that lies exactly on an edge from slipping below it by a binary rounding error.
-EDGE_TOLERANCE = 1e-11
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,22 +35,9 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 35) -> DataFrame:
     """Count each year's scores, and the literate among them, in bins of equal width."""
-    scores = checkpoint(load_students(spark, data_dir).select("ano", SCORE, "label_alfabetizado"))
-    ranges = checkpoint(scores.groupBy("ano").agg(*named(low=f"min({SCORE})", high=f"max({SCORE})")))
-    place = ratio(f"{bins} * ({SCORE} - low)", "high - low")
-    # The ranges are one row per tested year.
-    counts = (
-        scores.join(F.broadcast(ranges), "ano")
-        .groupBy("ano", *named(bin=f"int(least(floor({place} + {EDGE_TOLERANCE}) + 1, {bins}))"))
-        .agg(*named(students="count(*)", literate="sum(label_alfabetizado)"))
-    )
-    edges = ranges.selectExpr("*", f"explode(sequence(1, {bins})) AS bin").selectExpr(
-        "ano",
-        "bin",
-        f"low + (high - low) * (bin - 1) / {bins} AS lower_edge",
-        f"IF(bin = {bins}, high, low + (high - low) * bin / {bins}) AS upper_edge",
-    )
-    return edges.join(counts, ["ano", "bin"], "left").fillna(0, ["students", "literate"])
+    scores = load_students(spark, data_dir).select("ano", SCORE, "label_alfabetizado")
+    counts = {"students": "count(*)", "literate": "sum(label_alfabetizado)"}
+    return histogram(scores, "ano", SCORE, bins, counts)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.expressions import literal, named, ratio
+from panelspark.operators.joins import broadcast_if_small
 from panelspark.operators.ordering import running_totals
+from panelspark.session import checkpoint
 
 MEDIAN = {"median": 0.5}
+QUARTILES = {"p25": 0.25, **MEDIAN, "p75": 0.75}
+# Keeps a value that lies exactly on an edge from slipping below it by a binary rounding error.
+EDGE_TOLERANCE = 1e-11
 SAMPLE_STD = f"sqrt({ratio('m2', 'n - 1')})"
 SAMPLE_SKEWNESS = (
     "CASE WHEN n > 2 AND m2 > 0"
@@ -69,3 +74,27 @@ def with_median(
     """Add to a summary of ``rows`` by ``groups`` the exact median of one of their values."""
     medians = describe(rows, groups, value, quantiles={name: 0.5}).select(*groups, name)
     return summary.join(medians, list(groups))
+
+
+def histogram(
+    rows: DataFrame, group: str, value: str, bins: int, counts: Mapping[str, str]
+) -> DataFrame:
+    """The aggregates ``counts`` in equal bins of each group's range, empty bins included.
+
+    A bin holds its lower edge. The last one also holds the highest value, and all if they're equal.
+    """
+    rows = checkpoint(rows)
+    ranges = checkpoint(rows.groupBy(group).agg(*named(low=f"min({value})", high=f"max({value})")))
+    place = ratio(f"{bins} * ({value} - low)", "high - low")
+    filled = (
+        rows.join(broadcast_if_small(ranges), group)
+        .groupBy(group, *named(bin=f"int(least(floor({place} + {EDGE_TOLERANCE}) + 1, {bins}))"))
+        .agg(*named(**counts))
+    )
+    edges = ranges.selectExpr("*", f"explode(sequence(1, {bins})) AS bin").selectExpr(
+        group,
+        "bin",
+        f"low + (high - low) * (bin - 1) / {bins} AS lower_edge",
+        f"IF(bin = {bins}, high, low + (high - low) * bin / {bins}) AS upper_edge",
+    )
+    return edges.join(filled, [group, "bin"], "left").fillna(0, list(counts))

@@ -65,6 +65,7 @@ DEVELOPMENT_INDICATORS = Source(
             "municipio": text,
             **dict.fromkeys(INDICATORS, comma_number),
         },
+        required=False,
     ),
     columns={
         "id_municipio": municipality_code("codmun7"),

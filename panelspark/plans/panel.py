@@ -31,8 +31,10 @@ from panelspark.plans.layers import Run
 from panelspark.plans.results import MUNICIPAL_RESULTS
 from panelspark.session import checkpoint, concurrently
 from panelspark.sources.raw import SEQUENCE
+from panelspark.sources.warehouse import STAMP, Warehouse
 
 MODEL_YEARS = (TRAIN_YEAR, TEST_YEAR)
+MATRIX = "model_matrix"
 
 # Context columns that the panel knows by a short name.
 SHORT_NAMES = {
@@ -113,10 +115,24 @@ def require_known_in_advance(predictors: Iterable[str]) -> None:
         raise LeakageError(f"not known before the test: {', '.join(forbidden)}")
 
 
+def _weighted_mean(column: str) -> str:
+    return f"sum({column} * double(alunos)) / sum(IF({column} IS NULL, NULL, alunos))"
+
+
 def student_mean(column: str) -> str:
     """A context column's mean over the students of some cells; exact where they all agree."""
-    weighted = f"sum({column} * double(alunos)) / sum(IF({column} IS NULL, NULL, alunos))"
-    return f"IF(min({column}) = max({column}), min({column}), {weighted})"
+    return f"IF(min({column}) = max({column}), min({column}), {_weighted_mean(column)})"
+
+
+def municipal_context(cells: DataFrame) -> DataFrame:
+    """Per year and municipality code, its students and their mean of every context column.
+
+    The means are rounded so that municipalities with equal values stay tied.
+    """
+    means = {name: f"bround({_weighted_mean(name)}, 6)" for name in FEATURES}
+    return cells.groupBy("ano", "id_municipio").agg(
+        *named(alunos="sum(alunos)", alfabetizados="sum(alfabetizados)", **means)
+    )
 
 
 def municipal_rates(students: DataFrame) -> DataFrame:
@@ -186,7 +202,15 @@ def matrix_of(students: DataFrame, data_dir: str, years: Sequence[int] = MODEL_Y
 def load_matrix(
     spark: SparkSession, data_dir: str, years: Sequence[int] = MODEL_YEARS
 ) -> DataFrame:
-    """The checkpointed model matrix, for jobs that read it many times."""
+    """The model matrix, ready to be read many times.
+
+    A warehouse's published matrix is used unless its sources have been published again since.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    table = warehouse.table("model", MATRIX)
+    snapshot = table.snapshot()
+    if snapshot and snapshot.published_at > warehouse.last_published("gold"):
+        return table.read(snapshot).drop(STAMP).where(one_of("ano", years))
     return checkpoint(matrix_of(context.load_students(spark, data_dir, years), data_dir, years))
 
 
@@ -226,7 +250,7 @@ def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Nulls stay, because each model must learn its filling from its own training rows.
     """
-    students = context.load_students(spark, data_dir, MODEL_YEARS)
-    matrix = matrix_of(students, data_dir).select(*MATRIX_COLUMNS)
+    matrix = matrix_of(context.load_students(spark, data_dir, MODEL_YEARS), data_dir)
     checks = (*covers(MODEL_YEARS), *PANEL_CHECKS)
-    return Run(spark, data_dir, output_dir).publish_checked("model", "model_matrix", matrix, checks)
+    stored = Run(spark, data_dir, output_dir).publish_checked("model", MATRIX, matrix, checks)
+    return stored.select(*MATRIX_COLUMNS)

@@ -24,6 +24,10 @@ class Folder:
         """Whether the path is there and is a folder."""
         return self._system.isDirectory(self._child(""))
 
+    def is_taken(self) -> bool:
+        """Whether anything is at the path, be it a folder or a file."""
+        return self._system.exists(self._child(""))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in the folder, or in a subfolder; none if it isn't there."""
         folder = self._child(subfolder)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators.keys import require_columns
+from panelspark.session import literal_frame
 from panelspark.sources.files import Folder
 from panelspark.sources.warehouse import Table
 
+log = logging.getLogger(__name__)
+
 # Every raw table numbers its rows in delivery order; of rivals, the lowest number counts.
 SEQUENCE = "linha"
 
@@ -27,7 +31,8 @@ class RawTable:
     """The declared columns of a raw table, each with the reader of its cells.
 
     ``optional`` columns occur in only some publications. They are gathered from all of the
-    table's files, and are null where no file has them.
+    table's files, and are null where no file has them. A table that isn't ``required`` has no rows
+    if it wasn't delivered.
     """
 
     name: str
@@ -35,11 +40,16 @@ class RawTable:
     cells: Mapping[str, CellReader]
     optional: tuple[str, ...] = ()
     lineage: tuple[str, ...] = (SEQUENCE,)
+    required: bool = True
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The untyped rows. Stops, naming them, if declared columns are missing."""
-        reader = spark.read.option("mergeSchema", bool(self.optional))
-        rows = reader.parquet(table_path(data_dir, self.name))
+        path = table_path(data_dir, self.name)
+        if not self.required and not Folder(spark, path).is_taken():
+            log.error("%s is missing; going on without its rows", path)
+            cells = ", ".join(f"{name} string" for name in self.cells)
+            return literal_frame(spark, [], f"{SEQUENCE} long, {cells}")
+        rows = spark.read.option("mergeSchema", bool(self.optional)).parquet(path)
         required = [name for name in (*self.lineage, *self.cells) if name not in self.optional]
         require_columns(rows, required, self.name)
         return rows

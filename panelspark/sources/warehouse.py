@@ -7,6 +7,7 @@ the last published table whole, and no job deletes anything.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelspark.session import literal_frame, new_folder
+from panelspark.session import new_folder
 from panelspark.sources.files import Folder, History
 
 STAMP = "_processed_at"
@@ -30,6 +31,7 @@ class Snapshot:
     schema: StructType
     folders: tuple[str, ...]
     batch: int = -1
+    published_at: float = 0.0
 
 
 def _partition(folder: str) -> str:
@@ -53,7 +55,7 @@ class Table:
         if record is None:
             return None
         schema = StructType.fromJson(record["schema"])
-        return Snapshot(schema, tuple(record["folders"]), record["batch"])
+        return Snapshot(schema, tuple(record["folders"]), record["batch"], record["published_at"])
 
     def exists(self) -> bool:
         """Whether the table has been published."""
@@ -106,7 +108,7 @@ class Table:
     def publish(self, snapshot: Snapshot) -> None:
         """Make a snapshot the table."""
         schema = snapshot.schema.jsonValue()
-        self._history.add({"folders": snapshot.folders, "batch": snapshot.batch, "schema": schema})
+        self._history.add({**vars(snapshot), "schema": schema, "published_at": time.time()})
 
     def replace(self, rows: DataFrame, batch: int = -1) -> DataFrame:
         """Replace the whole table, and read it back."""
@@ -150,6 +152,12 @@ class Warehouse:
         """A table of one layer."""
         return Table(self.spark, f"{self.root}/{layer}/{name}", year)
 
+    def last_published(self, layer: str) -> float:
+        """When any table of a layer last changed, in seconds since the epoch."""
+        names = Folder(self.spark, f"{self.root}/{layer}").names()
+        snapshots = (self.table(layer, name).snapshot() for name in names)
+        return max((snapshot.published_at for snapshot in snapshots if snapshot), default=0.0)
+
     def model_path(self, name: str) -> str:
         """Where a fitted model, or the statistics that it learned, is saved."""
         return f"{self.root}/models/{name}"
