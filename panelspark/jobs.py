@@ -38,7 +38,7 @@ from panelspark.plans import (
     socioeconomic,
     students,
 )
-from panelspark.streaming import deliveries, students
+from panelspark.streaming import deliveries, live_tables
 
 _ALL = (
     landed_files.student_files_to_bronze,
@@ -154,9 +154,9 @@ _ALL = (
     segments.hierarchical_municipality_clusters,
     segments.municipality_pca_projection,
     ablation.pruning_cost,
-    students.stream_students_gold,
-    students.stream_lagged_enrichment,
-    students.stream_goal_monitor,
+    live_tables.stream_students_gold,
+    live_tables.stream_lagged_enrichment,
+    live_tables.stream_goal_monitor,
     deliveries.stream_delivery_quality,
 )
 

@@ -3,7 +3,7 @@
 MLlib's evaluator uses squared distances, which gives much larger values. Here every cluster is
 split along the cells into small *pieces*. The mean and variance of the squared distance from a
 point to a piece's members follow exactly from the piece's moments, and the mean distance follows
-from those two with an error far below one percent.
+from those two closely enough to put a mean silhouette within a few thousandths of the exact one.
 """
 
 from __future__ import annotations
@@ -45,9 +45,9 @@ def _silhouettes(
     probes = measuring(points)
     others = moments[:, 0] - (own_piece[:, None] == pieces)
     squares = np.maximum(probes @ moments[:, : probes.shape[1]].T, _TINY)
-    unevenness = others * (_products(probes) @ moments.T) / squares**2
-    # The mean root of a log-normal value is the root of its mean times its unevenness to the -1/8.
-    distances = np.sqrt(others * squares) * unevenness.clip(1, np.maximum(others, 1)) ** -0.125
+    variation = (others * (_products(probes) @ moments.T) / squares**2 - 1).clip(0, others)
+    # For a value with mean m and variance c * m², the mean root is close to sqrt(m / (1 + c / 4)).
+    distances = np.sqrt(others * squares / (1 + variation / 4))
 
     in_cluster = np.eye(pieces.max() // CELLS + 1)
     is_own, members = in_cluster[own_piece // CELLS] > 0, others @ in_cluster[pieces // CELLS]

@@ -18,6 +18,7 @@ from panelspark.errors import DataQualityError, LeakageError
 from panelspark.functions.expressions import (
     literacy_level,
     named,
+    one_of,
     percent,
     region,
     rounded_difference,

@@ -1,14 +1,17 @@
 """Running the SQL definitions, and comparing tables whatever their order."""
 
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.definitions import definition
 
 
+@cache
 def defined(name: str, data_dir: str) -> pa.Table:
     """What the SQL definition of a job gives on the raw tables of a folder."""
     with duckdb.connect() as connection:
@@ -18,6 +21,15 @@ def defined(name: str, data_dir: str) -> pa.Table:
         return connection.sql(definition(name)).to_arrow_table()
 
 
+def to_spark(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
+    """The frame's rows, with null where it has NaN."""
+    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
+
+
+def by_municipality(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas().set_index(["id_uf", "id_municipio"]).sort_index()
+
+
 def _ordered(table: pa.Table) -> pd.DataFrame:
     frame = table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
