@@ -9,7 +9,7 @@ from panelspark.analysis.dimensions import NETWORK, REGION, STATE, TOTAL
 from panelspark.domain import SEED
 from panelspark.functions.expressions import array_of, lot, named
 from panelspark.operators.reshape import by_dimension
-from panelspark.operators.summaries import SAMPLE_STD, describe, histogram
+from panelspark.operators.summaries import SAMPLE_STD, describe_continuous, histogram
 from panelspark.plans.context import load_students
 from panelspark.plans.students import STUDENTS
 
@@ -27,8 +27,9 @@ SKETCH_BITS = 13
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact percentiles and spread of scores per year by region, state, network and label."""
     dimensions = TOTAL | REGION | STATE | NETWORK | {"label": "label_alfabetizado"}
-    scores = by_dimension(load_students(spark, data_dir), dimensions)
-    return describe(scores, GROUP, SCORE, quantiles=PERCENTILES).selectExpr(
+    students = checkpoint(load_students(spark, data_dir).drop("id_municipio", "id_escola", "id_aluno"))
+    scores = by_dimension(students, dimensions)
+    return describe_continuous(scores, GROUP, SCORE, PERCENTILES).selectExpr(
         *GROUP, "n", "mean", f"{SAMPLE_STD} AS std", "minimum", *PERCENTILES, "maximum"
     )
 

@@ -35,7 +35,7 @@ def trimmed(cell: str) -> str:
 
 def text(cell: str) -> str:
     """The trimmed cell; an empty one and a lone dash are null."""
-    return f"CASE WHEN {trimmed(cell)} NOT IN ('', '-') THEN {trimmed(cell)} END"
+    return f"nullif(nullif({trimmed(cell)}, ''), '-')"
 
 
 def _is_numeric(cell: str, mark: str) -> str:
@@ -67,9 +67,10 @@ def integer(cell: str) -> str:
     """A whole number below 10^15 in size: '2.0' is 2 and '1.5' is null."""
     value = _as_double(cell)
     whole = f"IF(abs({value}) < 1e15 AND {value} % 1 = 0, bigint({value}), NULL)"
-    # Nearly all cells are plain digits, which the first branch reads without parsing a double.
+    # Nearly all cells are plain digits and need no double; flags don't even need a pattern.
+    one_digit = f"octet_length({cell}) = 1 AND {cell} >= '0' AND {cell} <= '9'"
     return (
-        f"CASE WHEN {matches(cell, '[0-9]{1,15}+')} THEN bigint({cell})"
+        f"CASE WHEN {one_digit} OR {matches(cell, '[0-9]{1,15}+')} THEN bigint({cell})"
         f" WHEN {_is_numeric(cell, '.')} THEN {whole} END"
     )
 

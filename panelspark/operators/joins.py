@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -71,9 +71,14 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
+def is_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether the measured size of checkpointed ``rows`` allows broadcasting them."""
+    return _measured_bytes(rows) <= limit
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark checkpointed ``rows`` for broadcast only if their measured size is within the limit."""
-    return F.broadcast(rows) if _measured_bytes(rows) <= limit else rows
+    return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
 def join_back(
@@ -86,7 +91,7 @@ def join_back(
     that it holds, and its facts pick a copy by their value of ``spread_by``.
     """
     key = list(groups.key)
-    if _measured_bytes(groups.rows) <= limit:
+    if is_small(groups.rows, limit):
         return enrich(facts, [Lookup(F.broadcast(groups.rows.drop(size)), groups.key)])
 
     share = math.ceil(groups.rows.agg(F.sum(size)).first()[0] / HOT_KEY_SHARES)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from panelspark.errors import DataQualityError, SchemaError
 from panelspark.functions.expressions import literal
+from panelspark.operators.joins import is_small
+from panelspark.session import checkpoint
 
 # Conditions that a row must meet, each keyed by the reason given to rows that don't.
 Rules = Mapping[str, str]
@@ -21,9 +23,13 @@ def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None
         raise SchemaError(f"{table} lacks the columns {', '.join(missing)}")
 
 
+def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).count().where("count > 1").select(*key)
+
+
 def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
     """Stop, with examples, if a key comes twice."""
-    repeated = rows.groupBy(*key).count().where("count > 1").select(*key).take(3)
+    repeated = _repeated_keys(rows, key).take(3)
     if repeated:
         examples = [tuple(row) for row in repeated]
         raise DataQualityError(f"{table} repeats its key ({', '.join(key)}), as in {examples}")
@@ -64,8 +70,12 @@ def surplus_rows(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFram
     """The rows that lose to the first of their key, with the number of such ``copies``.
 
     Rows with one ``sequence`` number must be copies of each other. They are counted before
-    anything is joined, and the join is on that number, so no hot key meets in one task.
+    anything is joined, and the join is on that number, so no hot key meets in one task. Where few
+    keys repeat, only their rows get that far.
     """
+    repeated = checkpoint(_repeated_keys(rows, key))
+    if is_small(repeated):
+        rows = checkpoint(rows.join(F.broadcast(repeated), list(key), "left_semi"))
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     kept = rows.groupBy(*key).agg(F.min(sequence).alias(sequence))
     return (

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.expressions import literal, named, ratio
+from panelspark.functions.expressions import any_of, literal, named, ratio
 from panelspark.operators.joins import broadcast_if_small
 from panelspark.operators.ordering import running_totals
 from panelspark.session import checkpoint
@@ -16,6 +16,7 @@ MEDIAN = {"median": 0.5}
 QUARTILES = {"p25": 0.25, **MEDIAN, "p75": 0.75}
 # Keeps a value that lies exactly on an edge from slipping below it by a binary rounding error.
 EDGE_TOLERANCE = 1e-11
+BUCKETS_PER_LOG = 1_000
 SAMPLE_STD = f"sqrt({ratio('m2', 'n - 1')})"
 SAMPLE_SKEWNESS = (
     "CASE WHEN n > 2 AND m2 > 0"
@@ -68,6 +69,54 @@ def describe(
     )
 
 
+def _holds_quantile(probabilities: Iterable[float]) -> str:
+    """Whether the ``size`` values after the first ``before`` include a neighbour of a quantile."""
+    places = (f"{literal(probability)} * (total - 1)" for probability in probabilities)
+    return any_of(f"before <= ceil({at}) AND floor({at}) < before + size" for at in places)
+
+
+def describe_continuous(
+    rows: DataFrame, groups: Sequence[str], value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """What ``describe`` gives but for m3, much cheaper for few groups of mostly distinct values.
+
+    ``rows`` is read twice and has no nulls. The first pass counts values in narrow buckets. In the
+    second, only those in a bucket that holds a quantile are sorted; every other bucket is one row.
+    """
+    # Buckets are even on a log scale, so no double lies more than a million buckets from 0.
+    bucket = named(bucket=f"floor(sign({value}) * log1p(abs({value})) * {BUCKETS_PER_LOG})")
+    key, whole = [*groups, "bucket"], f"PARTITION BY {', '.join(groups)}"
+    values = rows.select(*groups, *bucket, F.col(value).alias("value"))
+    moments = named(size="count(*)", mean="avg(value)", squares="var_pop(value) * count(*)")
+    buckets = checkpoint(
+        values.groupBy(*key)
+        .agg(*moments, *named(low="min(value)", high="max(value)"))
+        .select(
+            "*",
+            *named(
+                before=f"sum(size) OVER ({whole} ORDER BY bucket) - size",
+                total=f"sum(size) OVER ({whole})",
+                group_mean=f"sum(size * mean) OVER ({whole}) / sum(size) OVER ({whole})",
+            ),
+        )
+        .selectExpr("*", f"low < high AND {_holds_quantile(quantiles.values())} AS unsettled")
+    )
+    near = values.join(broadcast_if_small(buckets.where("unsettled").select(*key)), key, "left_semi")
+    far = buckets.where("NOT unsettled").select(*groups, "low", "size")
+    weighted = near.selectExpr(*groups, "value", "1L AS size").union(far)
+    summary = buckets.groupBy(*groups).agg(
+        *named(
+            n="sum(size)",
+            mean="max(group_mean)",
+            m2="IF(min(low) < max(high), sum(squares + size * pow(mean - group_mean, 2)), 0D)",
+            minimum="min(low)",
+            maximum="max(high)",
+        )
+    )
+    exact = describe(weighted, groups, "value", "size", quantiles).select(*groups, *quantiles)
+    return summary.join(exact, list(groups))
+
+
 def with_median(
     summary: DataFrame, rows: DataFrame, groups: Sequence[str], value: str, name: str
 ) -> DataFrame:

@@ -91,13 +91,13 @@ def municipal_cells(series: DataFrame) -> DataFrame:
 
     The first one counts even if it is null.
     """
-    municipal = series.where("co_nivel = 'N6'").select(
-        "*", *named(id_municipio=municipality_code("co_localidade"), category=folded("no_categoria"))
+    placed = series.select(
+        "*", *named(id_municipio=municipality_code("co_localidade"), target=_target_column())
     )
+    wanted = {"other_level": "co_nivel = 'N6'", "undeclared": "target IS NOT NULL", **VALID_CODE}
     figure = "named_struct('value', vl_medida, 'place', no_localidade)"
     return (
-        passing(municipal, VALID_CODE)
-        .selectExpr("*", f"explode(array_compact(array({_target_column()}))) AS target")
+        passing(placed, wanted)
         .groupBy("id_municipio", "entidade", "target")
         .agg(*named(first=f"min_by({figure}, struct({SEQUENCE}, posicao))", figures="count(*)"))
     )
@@ -174,7 +174,7 @@ def series_responses_to_bronze(
     marks = series.where("special_value IS NOT NULL").groupBy("entidade", "ano", "special_value")
     run.warehouse.report("series_special_values", marks.count())
 
-    figures = series.drop("special_value")
+    figures = series.drop("category", "special_value")
 
     def publish(name: str) -> None:
         rows = figures.where(F.col("entidade") == name)

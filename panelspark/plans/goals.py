@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,13 +103,18 @@ def state_sheets(silver: DataFrame) -> DataFrame:
     return binding.selectExpr("*", "sigla_uf AS ente")
 
 
+def by_goal_year(sheets: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Every sheet row once per year ``ano``, with the ``meta`` that it states for it, if any."""
+    columns = dict(zip(GOAL_YEARS, _GOALS, strict=True))
+    goals = ", ".join(f"{year}, {columns.get(year, 'NULL')}" for year in years)
+    published = sheets.withColumnRenamed("ano", "ano_publicacao")
+    return published.selectExpr("*", f"explode(map({goals})) AS (ano, meta)")
+
+
 def goal_offers(sheets: DataFrame) -> DataFrame:
     """One row per sheet row and year for which it states a goal."""
-    goals = ", ".join(f"{year}, {column}" for year, column in zip(GOAL_YEARS, _GOALS, strict=True))
-    offers = sheets.withColumnRenamed("ano", "ano_publicacao").selectExpr(
-        "abrangencia", "ente", f"explode(map({goals})) AS (ano, meta)", "ano_publicacao", SEQUENCE
-    )
-    return offers.where("meta IS NOT NULL")
+    offers = by_goal_year(sheets, GOAL_YEARS).where("meta IS NOT NULL")
+    return offers.select(*GOAL_KEY, "meta", "ano_publicacao", SEQUENCE)
 
 
 def goals_in_force(offers: DataFrame) -> DataFrame:

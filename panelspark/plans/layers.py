@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -132,7 +133,8 @@ class Run:
 
     def bronze(self, raw: RawTable) -> DataFrame:
         """The bronze table of a raw one."""
-        return self.land(raw.name, raw.year, lambda: raw.bronze(self.spark, self.data_dir))
+        read = partial(raw.bronze, self.spark, self.data_dir, every_cell=True)
+        return self.land(raw.name, raw.year, read)
 
     def check(self, layer: str, name: str, rows: DataFrame, checks: Sequence[Check]) -> Report:
         """Run a suite, log what fails and store all results."""

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelspark.domain import MUNICIPAL_NETWORK, PUBLIC_NETWORK, YEARS
 from panelspark.functions.cells import integer, municipality_code, number, text
+from panelspark.functions.expressions import named
 from panelspark.operators.joins import Lookup, enrich
-from panelspark.operators.keys import first_per_key
 from panelspark.operators.quality import covers, in_range, keyed_by, not_null, rule
 from panelspark.plans import goals
 from panelspark.plans.layers import CODE_CHECK, TESTED_YEAR, VALID_CODE, Run, Source
@@ -43,16 +42,20 @@ def _with_goals(results: DataFrame, sheets: DataFrame, place: str, *from_sheet:
 
     That row is the first one that states the participation, or else the first of all.
     """
-    key = ("ano", place)
-    in_force = goals.goals_in_force(goals.goal_offers(sheets))
-    own = first_per_key(sheets, key, F.isnull("percentual_participacao"), SEQUENCE)
-    return enrich(
-        results.drop(SEQUENCE, "rede"),
-        [
-            Lookup(in_force.selectExpr("ano", f"ente AS {place}", "meta"), key),
-            Lookup(own.select(*key, "percentual_participacao", *from_sheet), key),
-        ],
+    own_columns = ", ".join(("percentual_participacao", *from_sheet))
+    newest_goal = f"IF(meta IS NULL, NULL, struct(-ano_publicacao, {SEQUENCE}))"
+    own_sheet = f"IF(ano = ano_publicacao, struct(isnull(percentual_participacao), {SEQUENCE}), NULL)"
+    attached = (
+        goals.by_goal_year(sheets, YEARS)
+        .groupBy(place, "ano")
+        .agg(
+            *named(
+                meta=f"min_by(meta, {newest_goal})", own=f"min_by(struct({own_columns}), {own_sheet})"
+            )
+        )
+        .select("ano", place, "meta", "own.*")
     )
+    return enrich(results.drop(SEQUENCE, "rede"), [Lookup(attached, ("ano", place))])
 
 
 def _finish_municipalities(results: DataFrame, goal_silver: DataFrame) -> DataFrame:

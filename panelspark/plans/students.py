@@ -122,7 +122,7 @@ STUDENTS = Source(
 
 def students_silver(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Conform the records of public schools, keeping repeats and dirt for the checks to find."""
-    silver = STUDENTS.silver(RECORDS.bronze(spark, data_dir))
+    silver = STUDENTS.silver(RECORDS.bronze(spark, data_dir, every_cell=True))
     return Run(spark, data_dir, output_dir).write("silver", STUDENTS.name, silver)
 
 

@@ -29,6 +29,10 @@ SETTINGS = {
     # Generated classes are then compiled once for the whole session, and far fewer are evicted.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Parsing cells costs far more than reading them, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -98,4 +102,5 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
     """A frame of a few rows, such as one per check or per column, held in the plan itself."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)

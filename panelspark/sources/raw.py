@@ -18,6 +18,11 @@ log = logging.getLogger(__name__)
 # Every raw table numbers its rows in delivery order; of rivals, the lowest number counts.
 SEQUENCE = "linha"
 
+# Spark fuses a projection into one method, and the JVM interprets methods above 8 KB instead of
+# compiling them. A lambda keeps the readers of many cells in small methods, three times as fast.
+WIDE_TABLE = 20
+_UNFUSED = f"transform(array({SEQUENCE}), same -> same)[0] AS {SEQUENCE}"
+
 CellReader = Callable[[str], str]
 
 
@@ -54,16 +59,21 @@ class RawTable:
         require_columns(rows, required, self.name)
         return rows
 
-    def typed(self, rows: DataFrame) -> DataFrame:
-        """Bronze rows: every raw row, with its declared cells typed under their source names."""
+    def typed(self, rows: DataFrame, every_cell: bool = False) -> DataFrame:
+        """Bronze rows: every raw row, with its declared cells typed under their source names.
+
+        Pass ``every_cell`` if all columns will be used rather than a few.
+        """
         present = set(rows.columns)
         cells = {name: f"string({name if name in present else 'NULL'})" for name in self.cells}
         typed = (f"{read(cells[name])} AS {name}" for name, read in self.cells.items())
-        return rows.selectExpr(*self.lineage, *typed)
+        is_wide = every_cell or len(cells) > WIDE_TABLE
+        lineage = (_UNFUSED if is_wide and name == SEQUENCE else name for name in self.lineage)
+        return rows.selectExpr(*lineage, *typed)
 
-    def bronze(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def bronze(self, spark: SparkSession, data_dir: str, every_cell: bool = False) -> DataFrame:
         """The typed rows of the table in ``data_dir``."""
-        return self.typed(self.read(spark, data_dir))
+        return self.typed(self.read(spark, data_dir), every_cell)
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelspark.functions.cells import number, text, trimmed
+from panelspark.functions.cells import folded, number, text, trimmed
 from panelspark.functions.expressions import named, one_of
 from panelspark.operators.keys import require_columns
 from panelspark.sources.raw import SEQUENCE, table_path
@@ -25,11 +24,13 @@ RESPONSE_SCHEMA = """array<struct<
             localidade: struct<id: string, nivel: struct<id: string>, nome: string>,
             serie: map<string, string>>>>>>>"""
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+# On its own, from_json takes a lone object for a list and overlooks text after the end. Inside an
+# envelope, both are errors.
+_PARSED = f"""from_json(
+    concat('{{"body":', corpo, ',"complete":true}}'),
+    'body {RESPONSE_SCHEMA}, complete boolean, corrupt string',
+    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+        'columnNameOfCorruptRecord', 'corrupt'))"""
 
 _FAULT = """CASE
     WHEN parsed.corrupt IS NOT NULL OR parsed.complete IS NOT TRUE OR parsed.body IS NULL
@@ -44,12 +45,10 @@ _FAULT = """CASE
         THEN 'ambiguous_category'
 END"""
 
-_ELEMENTS = """flatten(transform(parsed.body, v -> flatten(transform(v.resultados, r ->
-    transform(r.series, s -> named_struct(
-        'id', v.id, 'variavel', v.variavel, 'unidade', v.unidade,
-        'classificacoes', r.classificacoes, 'localidade', s.localidade,
-        'has_year', map_contains_key(s.serie, string(ano)),
-        'value', try_element_at(s.serie, string(ano))))))))"""
+# One block per variable and combination of categories, with the series of all its localities.
+_BLOCKS = """flatten(transform(parsed.body, v -> transform(v.resultados, r -> named_struct(
+    'id', v.id, 'variavel', v.variavel, 'unidade', v.unidade,
+    'classificacoes', r.classificacoes, 'series', r.series))))"""
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,52 +58,71 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
-    # On its own, from_json takes a lone object for a list and overlooks text after the end.
-    # Inside an envelope, both are errors.
-    envelope = F.concat(F.lit('{"body":'), "corpo", F.lit(',"complete":true}'))
-    schema = f"body {RESPONSE_SCHEMA}, complete boolean, corrupt string"
-    parsed = responses.select(*REQUEST, F.from_json(envelope, schema, _STRICT_JSON).alias("parsed"))
-    return parsed.withColumn("fault", F.expr(_FAULT))
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with a name for ``value``, which is so computed once and never copied into a row."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """The responses that give no rows, with the ``reason``."""
-    lacks_year = f"IF(exists({_ELEMENTS}, e -> e.has_year), NULL, 'year_absent')"
-    reasons = f"array_compact(array(coalesce(fault, {lacks_year})))"
-    return _parsed(responses).selectExpr(*REQUEST, f"explode({reasons}) AS reason")
+    has_year = f"exists({_BLOCKS}, b -> exists(b.series, s -> map_contains_key(s.serie, string(ano))))"
+    reason = _let("parsed", _PARSED, f"coalesce({_FAULT}, IF({has_year}, NULL, 'year_absent'))")
+    return responses.selectExpr(*REQUEST, f"explode(array_compact(array({reason}))) AS reason")
 
 
 def _joined(part: str) -> str:
-    return f"nullif(array_join(transform(e.classificacoes, c -> {text(part)}), ' | '), '')"
+    return f"nullif(array_join(transform(block.classificacoes, c -> {text(part)}), ' | '), '')"
+
+
+def _labelled_blocks(responses: DataFrame) -> DataFrame:
+    """The blocks of accepted responses, each with the number of series ``before`` it."""
+    accepted = _let("parsed", _PARSED, f"IF({_FAULT} IS NULL, {_BLOCKS}, NULL)")
+    before = "aggregate(slice(blocks, 1, i), 0, (n, b) -> n + size(b.series))"
+    placed = _let("blocks", accepted, f"transform(blocks, (own, i) -> struct(own, {before}))")
+    return responses.selectExpr(*REQUEST, f"inline({placed}) AS (block, before)").select(
+        *REQUEST,
+        "before",
+        "block.series",
+        *named(
+            co_variavel=text("block.id"),
+            no_variavel=text("block.variavel"),
+            no_unidade=text("block.unidade"),
+            co_classificacao=_joined("c.id"),
+            no_classificacao=_joined("c.nome"),
+            co_categoria=_joined("map_keys(c.categoria)[0]"),
+            no_categoria=_joined("map_values(c.categoria)[0]"),
+        ),
+    )
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """One row per locality and category for which an accepted response has the year asked for.
 
-    ``special_value`` keeps the service's mark where it wrote one instead of a number.
+    ``category`` is the category's name without case and accents. ``special_value`` keeps the
+    service's mark where it wrote one instead of a number.
     """
-    elements = _parsed(responses).selectExpr(
-        *REQUEST, f"posexplode(IF(fault IS NULL, {_ELEMENTS}, NULL)) AS (place, e)"
+    blocks = _labelled_blocks(responses)
+    labels = [name for name in blocks.columns if name.startswith(("co_", "no_"))]
+    elements = (
+        blocks.select("*", *named(category=folded("no_categoria")))
+        .selectExpr("*", "posexplode_outer(series) AS (place, s)")
+        .where("map_contains_key(s.serie, string(ano))")
+        .select("*", *named(value=trimmed("try_element_at(s.serie, string(ano))")))
     )
-    value = trimmed("e.value")
-    return elements.where("e.has_year").select(
+    return elements.select(
         SEQUENCE,
         *named(
-            posicao="place + 1",
+            posicao="before + place + 1",
             entidade="entidade",
             ano="ano",
-            co_localidade=text("e.localidade.id"),
-            no_localidade=text("e.localidade.nome"),
-            co_nivel=text("e.localidade.nivel.id"),
-            co_variavel=text("e.id"),
-            no_variavel=text("e.variavel"),
-            no_unidade=text("e.unidade"),
-            co_classificacao=_joined("c.id"),
-            no_classificacao=_joined("c.nome"),
-            co_categoria=_joined("map_keys(c.categoria)[0]"),
-            no_categoria=_joined("map_values(c.categoria)[0]"),
-            vl_medida=f"IF({value} = '{ZERO}', 0D, {number('e.value')})",
-            special_value=f"IF({one_of(value, (ZERO, *UNKNOWN))}, {value}, NULL)",
+            co_localidade=text("s.localidade.id"),
+            no_localidade=text("s.localidade.nome"),
+            co_nivel=text("s.localidade.nivel.id"),
+        ),
+        *labels,
+        *named(
+            vl_medida=f"IF(value = '{ZERO}', 0D, {number('value')})",
+            category="category",
+            special_value=f"IF({one_of('value', (ZERO, *UNKNOWN))}, value, NULL)",
         ),
     )

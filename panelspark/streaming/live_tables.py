@@ -38,11 +38,12 @@ def stream_students_gold(
     students, rejected = warehouse.table("gold", name, "ano"), warehouse.table("quarantine", name)
 
     def store(records: DataFrame, batch: int) -> None:
+        unfit = STUDENTS.unfit(RECORDS.typed(records, every_cell=True))
         concurrently(
             lambda: apply_changes(
                 students, find_changes(students, _qualifying(records), STUDENTS.key), STUDENTS.key
             ),
-            lambda: rejected.append(warehouse.stamp(STUDENTS.unfit(RECORDS.typed(records))), batch),
+            lambda: rejected.append(warehouse.stamp(unfit), batch),
         )
 
     catch_up(warehouse, name, arriving_records(warehouse, data_dir, batches), store)
