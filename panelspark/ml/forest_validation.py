@@ -1,0 +1,267 @@
+"""Cross-validation of many deep forests at once, without keeping any tree.
+
+MLlib gathers a forest in one process and pays a histogram shuffle for every node, however few rows
+it holds; fully grown trees have as many nodes as there are rows. Validation needs only predictions,
+so here the rows themselves travel down the trees, held-out ones without a say in the splits.
+
+As in PLANET (Panda et al., 2009), Spark splits crowded nodes by aggregation, level by level, and
+shuffles the rows of every node that is small enough to a task, which grows the rest. Trees come in
+bundles that share their crowded nodes, where resampling the rows would hardly move a split.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Collection, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelspark.functions.expressions import array_of, literal, named
+from panelspark.ml.learners import Forest
+from panelspark.ml.training import Problem, TrainingSet
+from panelspark.operators.blocks import as_column, as_matrix
+from panelspark.operators.joins import Lookup, join_back
+from panelspark.operators.reshape import union_all
+from panelspark.session import (
+    checkpoint,
+    literal_frame,
+    map_concurrently,
+    ship_with_tasks,
+    task_count,
+)
+
+ship_with_tasks(__name__)
+
+ROWS_PER_NODE = 5_000
+ROWS_PER_TASK = 25_000
+TREES_PER_BUNDLE = 50
+# The number of quantile bins that MLlib uses too, so that a refitted forest behaves as validated.
+BINS = 32
+LEAST_GAIN = 1e-12
+
+# Nodes are numbered from 1, with the children 2n and 2n + 1.
+_NODE = ["fit", "family", "bundle", "node"]
+_FAMILY = "family int, min_leaf int, feature_share string, seed long, balanced boolean, bundles int"
+_OFFERED = """int(ceil(CASE feature_share
+    WHEN 'all' THEN size(bins) WHEN 'sqrt' THEN sqrt(size(bins)) WHEN 'onethird' THEN size(bins) / 3
+    ELSE double(feature_share) * size(bins) END))"""
+
+
+def _binned(problem: Problem, rows: DataFrame, fold: int, training: TrainingSet) -> DataFrame:
+    """All rows as one fit sees them: filled, and cut at the quantiles of its training rows."""
+    filled = {feature.name: feature.filled for feature in training.features}
+    shares = [step / BINS for step in range(1, BINS)]
+    edges = training.rows.select(*named(**filled)).approxQuantile(list(filled), shares, 0.001)
+    bins = (
+        f"size(filter({array_of(sorted(set(cuts)))}, edge -> edge < {value}))"
+        for value, cuts in zip(filled.values(), edges, strict=True)
+    )
+    class_share = f"IF({problem.label} = 1, {literal(training.mean)}, {literal(1 - training.mean)})"
+    return rows.select(
+        "unit",
+        *named(
+            fit=literal(fold),
+            trains=f"fold <> {fold}",
+            label=f"double({problem.label})",
+            weight=f"double({problem.weight})",
+            class_weight=f"coalesce(try_divide(0.5D, {class_share}), 0D)",
+            bins=f"array({', '.join(bins)})",
+        ),
+    )
+
+
+def _best_splits(members: DataFrame) -> DataFrame:
+    """Per node, the ``split`` of a randomly offered feature that lowers the variance most."""
+    node = ", ".join(_NODE)
+    left, whole = f"OVER (PARTITION BY {node}, feature ORDER BY bin)", f"OVER (PARTITION BY {node}, feature)"
+    return (
+        members.where("trains")
+        .selectExpr("*", "posexplode(bins) AS (feature, bin)")
+        .groupBy(*_NODE, "min_leaf", "offered", "seed", "feature", "bin")
+        .agg(*named(n="count(*)", w="sum(weight)", mass="sum(weight * label)"))
+        .select(
+            "*",
+            *named(
+                draw=f"dense_rank() OVER (PARTITION BY {node} ORDER BY xxhash64(seed, {node}, feature))",
+                smaller_side=f"least(sum(n) {left}, sum(n) {whole} - sum(n) {left})",
+                surplus=f"sum(mass) {left} - sum(w) {left} * sum(mass) {whole} / sum(w) {whole}",
+                sides=f"sum(w) {left} * (sum(w) {whole} - sum(w) {left})",
+            ),
+        )
+        .selectExpr("*", "try_divide(surplus * surplus, sides) AS gain")
+        .where(f"draw <= offered AND smaller_side >= min_leaf AND gain > {LEAST_GAIN}")
+        .groupBy(*_NODE)
+        .agg(*named(split="max(struct(gain, feature, bin))"))
+        .select(*_NODE, "split.feature", "split.bin")
+    )
+
+
+def _split_crowded_nodes(
+    members: DataFrame, limits: Sequence[int], rows_per_node: int
+) -> DataFrame:
+    """Move rows down until every node is small. Rows in a crowded leaf are left without a node."""
+    for depth in range(max(limits) + 1):
+        level = members.where(f"node >= {1 << depth}")
+        mean = "sum(weight * label) FILTER (WHERE trains) / sum(weight) FILTER (WHERE trains)"
+        sizes = level.groupBy(*_NODE).agg(*named(size="count(*)", mean=mean))
+        crowded = checkpoint(sizes.where(f"size > {rows_per_node}"))
+        if crowded.isEmpty():
+            break
+        splits = _best_splits(level.where(F.lit(depth < max(limits))))
+        nodes = Lookup(checkpoint(crowded.join(splits, _NODE, "left")), tuple(_NODE))
+        still_growing = f"mean IS NOT NULL AND {array_of(limits)}[i] >= {depth}"
+        moved = {
+            "predicted": F.expr(f"transform(predicted, (p, i) -> IF({still_growing}, mean, p))"),
+            "node": F.expr("IF(mean IS NULL, node, 2 * node + int(get(bins, feature) > bin))"),
+        }
+        placed = join_back(level, nodes, size="size", spread_by="unit").withColumns(moved)
+        above = members.where(f"(node >= {1 << depth}) IS NOT TRUE")
+        members = checkpoint(above.union(placed.select(*members.columns)))
+    return members
+
+
+def _best_cuts(
+    node: np.ndarray, bins: np.ndarray, amounts: Sequence[np.ndarray], min_leaf: int, nodes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """``_best_splits`` within a task: per node a column of ``bins``, or -1, and its last left bin.
+
+    ``amounts`` holds every entry's copies, its weight and its weighted residual.
+    """
+    width = bins.shape[1]
+    cell = ((node[:, None] * width + np.arange(width)) * BINS + bins).ravel()
+    is_filled = np.zeros(nodes * width * BINS, bool)
+    is_filled[cell] = True
+    filled, places = np.flatnonzero(is_filled), np.empty(len(is_filled), np.int32)
+    places[filled] = np.arange(len(filled))
+    place, column, owner = places[cell].astype(np.intp), filled // BINS, filled // (BINS * width)
+
+    def left_and_whole(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        whole = np.bincount(node, amount, nodes).repeat(width)
+        running = np.bincount(place, amount.repeat(width)).cumsum()
+        return running - (whole.cumsum() - whole)[column], whole[column]
+
+    (copies, all_copies), (mass, all_mass), (surplus, _) = map(left_and_whole, amounts)
+    allowed = np.minimum(copies, all_copies - copies) >= min_leaf
+    gain = surplus**2 / np.where(allowed, mass * (all_mass - mass), np.inf)
+    best, chosen = np.full(nodes, LEAST_GAIN), np.full(nodes, -1)
+    np.maximum.at(best, owner, gain)
+    wins = gain == best[owner]
+    chosen[owner[wins]] = filled[wins] % (BINS * width)
+    return np.divmod(chosen, BINS)
+
+
+def _grow_bundle(rows: pa.Table, trees: int, limits: np.ndarray) -> pa.Table:
+    """Grow a bundle's trees below one small node, all nodes of a level at once."""
+    rows = rows.sort_by("unit")
+    own = rows.slice(0, 1).to_pylist()[0]
+    bins, predicted = as_matrix(rows["bins"]).astype(np.uint8), as_matrix(rows["predicted"]).copy()
+    label, weight, trains = (rows[name].to_numpy() for name in ("label", "weight", "trains"))
+    draws = np.random.default_rng([own[name] for name in ("seed", *_NODE)])
+
+    # One entry per tree and row; those that have reached their leaf drop out.
+    entry = np.arange(trees * len(rows))
+    node, row = np.divmod(entry, len(rows))
+    copies = draws.poisson(size=len(entry)) * trains[row]
+    leaves = np.full(len(entry), np.average(label, weights=weight * trains))
+    for depth in range(own["node"].bit_length() - 1, limits.max() + 1):
+        mass = copies * weight[row]
+        total = np.bincount(node, mass)
+        shift = np.bincount(node, mass * (label[row] - leaves[entry])) / np.where(total, total, 1)
+        leaves[entry] += shift[node]
+        predicted[:, limits >= depth] = leaves.reshape(trees, -1).mean(axis=0)[:, None]
+
+        residual = mass * (label[row] - leaves[entry])
+        is_mixed = np.bincount(node, residual**2) > LEAST_GAIN
+        bag = np.flatnonzero(copies * is_mixed[node])
+        offered = draws.random((len(total), bins.shape[1])).argsort()[:, : own["offered"]]
+        choice, last_left = _best_cuts(
+            node[bag],
+            bins.take(row[bag, None] * bins.shape[1] + offered[node[bag]]),
+            (copies[bag], mass[bag], residual[bag]),
+            own["min_leaf"],
+            len(total),
+        )
+        splits = choice >= 0
+        if not splits.any():
+            break
+        goes_right = bins[row, offered[node, choice[node]]] > last_left[node]
+        child = 2 * (splits.cumsum() - 1)[node] + goes_right
+        entry, row, copies, node = (part[splits[node]] for part in (entry, row, copies, child))
+    return rows.drop_columns("predicted").append_column("predicted", as_column(predicted))
+
+
+def _grow_small_nodes(
+    members: DataFrame, trees: int, limits: Sequence[int], tasks: int
+) -> DataFrame:
+    """Every row's ``predicted`` by every bundle, for each of the depth limits."""
+    kept, depths = ["unit", *_NODE, "trains", "label", "predicted"], np.array(limits)
+    finished = members.where("node IS NULL").select(*kept)
+    nodes = members.where("node IS NOT NULL").repartition(tasks, *_NODE).groupBy(*_NODE)
+    return finished.union(
+        nodes.applyInArrow(
+            lambda node: _grow_bundle(node, trees, depths).select(kept),
+            finished.schema.toNullable(),
+        )
+    )
+
+
+def _roots(binned: DataFrame, bundles: Mapping[tuple, int], limits: Sequence[int]) -> DataFrame:
+    """Every row once per bundle of every family of forests, at the root."""
+    numbered = ((place, *kind, count) for place, (kind, count) in enumerate(bundles.items()))
+    return (
+        binned.selectExpr("*", f"explode(sequence(0, {len(bundles) - 1})) AS family")
+        .join(F.broadcast(literal_frame(binned.sparkSession, numbered, _FAMILY)), "family")
+        .selectExpr("*", "explode(sequence(0, bundles - 1)) AS bundle")
+        .select(
+            *("unit", "fit", "family", "bundle", "trains", "label", "bins", "min_leaf", "seed"),
+            *named(
+                node="1L",
+                weight="weight * IF(balanced, class_weight, 1)",
+                offered=_OFFERED,
+                predicted=f"array_repeat(0D, {len(limits)})",
+            ),
+        )
+    )
+
+
+def cross_validate_forests(
+    problem: Problem,
+    rows: DataFrame,
+    forests: Mapping[str, Forest],
+    balanced: Collection[str] = (),
+    rows_per_node: int = ROWS_PER_NODE,
+) -> DataFrame:
+    """What ``cross_validate`` gives for bagged forests, training rows included.
+
+    Those named in ``balanced`` weigh both classes equally. Forests that differ only in size and
+    depth form a family that is grown once: the lesser are its first trees, read off higher up.
+    """
+    spark = rows.sparkSession
+    rows = checkpoint(rows.withColumn("unit", F.monotonically_increasing_id()))
+    fits = problem.fold_training_sets(rows).items()
+    binned = union_all(map_concurrently(lambda fit: checkpoint(_binned(problem, rows, *fit)), fits))
+
+    trees = math.gcd(TREES_PER_BUNDLE, *(forest.trees for forest in forests.values()))
+    limits = sorted({forest.depth for forest in forests.values()})
+    bundles: dict[tuple, int] = {}
+    readings = []
+    for name, forest in forests.items():
+        kind = (forest.min_leaf, forest.feature_share, forest.seed, name in balanced)
+        bundles[kind] = max(bundles.get(kind, 0), forest.trees // trees)
+        family = list(bundles).index(kind)
+        readings.append((name, family, forest.trees // trees, limits.index(forest.depth)))
+
+    members = _split_crowded_nodes(_roots(binned, bundles, limits), limits, rows_per_node)
+    tasks = task_count(spark, rows.count() * len(fits) * sum(bundles.values()), ROWS_PER_TASK)
+    models = literal_frame(spark, readings, "model string, family int, bundles int, reading int")
+    return (
+        _grow_small_nodes(members, trees, limits, tasks)
+        .join(F.broadcast(models), "family")
+        .where("bundle < bundles")
+        .groupBy("model", "fit", "unit", *named(held_out="NOT trains", truth="label"))
+        .agg(*named(predicted="round(avg(predicted[reading]), 12)"))
+        .drop("unit")
+    )

@@ -131,20 +131,25 @@ class Forest:
         if self.trees % self.parts:
             raise ValueError(f"{self.trees} trees don't divide into {self.parts} equal parts")
 
+    @property
+    def depth(self) -> int:
+        """The depth limit in force."""
+        return self.max_depth or DEEPEST
+
     def grow_part(self, vectors: DataFrame, part: int) -> RandomForestRegressionModel:
         """One part's trees, from rows with ``features``, ``label`` and ``weight``."""
         return RandomForestRegressor(
             weightCol="weight",
             predictionCol=f"_part_{part}",
             numTrees=self.trees // self.parts,
-            maxDepth=self.max_depth or DEEPEST,
+            maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy=self.feature_share,
             bootstrap=self.bootstrap,
             # MLlib adds a partition's number to the seed, so the parts' seeds must lie far apart.
             seed=self.seed + (part << 32),
             # Otherwise every task of every level is sent all trees grown so far.
-            cacheNodeIds=(self.max_depth or DEEPEST) > 8,
+            cacheNodeIds=self.depth > 8,
             checkpointInterval=-1,
         ).fit(vectors)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import threading
@@ -93,6 +94,11 @@ def map_concurrently(
     return concurrently(*(partial(step, item) for item in items), at_once=at_once)
 
 
+def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
+    """How many tasks to use where the work is out of proportion to the bytes that they read."""
+    return max(math.ceil(work / work_per_task), spark.sparkContext.defaultParallelism)
+
+
 def ship_with_tasks(module: str) -> None:
     """Send a module's task functions with the tasks, so executors needn't install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

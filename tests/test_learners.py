@@ -6,11 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from panelspark.errors import DataQualityError, SchemaError
 from panelspark.ml import learners
 from panelspark.ml.explain import UNSHUFFLED, shapley_values, shuffled_predictions
 from panelspark.ml.folds import with_grouped_folds, with_random_folds
+from panelspark.ml.forest_validation import cross_validate_forests
 from panelspark.ml.learners import Boosting, Forest
 from panelspark.ml.model import Model
 from panelspark.ml.preparation import Feature, feature_vector, learn_categories
@@ -151,6 +153,39 @@ def test_a_held_out_row_never_teaches_its_own_model(rows):
     assert [row.predicted for row in sorted(found)] == pytest.approx(expected * 80)
 
 
+def mean_errors(scored):
+    errors = scored.groupBy("model", "held_out").agg(F.expr("avg(abs(predicted - truth))"), F.count("*"))
+    return {(model, held_out): found for model, held_out, *found in errors.collect()}
+
+
+def test_validating_forests_without_keeping_them_agrees_with_growing_them(rows):
+    folded, problem = rows.selectExpr("*", "int(unit % 5) AS fold"), Problem("y", PREDICTORS)
+    forests = {
+        "shallow": Forest(trees=12, max_depth=1, feature_share="all"),
+        "deep": Forest(trees=30, max_depth=6, min_leaf=3, feature_share="0.8"),
+    }
+    expected = mean_errors(cross_validate(problem, folded, forests, score_training_rows=True))
+    for rows_per_node in (400, 200):
+        found = mean_errors(cross_validate_forests(problem, folded, forests, (), rows_per_node))
+        for fit, (error, count) in expected.items():
+            assert found[fit] == [pytest.approx(error, rel=0.15), count]
+
+
+def test_a_crowd_of_equal_rows_becomes_a_leaf_and_balancing_weighs_its_classes(spark):
+    rows = spark.range(300).selectExpr(
+        "int(id % 5) AS fold", "IF(id < 200, 0, id) AS x", "int(id < 50) AS y"
+    )
+    forests = dict.fromkeys(("plain", "balanced"), Forest(trees=2, min_leaf=1))
+    scored = cross_validate_forests(Problem("y", ["x"]), rows, forests, ["balanced"], 150)
+    found = scored.groupBy("model", F.round("predicted", 9)).count().collect()
+    assert sorted(map(tuple, found)) == [
+        ("balanced", 0, 500),
+        ("balanced", 0.625, 1_000),
+        ("plain", 0, 500),
+        ("plain", 0.25, 1_000),
+    ]
+
+
 SUM_OF_TWO = Model(1.0, [Feature("b", 0.0), Feature("y", 0.0), Feature("a", 0.0)], [2.0, -1.0, 0.0])
 
 

@@ -13,7 +13,6 @@ from panelspark.ml.model import Model
 from panelspark.models import agreement, expected_rate, importance, rate, rate_selection, scoring
 from panelspark.models.problems import YearlyProblem
 from panelspark.plans.panel import PREDICTORS
-from panelspark.session import literal_frame
 from panelspark.sources.warehouse import Warehouse
 from tests import by_hand
 from tests.comparison import by_municipality
@@ -202,13 +201,13 @@ def test_both_importances_agree_on_the_leader(spark, warehouse):
     assert found.in_both_top5[found.shapley_rank == 1].all()
 
 
-def test_tied_importances_share_their_rank(spark):
-    values = zip("abcdefg", [9.0, 9, 5, 4, 0, 0, -1], [1.0, 7, 6, 5, 4, 3, 2], strict=True)
-    rows = literal_frame(spark, values, "feature string, permutation double, shapley double")
-    found = sorted(importance.concordance(rows).collect())
-    assert [row.permutation_rank for row in found] == [1.5, 1.5, 3, 4, 5.5, 5.5, 7]
-    assert [row.feature for row in found if row.in_both_top5] == ["b", "c", "d"]
-    assert {row.top5_overlap for row in found} == {3}
+def test_tied_importances_share_their_rank():
+    permutation = dict(zip("abcdefg", [9.0, 9, 5, 4, 0, 0, -1], strict=True))
+    shapley = dict(zip("abcdefg", [1.0, 7, 6, 5, 4, 3, 2], strict=True))
+    found = importance.concordance(permutation, shapley)
+    assert list(found.permutation_rank) == [1.5, 1.5, 3, 4, 5.5, 5.5, 7]
+    assert list(found.index[found.in_both_top5]) == ["b", "c", "d"]
+    assert set(found.top5_overlap) == {3}
 
 
 def test_every_two_modelling_lines_are_compared(spark, warehouse):
