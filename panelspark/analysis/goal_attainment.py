@@ -114,6 +114,8 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         "*",
         *named(
             share_pct=percent("units", "sum(units) OVER (PARTITION BY subject)"),
-            row_pct=percent("units", f"sum(units) OVER (PARTITION BY subject, status_{TRAIN_YEAR})"),
+            row_pct=percent(
+                "units", f"sum(units) OVER (PARTITION BY subject, status_{TRAIN_YEAR})"
+            ),
         ),
     )

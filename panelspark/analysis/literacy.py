@@ -36,7 +36,11 @@ def literacy_by_group(
     finest = checkpoint(
         load_students(spark, data_dir)
         .groupBy("ano", "id_uf", "dependencia_administrativa")
-        .agg(*named(n="count(*)", literate="sum(label_alfabetizado)", points="sum(label_proficiencia)"))
+        .agg(
+            *named(
+                n="count(*)", literate="sum(label_alfabetizado)", points="sum(label_proficiencia)"
+            )
+        )
     )
     unplaced = finest.where(f"{region()} IS NULL").groupBy("id_uf").agg(*named(students="sum(n)"))
     Warehouse(spark, output_dir).report("states_without_region", unplaced)
@@ -134,7 +138,9 @@ def change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
         by_membership("escola", "id_escola"),
     )
     group = ["dimension", "group_name"]
-    rates = {f"rate_{year}": percent(f"literate_{year}", f"students_{year}") for year in MODEL_YEARS}
+    rates = {
+        f"rate_{year}": percent(f"literate_{year}", f"students_{year}") for year in MODEL_YEARS
+    }
     return (
         union_all(part.select(*group, *counts) for part in parts)
         .groupBy(*group)

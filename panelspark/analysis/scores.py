@@ -28,7 +28,9 @@ SKETCH_BITS = 13
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact percentiles and spread of scores per year by region, state, network and label."""
     dimensions = TOTAL | REGION | STATE | NETWORK | {"label": "label_alfabetizado"}
-    students = checkpoint(load_students(spark, data_dir).drop("id_municipio", "id_escola", "id_aluno"))
+    students = checkpoint(
+        load_students(spark, data_dir).drop("id_municipio", "id_escola", "id_aluno")
+    )
     scores = by_dimension(students, dimensions)
     return describe_continuous(scores, GROUP, SCORE, PERCENTILES).selectExpr(
         *GROUP, "n", "mean", f"{SAMPLE_STD} AS std", "minimum", *PERCENTILES, "maximum"
@@ -52,7 +54,9 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         by_dimension(load_students(spark, data_dir), TOTAL | STATE | {"municipio": "id_municipio"})
         .groupBy(*GROUP)
         .agg(*named(n="count(*)", found=f"percentile_approx({SCORE}, {wanted}, {RANK_ACCURACY})"))
-        .selectExpr(*GROUP, "n", *(f"found[{i}] AS {p}" for i, p in enumerate(ESTIMATED_PERCENTILES)))
+        .selectExpr(
+            *GROUP, "n", *(f"found[{i}] AS {p}" for i, p in enumerate(ESTIMATED_PERCENTILES))
+        )
     )
 
 

@@ -91,7 +91,9 @@ def context_quality_report(
     """Count what breaks the rules in class sizes, index and indicators before rows are dropped."""
 
     def check(source: Source) -> Report:
-        return run_checks(source.load_silver(spark, data_dir), source.silver_checks, source.raw.name)
+        return run_checks(
+            source.load_silver(spark, data_dir), source.silver_checks, source.raw.name
+        )
 
     sources = (MUNICIPAL_CLASS_SIZES, SOCIOECONOMIC_INDEX, DEVELOPMENT_INDICATORS)
     rows = report_frame(spark, *map_concurrently(check, sources)).drop("critical", "score")

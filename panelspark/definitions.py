@@ -12,6 +12,7 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _SHORTHAND = re.compile(r"@(\w+)\(((?:[^()@]|\((?:[^()]|\([^()]*\))*\))*)\)")
+_NUMERAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 _DECIMAL = "CAST(CAST(# AS VARCHAR) AS DECIMAL(38, 20))"
 
 # In each shorthand, # stands for the argument.
@@ -19,11 +20,11 @@ SHORTHANDS = {
     "trim": "trim(#, concat(' ', chr(9), chr(10), chr(13), chr(160)))",
     "text": "nullif(nullif(@trim(#), ''), '-')",
     "number": (
-        "CASE WHEN regexp_full_match(@trim(#), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+        f"CASE WHEN regexp_full_match(@trim(#), '{_NUMERAL}')"
         " AND isfinite(TRY_CAST(@trim(#) AS DOUBLE)) THEN TRY_CAST(@trim(#) AS DOUBLE) END"
     ),
     "comma_number": "@number(translate(#, ',.', '.,'))",
-    "integer": "CASE WHEN @number(#) % 1 = 0 AND abs(@number(#)) < 1e15 THEN @number(#)::BIGINT END",
+    "integer": "IF(@number(#) % 1 = 0 AND abs(@number(#)) < 1e15, @number(#)::BIGINT, NULL)",
     "code": "CASE WHEN length(@text(#)) < 7 THEN lpad(@text(#), 7, '0') ELSE @text(#) END",
     "valid": "regexp_full_match(#, '[0-9]{7}')",
     "title": (
@@ -42,7 +43,8 @@ SHORTHANDS = {
     **{
         f"round{places}": (
             f"(CASE WHEN abs({_DECIMAL}) % {2 / 10**places:.7f} = {0.5 / 10**places:.7f}"
-            f" THEN trunc({_DECIMAL}, {places}) ELSE round({_DECIMAL}, {places}) END)::VARCHAR::DOUBLE"
+            f" THEN trunc({_DECIMAL}, {places}) ELSE round({_DECIMAL}, {places}) END)"
+            "::VARCHAR::DOUBLE"
         )
         for places in (0, 1, 2, 3, 6)
     },

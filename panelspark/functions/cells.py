@@ -98,5 +98,6 @@ def title_case(value: str) -> str:
 
 def folded(value: str) -> str:
     """A name without case, accents and surplus white space, for comparing spellings."""
-    plain = f"translate(lower({value}), '{''.join(_UNACCENTED)}', '{''.join(_UNACCENTED.values())}')"
+    accented, unaccented = "".join(_UNACCENTED), "".join(_UNACCENTED.values())
+    plain = f"translate(lower({value}), '{accented}', '{unaccented}')"
     return rf"trim(regexp_replace(regexp_replace({plain}, r'\p{{M}}', ''), r'(?U)\s+', ' '))"

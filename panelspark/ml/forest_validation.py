@@ -76,7 +76,9 @@ def _binned(problem: Problem, rows: DataFrame, fold: int, training: TrainingSet)
 def _best_splits(members: DataFrame) -> DataFrame:
     """Per node, the ``split`` of a randomly offered feature that lowers the variance most."""
     node = ", ".join(_NODE)
-    left, whole = f"OVER (PARTITION BY {node}, feature ORDER BY bin)", f"OVER (PARTITION BY {node}, feature)"
+    shuffled = f"OVER (PARTITION BY {node} ORDER BY xxhash64(seed, {node}, feature))"
+    left = f"OVER (PARTITION BY {node}, feature ORDER BY bin)"
+    whole = f"OVER (PARTITION BY {node}, feature)"
     return (
         members.where("trains")
         .selectExpr("*", "posexplode(bins) AS (feature, bin)")
@@ -85,7 +87,7 @@ def _best_splits(members: DataFrame) -> DataFrame:
         .select(
             "*",
             *named(
-                draw=f"dense_rank() OVER (PARTITION BY {node} ORDER BY xxhash64(seed, {node}, feature))",
+                draw=f"dense_rank() {shuffled}",
                 smaller_side=f"least(sum(n) {left}, sum(n) {whole} - sum(n) {left})",
                 surplus=f"sum(mass) {left} - sum(w) {left} * sum(mass) {whole} / sum(w) {whole}",
                 sides=f"sum(w) {left} * (sum(w) {whole} - sum(w) {left})",

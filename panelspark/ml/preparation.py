@@ -1,7 +1,7 @@
 """Filling and scaling of predictors, with statistics that come from training rows only.
 
-MLlib's ``Imputer`` takes an approximate median and its ``StandardScaler`` the sample deviation, each
-in a pass of its own per fold. Here one job gives the exact statistics of all folds.
+MLlib's ``Imputer`` takes an approximate median and its ``StandardScaler`` the sample deviation,
+each in a pass of its own per fold. Here one job gives the exact statistics of all folds.
 """
 
 from __future__ import annotations

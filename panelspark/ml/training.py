@@ -125,7 +125,9 @@ def cross_validate(
         model = learners[name](training_sets[fold])
         held_out = f"fold = {fold}"
         scored = model.predict(rows if score_training_rows else rows.where(held_out))
-        facts = named(model=literal(name), fit=literal(fold), held_out=held_out, truth=problem.label)
+        facts = named(
+            model=literal(name), fit=literal(fold), held_out=held_out, truth=problem.label
+        )
         return checkpoint(scored.select(*keep, *facts, "predicted"))
 
     return union_all(map_concurrently(fit_and_score, product(learners, training_sets)))

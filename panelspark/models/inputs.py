@@ -56,7 +56,9 @@ def student_feature_matrix(
     saved = History(spark, Warehouse(spark, output_dir).model_path("student_features"))
     saved.add({"entries": list(entries), "learned": [asdict(f) for f in (*numbers, *categories)]})
 
-    vectors = cells.select(*CELL, "alunos", *named(features=f"array({', '.join(entries.values())})"))
+    vectors = cells.select(
+        *CELL, "alunos", *named(features=f"array({', '.join(entries.values())})")
+    )
     featured = join_back(
         students.select(*CELL, "id_aluno", target),
         Lookup(checkpoint(vectors), CELL),

@@ -18,7 +18,7 @@ CATEGORICAL = (NETWORK, "ctx_inep_mun_nivel_alfabetizacao_lag1")
 
 @dataclass(frozen=True)
 class Roles:
-    """Every column in exactly one role. The label follows from the score, so each bars the other."""
+    """Every column in one role. The label follows from the score, so each bars the other."""
 
     target: str
     barred: Sequence[str]

@@ -71,7 +71,9 @@ def _describe(clusterings: Clusterings) -> tuple[DataFrame, DataFrame]:
         ),
         _CLUSTERS,
     )
-    members = clusterings.points.selectExpr(*MUNICIPALITY, "posexplode(clusters) AS (level, cluster)")
+    members = clusterings.points.selectExpr(
+        *MUNICIPALITY, "posexplode(clusters) AS (level, cluster)"
+    )
     return clusters, members.join(F.broadcast(clusters), ["level", "cluster"])
 
 

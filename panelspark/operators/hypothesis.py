@@ -53,7 +53,8 @@ def welch_anova(groups: DataFrame) -> DataFrame:
             df_within="(k * k - 1) / (3 * unevenness)",
         ),
     )
-    return tested.select("*", *named(p=f_upper_tail("f_statistic", "k - 1", "df_within"))).selectExpr(
+    tail = named(p=f_upper_tail("f_statistic", "k - 1", "df_within"))
+    return tested.select("*", *tail).selectExpr(
         "dimension",
         "int(k) AS group_count",
         "students",

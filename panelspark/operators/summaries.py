@@ -47,7 +47,9 @@ def describe(
     ties = (
         rows.groupBy(*groups, F.expr(f"double({value}) AS value"))
         .agg(F.expr(f"sum(bigint({weight})) AS tied"))
-        .selectExpr("*", "IF(value IS NULL, 0, tied) AS weight", "coalesce(value * tied, 0) AS mass")
+        .selectExpr(
+            "*", "IF(value IS NULL, 0, tied) AS weight", "coalesce(value * tied, 0) AS mass"
+        )
     )
     deviation = f"(value - {ratio('mass_total', 'weight_total')})"
     varies = "min(value) < max(value)"
@@ -101,7 +103,8 @@ def describe_continuous(
         )
         .selectExpr("*", f"low < high AND {_holds_quantile(quantiles.values())} AS unsettled")
     )
-    near = values.join(broadcast_if_small(buckets.where("unsettled").select(*key)), key, "left_semi")
+    unsettled = broadcast_if_small(buckets.where("unsettled").select(*key))
+    near = values.join(unsettled, key, "left_semi")
     far = buckets.where("NOT unsettled").select(*groups, "low", "size")
     weighted = near.selectExpr(*groups, "value", "1L AS size").union(far)
     summary = buckets.groupBy(*groups).agg(

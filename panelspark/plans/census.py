@@ -136,7 +136,9 @@ def place_labels(place: str) -> dict[str, str]:
 def census_structure(figures: DataFrame) -> DataFrame:
     """The census columns of the municipalities that the census lists."""
     return figures.where("census IS NOT NULL").select(
-        "id_municipio", *named(**place_labels("census.place")), "area_km2", *COUNTS, *SHARES, *INCOMES
+        "id_municipio", *named(
+            **place_labels("census.place")
+        ), "area_km2", *COUNTS, *SHARES, *INCOMES
     )
 
 
@@ -217,7 +219,8 @@ def category_name_resolution(
         " struct(found <> wanted AS partial, posicao, co_categoria, no_categoria), NULL))"
     )
     matched = (
-        offered.select("*", *named(found=folded("no_categoria")), F.explode(declared).alias("declared"))
+        offered.select("*", *named(found=folded("no_categoria")))
+        .withColumn("declared", F.explode(declared))
         .select("*", *named(wanted=folded("declared")))
         .groupBy(SEQUENCE, "entidade", "declared")
         .agg(*named(best=best))

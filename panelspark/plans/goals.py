@@ -78,7 +78,7 @@ STATE_GOALS = Source(
         optional=(*_OLDER_RATES, *_RATES),
     ),
     columns={
-        "abrangencia": "CASE WHEN nome_uf = 'Brasil' THEN 'brasil' WHEN nome_uf <> '' THEN 'uf' END",
+        "abrangencia": "IF(nome_uf = 'Brasil', 'brasil', IF(nome_uf IS NULL, NULL, 'uf'))",
         "sigla_uf": "IF(nome_uf = 'Brasil', NULL, sigla_uf)",
         "rede": title_case("rede"),
         "taxa_alfabetizacao": _OWN_RATE,

@@ -28,7 +28,9 @@ INDICATOR_FILES = FileFormat(
     DEVELOPMENT_INDICATORS.raw.cells,
     headers={"codmun7": "Codmun7", "municipio": "Município"},
 )
-CLASS_SIZE_SHEETS = FileFormat("atu", "nu_ano_censo", MUNICIPAL_CLASS_SIZES.raw.cells, header_line=9)
+CLASS_SIZE_SHEETS = FileFormat(
+    "atu", "nu_ano_censo", MUNICIPAL_CLASS_SIZES.raw.cells, header_line=9
+)
 
 
 def _ingest(

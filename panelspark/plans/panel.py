@@ -67,7 +67,7 @@ PREDICTORS = (
     "ctx_inep_uf_percentual_participacao_lag1",
 )
 # The effort is the goal minus the previous rate, so one of the three has to go.
-GOAL_PREDICTORS = (*(name for name in PREDICTORS if name != "taxa_lag1"), "meta", "esforco_pactuado")
+GOAL_PREDICTORS = (*(p for p in PREDICTORS if p != "taxa_lag1"), "meta", "esforco_pactuado")
 
 LOG_POPULATION = "log_populacao"
 
@@ -139,7 +139,8 @@ def municipal_context(cells: DataFrame) -> DataFrame:
 def municipal_rates(students: DataFrame) -> DataFrame:
     """Per year and municipality, its students, the literate ones and their percent."""
     counts = named(alunos="count(*)", alfabetizados="sum(label_alfabetizado)")
-    return students.groupBy(*MUNICIPALITY_YEAR).agg(*counts).select("*", *named(taxa_realizada=RATE))
+    places = students.groupBy(*MUNICIPALITY_YEAR).agg(*counts)
+    return places.select("*", *named(taxa_realizada=RATE))
 
 
 def collapse(cells: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:

@@ -137,7 +137,9 @@ def write_population(run: Run, limits: PopulationLimits = PopulationLimits()) ->
         lambda: run.publish_checked("gold", POPULATION, silver, checks),
         lambda: run.check("silver", POPULATION, silver, KEY_CHECKS),
         lambda: report("population_jumps", yearly_jumps(silver, limits.max_change_pct)),
-        lambda: report("missing_from_census", unlisted.select("ano", "id_municipio", "nome_municipio")),
+        lambda: report(
+            "missing_from_census", unlisted.select("ano", "id_municipio", "nome_municipio")
+        ),
     )[0]
 
 

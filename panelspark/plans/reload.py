@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.domain import TEST_YEAR, YEARS
+from panelspark.functions.expressions import named
 from panelspark.plans.students import RECORDS, STUDENTS
 from panelspark.sources.warehouse import Table, Warehouse
 
@@ -48,9 +49,10 @@ def year_partition_reload(
     before = table.replace(STUDENTS.gold(_silver(records.where(~is_new))))
     touched = apply_delivery(table, records, records.where(is_new))
 
-    counted = before.selectExpr("ano", "false AS after").union(table.read().selectExpr("ano", "true"))
+    after = table.read().selectExpr("ano", "true AS is_after")
     return (
-        counted.groupBy("ano")
-        .agg(F.count_if(~F.col("after")).alias("rows_before"), F.count_if("after").alias("rows_after"))
+        after.union(before.selectExpr("ano", "false"))
+        .groupBy("ano")
+        .agg(*named(rows_before="count_if(NOT is_after)", rows_after="count_if(is_after)"))
         .withColumn("rewritten", F.col("ano").isin(touched))
     )

@@ -44,13 +44,15 @@ def _with_goals(results: DataFrame, sheets: DataFrame, place: str, *from_sheet:
     """
     own_columns = ", ".join(("percentual_participacao", *from_sheet))
     newest_goal = f"IF(meta IS NULL, NULL, struct(-ano_publicacao, {SEQUENCE}))"
-    own_sheet = f"IF(ano = ano_publicacao, struct(isnull(percentual_participacao), {SEQUENCE}), NULL)"
+    stated_first = f"struct(isnull(percentual_participacao), {SEQUENCE})"
+    own_sheet = f"IF(ano = ano_publicacao, {stated_first}, NULL)"
     attached = (
         goals.by_goal_year(sheets, YEARS)
         .groupBy(place, "ano")
         .agg(
             *named(
-                meta=f"min_by(meta, {newest_goal})", own=f"min_by(struct({own_columns}), {own_sheet})"
+                meta=f"min_by(meta, {newest_goal})",
+                own=f"min_by(struct({own_columns}), {own_sheet})",
             )
         )
         .select("ano", place, "meta", "own.*")

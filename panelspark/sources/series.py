@@ -49,6 +49,7 @@ END"""
 _BLOCKS = """flatten(transform(parsed.body, v -> transform(v.resultados, r -> named_struct(
     'id', v.id, 'variavel', v.variavel, 'unidade', v.unidade,
     'classificacoes', r.classificacoes, 'series', r.series))))"""
+_HAS_YEAR = "map_contains_key(s.serie, string(ano))"
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def _let(name: str, value: str, body: str) -> str:
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """The responses that give no rows, with the ``reason``."""
-    has_year = f"exists({_BLOCKS}, b -> exists(b.series, s -> map_contains_key(s.serie, string(ano))))"
+    has_year = f"exists({_BLOCKS}, b -> exists(b.series, s -> {_HAS_YEAR}))"
     reason = _let("parsed", _PARSED, f"coalesce({_FAULT}, IF({has_year}, NULL, 'year_absent'))")
     return responses.selectExpr(*REQUEST, f"explode(array_compact(array({reason}))) AS reason")
 
@@ -106,7 +107,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     elements = (
         blocks.select("*", *named(category=folded("no_categoria")))
         .selectExpr("*", "posexplode_outer(series) AS (place, s)")
-        .where("map_contains_key(s.serie, string(ano))")
+        .where(_HAS_YEAR)
         .select("*", *named(value=trimmed("try_element_at(s.serie, string(ano))")))
     )
     return elements.select(

@@ -27,8 +27,8 @@ FAULTS = {
 def daily_faults(records: DataFrame) -> DataFrame:
     """Per day of sending, the raw records and those with each fault, of a table or a stream."""
     counts = {name: f"count_if({offends})" for name, offends in FAULTS.items()}
-    days = RECORDS.typed(records).groupBy(*named(sent_day=f"coalesce(string({_UTC_DAY}), 'unknown')"))
-    return days.agg(*named(row_count="count(*)", **counts))
+    day = named(sent_day=f"coalesce(string({_UTC_DAY}), 'unknown')")
+    return RECORDS.typed(records).groupBy(*day).agg(*named(row_count="count(*)", **counts))
 
 
 def stream_delivery_quality(

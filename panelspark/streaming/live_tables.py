@@ -1,7 +1,7 @@
 """Tables that follow the arriving student records.
 
 None uses a watermark: schools resend records months later, and no row may be lost for being late.
-Each job stops once it has caught up; started again on the same ``output_dir``, it goes on from there.
+Each job stops once it has caught up; started again on the same ``output_dir``, it resumes.
 """
 
 from __future__ import annotations
@@ -75,7 +75,8 @@ def stream_lagged_enrichment(
         groups = Lookup(places, MUNICIPALITY_YEAR)
         enriched.append(join_back(students, groups, size="count", spread_by=SEQUENCE), batch)
 
-    catch_up(warehouse, name, _qualifying(records).select(*columns).dropDuplicates([SEQUENCE]), store)
+    first_copies = _qualifying(records).select(*columns).dropDuplicates([SEQUENCE])
+    catch_up(warehouse, name, first_copies, store)
     return enriched.read()
 
 

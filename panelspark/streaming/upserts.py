@@ -39,7 +39,8 @@ def find_changes(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFram
         .select(*key, stored_row.alias(REPLACED))
     )
     wins = f"{REPLACED} IS NULL OR {SEQUENCE} < {REPLACED}.{SEQUENCE}"
-    return checkpoint(arrivals.join(rivals, list(key), "left").where(wins).select(*batch.columns, REPLACED))
+    winners = arrivals.join(rivals, list(key), "left").where(wins)
+    return checkpoint(winners.select(*batch.columns, REPLACED))
 
 
 def apply_changes(table: Table, changes: DataFrame, key: Sequence[str]) -> None:

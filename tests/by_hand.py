@@ -96,7 +96,9 @@ def best_kmeans_inertia(points: np.ndarray, k: int, restarts: int = 20) -> float
         distances = [((points - draws.choice(points)) ** 2).sum(axis=1)]
         while len(distances) < k:
             gaps = np.min(distances, axis=0)
-            distances.append(((points - draws.choice(points, p=gaps / gaps.sum())) ** 2).sum(axis=1))
+            distances.append(
+                ((points - draws.choice(points, p=gaps / gaps.sum())) ** 2).sum(axis=1)
+            )
         clusters = np.argmin(distances, axis=0)
         for _ in range(15):
             clusters = nearest_mean(points, clusters)

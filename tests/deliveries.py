@@ -27,7 +27,9 @@ JUNK = (None, "", " - ", "NaN", "12d", "61,5", "--", "1e999", "-3", "0", "2.0",
 def _soil(row: dict, draws: random.Random) -> None:
     for name, cell in row.items():
         if isinstance(cell, str) and name != "arquivo" and draws.random() < 0.01:
-            row[name] = draws.choice((*JUNK, f"\t{cell}\N{NO-BREAK SPACE}", f"{cell}\n", cell.lower()))
+            row[name] = draws.choice(
+                (*JUNK, f"\t{cell}\N{NO-BREAK SPACE}", f"{cell}\n", cell.lower())
+            )
 
 
 def write_soiled_copy(source: Path, target: Path) -> None:

@@ -73,7 +73,9 @@ def test_a_file_of_many_blocks_loses_no_line(spark):
     count = 2 * delimited.LINES_PER_BLOCK + 1
     content = "\n".join(["ANO;NOME", *(f"{line};x" for line in range(count))]).encode()
     files = literal_frame(spark, [("long", content)], "source_file string, content binary")
-    assert sorted(row.ano for row in delimited.read_rows(files, LAYOUT).collect()) == [*range(count)]
+    assert (
+        sorted(row.ano for row in delimited.read_rows(files, LAYOUT).collect()) == [*range(count)]
+    )
 
 
 def test_a_folder_that_lacks_a_year_is_read_but_not_published(spark, tmp_path, caplog):

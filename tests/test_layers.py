@@ -20,7 +20,7 @@ from tests.deliveries import record, write_raw, write_students
 EVERY_YEAR = [record("1", year) for year in YEARS]
 
 
-def test_every_record_ends_in_gold_or_in_quarantine_and_a_bad_rerun_changes_nothing(spark, tmp_path):
+def test_every_record_ends_in_gold_or_in_quarantine_and_a_bad_rerun_is_blocked(spark, tmp_path):
     records = [
         *EVERY_YEAR,
         record("1", 2023, linha=1),
@@ -54,7 +54,9 @@ def test_every_record_ends_in_gold_or_in_quarantine_and_a_bad_rerun_changes_noth
     assert len({row[STAMP] for row in bronze + gold}) == 1
 
     one_year = write_students(tmp_path / "second", [record("9")])
-    assert [row.id_aluno for row in students_gold(spark, one_year, warehouse.root).collect()] == ["9"]
+    assert (
+        [row.id_aluno for row in students_gold(spark, one_year, warehouse.root).collect()] == ["9"]
+    )
     assert sorted(warehouse.table("gold", "aluno").read().collect()) == sorted(gold)
 
 
@@ -76,14 +78,18 @@ def test_the_quality_gate_raises_after_writing_its_report(spark, tmp_path):
     own_rule = rule("too_good", "proficiencia > 790")
     with pytest.raises(DataQualityError, match="2 critical checks: unique, too_good"):
         student_quality_report(spark, raw, tmp_path / "out", extra_checks=(own_rule,), gate=True)
-    assert Warehouse(spark, tmp_path / "out").table("reports", "student_quality").read().count() == 13
+    assert (
+        Warehouse(spark, tmp_path / "out").table("reports", "student_quality").read().count() == 13
+    )
 
 
 def test_a_late_row_rebuilds_its_year_and_no_other(spark, tmp_path):
     records = [*EVERY_YEAR, record("2", 2024, arquivo="2025/late.csv"), record("3", "x")]
     raw = write_students(tmp_path / "raw", records)
     years = year_partition_reload(spark, raw, tmp_path / "out").collect()
-    assert sorted(map(tuple, years)) == [(2023, 1, 1, False), (2024, 1, 2, True), (2025, 0, 1, True)]
+    assert sorted(map(tuple, years)) == [
+        (2023, 1, 1, False), (2024, 1, 2, True), (2025, 0, 1, True)
+    ]
 
     table = Warehouse(spark, tmp_path / "out").table("gold", "aluno", "ano")
     before, everything = table.locations(), RECORDS.read(spark, raw)
@@ -96,14 +102,18 @@ def test_publications_with_different_columns_are_read_together(spark, tmp_path):
     own_rates = {2023: "pc_aluno_alfabetizado", 2025: "pc_aluno_alfabetizado_2025"}
     for year, column in own_rates.items():
         path = folder / f"{year}.parquet"
-        write_raw(path, raw, [{"linha": year, "ano": year, "co_municipio": "1", column: year % 100}])
+        write_raw(
+            path, raw, [{"linha": year, "ano": year, "co_municipio": "1", column: year % 100}]
+        )
         pq.write_table(pq.read_table(path).drop_columns(list(set(raw.optional) - {column})), path)
     silver = MUNICIPAL_GOALS.load_silver(spark, str(tmp_path))
     assert dict(silver.select("ano", "taxa_alfabetizacao").collect()) == {2023: 23, 2025: 25}
 
 
 def test_an_older_or_replayed_publication_overwrites_no_newer_goal(spark, tmp_path):
-    columns = "abrangencia string, ente string, ano int, meta double, ano_publicacao int, linha long"
+    columns = (
+        "abrangencia string, ente string, ano int, meta double, ano_publicacao int, linha long"
+    )
     older = [("uf", "MG", 2025, 60.0, 2023, 1), ("uf", "MG", 2026, 65.0, 2023, 1)]
     newer = [("uf", "MG", 2025, 0.0, 2024, 2), ("uf", "MG", 2025, 99.0, 2024, 3)]
     table = Table(spark, str(tmp_path))

@@ -71,7 +71,9 @@ def test_no_training_rows_is_an_error(rows):
 
 def test_categories_fill_with_the_smallest_mode_and_ignore_unseen_values(spark):
     learned = learn_categories(literal_frame(spark, zip([5, 5, 2, 2, 1, None]), "x long"), "x")
-    encoded = literal_frame(spark, zip([None, 5, 7]), "x long").selectExpr(*learned.indicators.values())
+    encoded = literal_frame(spark, zip([None, 5, 7]), "x long").selectExpr(
+        *learned.indicators.values()
+    )
     assert list(map(tuple, encoded.collect())) == [(0, 1, 0), (0, 0, 1), (0, 0, 0)]
 
 
@@ -83,7 +85,9 @@ def test_least_squares_reaches_the_optimum(spark, amounts, penalty):
 
 
 @pytest.mark.parametrize(("newton_steps", "tolerance"), [(learners.NEWTON_STEPS, 1e-6), (1, 1e-3)])
-def test_both_logistic_solvers_reach_the_optimum(spark, classes, monkeypatch, newton_steps, tolerance):
+def test_both_logistic_solvers_reach_the_optimum(
+    spark, classes, monkeypatch, newton_steps, tolerance
+):
     monkeypatch.setattr(learners, "NEWTON_STEPS", newton_steps)
     weights = by_hand.balanced_weights(TRAINING.high)
     optimum = by_hand.logistic_optimum(FEATURES, TRAINING.high, weights)
@@ -154,7 +158,9 @@ def test_a_held_out_row_never_teaches_its_own_model(rows):
 
 
 def mean_errors(scored):
-    errors = scored.groupBy("model", "held_out").agg(F.expr("avg(abs(predicted - truth))"), F.count("*"))
+    errors = scored.groupBy("model", "held_out").agg(
+        F.expr("avg(abs(predicted - truth))"), F.count("*")
+    )
     return {(model, held_out): found for model, held_out, *found in errors.collect()}
 
 
@@ -192,7 +198,9 @@ SUM_OF_TWO = Model(1.0, [Feature("b", 0.0), Feature("y", 0.0), Feature("a", 0.0)
 def test_shuffling_moves_every_value_exactly_once(rows):
     identity = replace(SUM_OF_TWO, intercept=0.0, coefficients=[1.0, 0.0, 0.0])
     labelled = rows.withColumn("truth", rows.b)
-    found = shuffled_predictions(identity, labelled, ["unit"], ["b", "y", "a"], 3, seed=1).toPandas()
+    found = (
+        shuffled_predictions(identity, labelled, ["unit"], ["b", "y", "a"], 3, seed=1).toPandas()
+    )
     shuffles = found.groupby(["feature", "repeat"])
     assert shuffles.ngroups == 3 * 3 + 1 and UNSHUFFLED in set(found.feature)
     for (feature, _), shuffle in shuffles:

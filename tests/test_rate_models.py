@@ -40,7 +40,9 @@ def test(matrix):
 def student_chance(matrix):
     """The exact logistic chance of every 2025 municipality, each student weighing the same."""
     known, later = (matrix[matrix.ano == year] for year in (2024, 2025))
-    features = [by_hand.prepared(known[[*PREDICTORS]], rows, flags=False) for rows in (known, later)]
+    features = [
+        by_hand.prepared(known[[*PREDICTORS]], rows, flags=False) for rows in (known, later)
+    ]
     optimum = by_hand.logistic_optimum(features[0], known.taxa_realizada / 100, known.alunos)
     return pd.Series(by_hand.chance(features[1], optimum), later.index)
 
@@ -57,7 +59,8 @@ def test_the_forecast_beats_the_mean_and_is_judged_on_shared_rows(
     found = by_municipality(rate.rate_forecast(spark, warehouse, tmp_path, FOREST))
     assert found.index.equals(test.index) and found.predicted.between(0, 100).all()
     np.testing.assert_allclose(found.error, found.predicted - test.taxa_realizada, atol=1e-9)
-    assert found.error.abs().mean() < (test.taxa_realizada - training.taxa_realizada.mean()).abs().mean()
+    errors_of_mean = test.taxa_realizada - training.taxa_realizada.mean()
+    assert found.error.abs().mean() < errors_of_mean.abs().mean()
     assert set(found.outcome[found.error > 0.02]) == {"over"}
     output = Warehouse(spark, tmp_path)
     assert Forest(**Model.load(spark, output.model_path("rate_forest")).settings) == FOREST
@@ -77,9 +80,13 @@ def test_the_forecast_beats_the_mean_and_is_judged_on_shared_rows(
 def test_linear_models_reach_their_optima(spark, warehouse, training, test):
     found = by_municipality(rate.linear_rate_models(spark, warehouse))
     known, later = (
-        rows[[*PREDICTORS]].assign(log=np.log1p(rows.populacao.clip(0))) for rows in (training, test)
+        rows[[*PREDICTORS]].assign(
+            log=np.log1p(rows.populacao.clip(0))
+        ) for rows in (training, test)
     )
-    designs = {"simple": (["taxa_lag1"], 0), "ridge": (known.columns, 1), "multiple": (known.columns, 0)}
+    designs = {
+        "simple": (["taxa_lag1"], 0), "ridge": (known.columns, 1), "multiple": (known.columns, 0)
+    }
     for name, (columns, penalty) in designs.items():
         features = [by_hand.prepared(known[columns], r, name != "simple") for r in (known, later)]
         optimum = by_hand.ridge_optimum(features[0], training.taxa_realizada, penalty)
@@ -92,7 +99,9 @@ def test_model_comparison(spark, warehouse, training):
     found, rows = found.set_index("model"), training.dropna(subset="taxa_lag1")
     assert set(found.index) == {"mean", "previous", "simple", "multiple", "ridge", "forest"}
     assert set(found.n) == {len(rows)}
-    assert found.mae_cv["previous"] == pytest.approx((rows.taxa_lag1 - rows.taxa_realizada).abs().mean())
+    assert found.mae_cv["previous"] == pytest.approx(
+        (rows.taxa_lag1 - rows.taxa_realizada).abs().mean()
+    )
     assert found.loc["previous", ["mae_cv_std", "mae_train", "gap"]].isna().all()
     assert list(found.sort_values("mae_cv").position) == [1, 2, 3, 4, 5, 6]
     assert found.mae_cv["forest"] < found.mae_cv["mean"] and found.gap["forest"] > 0
@@ -112,7 +121,9 @@ def test_the_search_saves_its_best_setting(spark, warehouse, tmp_path):
         "min_leaf": (5, 500),
         "feature_share": ("0.5",),
     }
-    found = sorted(rate_selection.forest_parameter_search(spark, warehouse, tmp_path, space, 4).collect())
+    found = sorted(
+        rate_selection.forest_parameter_search(spark, warehouse, tmp_path, space, 4).collect()
+    )
     assert [row.mae_cv for row in found] == sorted({row.mae_cv for row in found})
     assert [row.min_leaf for row in found] == [5, 5, 500, 500]
     best = rate_selection.tuned_forest(spark, tmp_path)
@@ -123,7 +134,9 @@ def test_validation_on_unseen_states(spark, warehouse, matrix, tmp_path):
     job = rate_selection.state_grouped_validation(spark, warehouse, tmp_path, STATE_LEARNERS)
     found, rows = by_municipality(job), matrix[matrix.ano == 2024]
     assert len(found) == 3 * len(rows) and found.groupby("id_uf").fold.nunique().max() == 1
-    errors = (found.predicted - found.taxa_realizada).abs().groupby([found.model, found.fold]).mean()
+    errors = (
+        (found.predicted - found.taxa_realizada).abs().groupby([found.model, found.fold]).mean()
+    )
     errors = errors.groupby("model").mean()
     np.testing.assert_allclose(found.mae_cv, found.model.map(errors))
     assert set(found.model[found.chosen]) == {errors.idxmin()}
@@ -131,7 +144,9 @@ def test_validation_on_unseen_states(spark, warehouse, matrix, tmp_path):
     previous = found[found.model == "previous"]
     means = previous.fold.map(lambda fold: previous.taxa_realizada[previous.fold != fold].mean())
     np.testing.assert_allclose(previous.predicted, rows.taxa_lag1.fillna(means))
-    (tested,) = Warehouse(spark, tmp_path).table("reports", "chosen_model_test_error").read().collect()
+    (tested,) = (
+        Warehouse(spark, tmp_path).table("reports", "chosen_model_test_error").read().collect()
+    )
     assert tested.model == errors.idxmin()
 
 
@@ -142,7 +157,8 @@ def test_the_expected_rate_comes_from_the_better_candidate(spark, warehouse, mat
     assert set(found.model) == {min(("logistic", "boosting"), key=errors.get)}
     assert 1 < errors[found.model.iloc[0]] < errors["mean"]
     assert found.index.equals(matrix[matrix.ano == 2025].index)
-    assert found.predicted.between(0, 100).all() and found.predicted.corr(found.taxa_realizada) > 0.3
+    assert found.predicted.between(0, 100).all()
+    assert found.predicted.corr(found.taxa_realizada) > 0.3
 
 
 def test_priority_averages_the_known_percentiles(spark, warehouse):
@@ -151,7 +167,9 @@ def test_priority_averages_the_known_percentiles(spark, warehouse):
     assert found.goal_score.isna().any()
     np.testing.assert_allclose(found[["low_rate_percentile", "goal_percentile"]], percentiles)
     np.testing.assert_allclose(found.priority, percentiles.mean(axis=1))
-    ordered = found.sort_values(["priority", "id_municipio", "id_uf"], ascending=[False, True, True])
+    ordered = found.sort_values(
+        ["priority", "id_municipio", "id_uf"], ascending=[False, True, True]
+    )
     assert list(ordered.position) == list(range(1, len(found) + 1))
 
 
@@ -177,7 +195,9 @@ def test_scoring_reads_csv_and_names_a_missing_predictor(
 
 def test_permutation_importance_finds_last_years_results(spark, warehouse):
     found = importance.permutation_importance(spark, warehouse, FOREST).toPandas()
-    assert found.groupby(["model", "repeats"]).size().to_dict() == {("goal", 15): 18, ("rate", 10): 17}
+    assert found.groupby(["model", "repeats"]).size().to_dict() == {
+        ("goal", 15): 18, ("rate", 10): 17
+    }
     for _, rows in found.sort_values("position").groupby("model"):
         assert rows.baseline.nunique() == 1 and rows.importance.is_monotonic_decreasing
     (leader,) = found.query("model == 'rate' and position == 1").itertuples()

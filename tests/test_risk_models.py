@@ -123,7 +123,9 @@ def test_drift(spark, warehouse, tested, out_of_fold, tmp_path):
     found = found.set_index(["target", "metric"])
     assert len(found) == 18
     for target, threshold in {LOW_RATE: 0.5, MISSED_GOAL: 0.4}.items():
-        for column, rows in {"value_2024": out_of_fold[target], "value_2025": tested[target]}.items():
+        for column, rows in {
+            "value_2024": out_of_fold[target], "value_2025": tested[target]
+        }.items():
             expected = {
                 "prevalence": rows.truth.mean(),
                 "specificity": (rows.score[rows.truth == 0] < threshold).mean(),
@@ -144,14 +146,18 @@ def test_calibration(spark, warehouse, tested):
 
 
 def test_classifier_comparison(spark, warehouse, matrix):
-    found = risk_validation.risk_classifier_comparison(spark, warehouse, FOREST, BOOSTING).toPandas()
+    found = (
+        risk_validation.risk_classifier_comparison(spark, warehouse, FOREST, BOOSTING).toPandas()
+    )
     assert found.target.value_counts().to_dict() == {LOW_RATE: 7, MISSED_GOAL: 4}
     for target, models in found.set_index("model").groupby("target"):
         truth = rows_of(matrix, target, 2024)[target]
         assert set(models.n) == {len(truth)} and set(models.positives) == {truth.sum()}
         assert models.roc_auc["majority"] == models.balanced_accuracy["majority"] == 0.5
         assert models.recall_gap["tree_balanced"] > models.recall_gap["logistic_balanced"]
-    assert (found.query("target == @LOW_RATE and model.str.contains('logistic')").roc_auc > 0.55).all()
+    assert (
+        (found.query("target == @LOW_RATE and model.str.contains('logistic')").roc_auc > 0.55).all()
+    )
 
 
 def test_dedicated_and_derived_are_judged_on_the_same_rows(spark, warehouse, tested):

@@ -38,7 +38,9 @@ def test_kmeans_sweep(spark, warehouse, matrix):
     for k in range(2, 9):
         level = found[found.k == k]
         assert_described(level, points, k)
-        assert (by_hand.nearest_mean(points, level.cluster.to_numpy()) == level.cluster).mean() >= 0.99
+        assert (
+            (by_hand.nearest_mean(points, level.cluster.to_numpy()) == level.cluster).mean() >= 0.99
+        )
         assert level.inertia.max() < 1.05 * by_hand.best_kmeans_inertia(points, k)
         assert (level.cluster_size == level.cluster.map(level.cluster.value_counts())).all()
 
@@ -54,7 +56,9 @@ def test_hierarchy_is_nested_and_nearly_as_tight_as_kmeans(spark, warehouse, mat
     chosen = found[found.chosen]
     assert len(chosen) == len(points) and (chosen.silhouette == found.silhouette.max()).all()
     profiles = Warehouse(spark, tmp_path).table("reports", "cluster_profiles").read()
-    assert dict(profiles.select("cluster", "size").collect()) == chosen.cluster.value_counts().to_dict()
+    assert dict(
+        profiles.select("cluster", "size").collect()
+    ) == chosen.cluster.value_counts().to_dict()
 
 
 def test_silhouettes_stay_accurate_when_cells_hold_many_points(spark):

@@ -41,7 +41,9 @@ def test_a_late_first_delivery_replaces_the_stored_row(spark, deliver, tmp_path)
     (untouched,) = (folder for folder in table.locations() if folder.endswith("2023"))
 
     found = live_tables.stream_students_gold(spark, deliver("b", SECOND), output.root)
-    assert sorted(map(tuple, found.select("id_aluno", "linha", "label_alfabetizado").collect())) == [
+    assert sorted(
+        map(tuple, found.select("id_aluno", "linha", "label_alfabetizado").collect())
+    ) == [
         ("earlier", 12, 1),
         ("moved", 5, 1),
         ("resent", 11, 1),
@@ -76,8 +78,9 @@ def test_a_stop_between_the_monitors_two_tables_counts_nobody_twice(
 
 
 def test_a_first_batch_without_fit_rows_is_harmless(spark, deliver, tmp_path):
-    assert live_tables.stream_students_gold(spark, deliver("a", FIRST[3:]), tmp_path / "out").isEmpty()
-    assert live_tables.stream_students_gold(spark, deliver("b", SECOND), tmp_path / "out").count() == 2
+    output = tmp_path / "out"
+    assert live_tables.stream_students_gold(spark, deliver("a", FIRST[3:]), output).isEmpty()
+    assert live_tables.stream_students_gold(spark, deliver("b", SECOND), output).count() == 2
 
 
 def test_daily_counts_go_on_after_a_restart(spark, deliver, tmp_path):

@@ -28,7 +28,9 @@ def table(spark, tmp_path):
 
 def test_a_write_that_fails_or_is_only_staged_stays_invisible(spark, table):
     table.stage(rows(spark, (2025, "staged")))
-    failing = spark.range(4).selectExpr("2025 AS ano", "IF(id < 3, 'x', raise_error('stop')) AS name")
+    failing = spark.range(4).selectExpr(
+        "2025 AS ano", "IF(id < 3, 'x', raise_error('stop')) AS name"
+    )
     with pytest.raises(SparkRuntimeException):
         table.replace(failing)
     assert content(table) == [(2023, "a"), (2024, "b")]
