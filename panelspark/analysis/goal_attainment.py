@@ -71,7 +71,10 @@ def level_goal_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         counted.selectExpr("*", f"explode(sequence(0, {len(LEVEL_CUTS)})) AS nivel_realizado")
         .groupBy("ano", "nivel_realizado")
-        .agg(*named(met=at_level("0"), missed=at_level("1"), no_goal=at_level("NULL"), n="sum(count)"))
+        .agg(
+            *named(met=at_level("0"), missed=at_level("1"), no_goal=at_level("NULL")),
+            *named(n="sum(count)"),
+        )
         .select(
             "*",
             *named(

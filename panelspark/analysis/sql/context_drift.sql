@@ -1,6 +1,6 @@
 WITH years AS (
-    SELECT feature, ano, 100 * count(x) / count(*) AS coverage, favg(x) AS mean, median(x) AS median,
-           nullif(stddev_pop(x), 0) AS deviation
+    SELECT feature, ano, 100 * count(x) / count(*) AS coverage, favg(x) AS mean,
+           median(x) AS median, nullif(stddev_pop(x), 0) AS deviation
     FROM context_values
     GROUP BY ALL
 )

@@ -8,7 +8,8 @@ WITH places AS (
     GROUP BY feature
 )
 SELECT b.feature, bin,
-       low + (high - low) * (bin - 1) / 30 AS lower_edge, low + (high - low) * bin / 30 AS upper_edge,
+       low + (high - low) * (bin - 1) / 30 AS lower_edge,
+       low + (high - low) * bin / 30 AS upper_edge,
        count(x) AS municipalities
 FROM bins b
 LEFT JOIN places p

@@ -7,7 +7,8 @@ WITH scores AS (
     GROUP BY ano
 )
 SELECT b.ano, bin,
-       low + (high - low) * (bin - 1) / 35 AS lower_edge, low + (high - low) * bin / 35 AS upper_edge,
+       low + (high - low) * (bin - 1) / 35 AS lower_edge,
+       low + (high - low) * bin / 35 AS upper_edge,
        count(x) AS students, @count(label_alfabetizado = 1) AS literate
 FROM bins b
 LEFT JOIN scores s

@@ -13,7 +13,8 @@ WITH statuses AS (
     FROM statuses a JOIN statuses b USING (subject, unit)
     WHERE a.ano = 2024 AND b.ano = 2025
 ), combinations AS (
-    SELECT unnest(['risco_educacional', 'risco_nao_atingir_meta', 'label_alfabetizado']) AS subject, *
+    SELECT unnest(['risco_educacional', 'risco_nao_atingir_meta', 'label_alfabetizado'])
+               AS subject, *
     FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS pairs (status_2024, status_2025)
 )
 SELECT subject, status_2024, status_2025, count(unit) AS units,

@@ -29,7 +29,8 @@ WITH bounded AS (
     }
     FROM bounded
 ), checks AS (
-    SELECT table_name, unnest(map_keys(found)) AS check_name, unnest(map_values(found)) AS violations
+    SELECT table_name, unnest(map_keys(found)) AS check_name,
+           unnest(map_values(found)) AS violations
     FROM counted
 )
 SELECT *, CASE WHEN violations = 0 THEN 'PASS' WHEN check_name = 'value_range' THEN 'WARN'

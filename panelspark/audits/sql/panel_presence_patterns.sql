@@ -1,6 +1,6 @@
 WITH places AS (
-    SELECT concat(max((ano = 2023)::INTEGER), max((ano = 2024)::INTEGER), max((ano = 2025)::INTEGER))
-               AS pattern,
+    SELECT concat(max((ano = 2023)::INTEGER), max((ano = 2024)::INTEGER),
+                  max((ano = 2025)::INTEGER)) AS pattern,
            count(*) AS students
     FROM students_gold
     GROUP BY id_municipio

@@ -1,5 +1,6 @@
 SELECT r.*, own.meta, earlier.taxa_alfabetizacao AS taxa_lag1,
-       len([cut FOR cut IN [40, 50, 60, 70, 80] IF taxa_realizada > cut])::INTEGER AS nivel_realizado,
+       len([cut FOR cut IN [40, 50, 60, 70, 80] IF taxa_realizada > cut])::INTEGER
+           AS nivel_realizado,
        (taxa_realizada < 50)::INTEGER AS risco_educacional,
        (taxa_realizada < own.meta)::INTEGER AS risco_nao_atingir_meta,
        taxa_realizada - own.meta AS distancia_ate_a_meta,

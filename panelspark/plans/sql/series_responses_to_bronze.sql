@@ -23,7 +23,7 @@ WITH responses AS (
     UNION
     SELECT linha FROM results
     WHERE r.series IS NULL
-       OR len(list_filter(r.classificacoes, lambda c: coalesce(cardinality(c.categoria), 0) <> 1)) > 0
+       OR len([c FOR c IN r.classificacoes IF coalesce(cardinality(c.categoria), 0) <> 1]) > 0
     UNION
     SELECT linha FROM elements WHERE s.localidade IS NULL OR s.serie IS NULL
 ), numbered AS (

@@ -15,8 +15,8 @@ from panelspark.session import literal_frame
 ODD_CELLS = [
     *(None, "", "-", "- ", "--", "...", "X", "NaN", "Infinity", "12d", "0x1F", "1_0", "١٢", "1 2"),
     *(" 12 ", "\t7\r\n", "\xa05\xa0", "5\xa05", "\x0b5", "2.0", "1.5", "5.", ".5", ".", "+3", "-0"),
-    *("1e3", "1E-2", "1e", "1e999", "007", "999999999999999", "1000000000000000", "61,5", "1.234,5"),
-    *(">80", "> 80", "64%", "310001", "31000012", "é", "-é", "é-"),
+    *("1e3", "1E-2", "1e", "1e999", "007", "999999999999999", "1000000000000000"),
+    *("61,5", "1.234,5", ">80", "> 80", "64%", "310001", "31000012", "é", "-é", "é-"),
 ]
 
 
