@@ -1,6 +1,7 @@
 """The session and the deliveries that tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from panelspark.plans.prepare import prepare_all_sources
 from panelspark.session import build_session
 from tests.comparison import defined
 from tests.deliveries import write_soiled_copy
+from tests.runs import Runs
 
 
 @pytest.fixture(scope="session")
@@ -60,6 +62,17 @@ def warehouse(prepared):
     return prepared[0]
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, warehouse, tmp_path_factory):
+    """The jobs that a test module lists in ``RUNS``, with their options, run on the warehouse."""
+    pool = ThreadPoolExecutor(4)
+    started = Runs(spark, pool, tmp_path_factory.mktemp("output"))
+    for job, options in getattr(request.module, "RUNS", {}).items():
+        started.start(job, warehouse, **options)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def students(delivery):
     return defined("students_gold", delivery).to_pandas()

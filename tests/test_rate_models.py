@@ -13,18 +13,44 @@ from panelspark.ml.model import Model
 from panelspark.models import agreement, expected_rate, importance, rate, rate_selection, scoring
 from panelspark.models.problems import YearlyProblem
 from panelspark.plans.panel import PREDICTORS
-from panelspark.sources.warehouse import Warehouse
 from tests import by_hand
 from tests.comparison import by_municipality
 
 FOREST = Forest(trees=20, max_depth=5)
 BOOSTING = Boosting(learning_rate=0.1, logistic=True, trees=10, max_depth=2)
+SPACE = {
+    "trees": (4, 12),
+    "max_depth": (4,),
+    "min_split": (2,),
+    "min_leaf": (5, 500),
+    "feature_share": ("0.5",),
+}
 STATE_LEARNERS = {
     **rate_selection.UNSEEN_STATE_LEARNERS,
     "forest": FOREST,
     "boosting": Boosting(learning_rate=0.1, trees=10, max_depth=2),
 }
 
+RUNS = {
+    agreement.cross_method_agreement: {
+        "forest": FOREST,
+        "state_learners": STATE_LEARNERS,
+        "boosting": BOOSTING,
+    },
+    rate.rate_forecast: {"forest": FOREST},
+    rate.forecast_error_report: {"forest": FOREST},
+    rate.linear_rate_models: {},
+    rate_selection.rate_model_comparison: {"forest": FOREST},
+    rate_selection.forest_parameter_search: {"space": SPACE, "draws": 4},
+    rate_selection.state_grouped_validation: {"learners": STATE_LEARNERS},
+    expected_rate.binomial_rate_model: {"boosting": BOOSTING},
+    expected_rate.combined_risk_priority: {"boosting": BOOSTING},
+    scoring.saved_model_scoring: {},
+    importance.permutation_importance: {"forest": FOREST},
+    importance.shapley_attribution: {"forest": FOREST},
+    importance.importance_concordance: {"forest": FOREST},
+}
+
 
 @pytest.fixture(scope="module")
 def training(matrix):
@@ -53,21 +79,19 @@ def test_a_leaking_predictor_is_refused(column):
         YearlyProblem("taxa_realizada", [*PREDICTORS, column])
 
 
-def test_the_forecast_beats_the_mean_and_is_judged_on_shared_rows(
-    spark, warehouse, training, test, tmp_path
-):
-    found = by_municipality(rate.rate_forecast(spark, warehouse, tmp_path, FOREST))
+def test_the_forecast_beats_the_mean_and_is_judged_on_shared_rows(spark, runs, training, test):
+    found = by_municipality(runs.rows(rate.rate_forecast))
     assert found.index.equals(test.index) and found.predicted.between(0, 100).all()
     np.testing.assert_allclose(found.error, found.predicted - test.taxa_realizada, atol=1e-9)
     errors_of_mean = test.taxa_realizada - training.taxa_realizada.mean()
     assert found.error.abs().mean() < errors_of_mean.abs().mean()
     assert set(found.outcome[found.error > 0.02]) == {"over"}
-    output = Warehouse(spark, tmp_path)
+    output = runs.output(rate.rate_forecast)
     assert Forest(**Model.load(spark, output.model_path("rate_forest")).settings) == FOREST
-    worst = by_municipality(output.table("reports", "rate_forecast_largest_errors").read())
+    worst = by_municipality(runs.report(rate.rate_forecast, "rate_forecast_largest_errors"))
     assert set(worst.index) == set(found.error.abs().nlargest(20).index)
 
-    report = rate.forecast_error_report(spark, warehouse, FOREST).toPandas()
+    report = runs.rows(rate.forecast_error_report).toPandas()
     shared = found.dropna(subset="taxa_lag1")
     model, baseline = shared.error.abs(), (shared.taxa_lag1 - shared.taxa_realizada).abs()
     total = report[report.dimension == "total"].iloc[0]
@@ -77,8 +101,8 @@ def test_the_forecast_beats_the_mean_and_is_judged_on_shared_rows(
     assert set(report.groupby("dimension").n.sum()) == {len(shared)}
 
 
-def test_linear_models_reach_their_optima(spark, warehouse, training, test):
-    found = by_municipality(rate.linear_rate_models(spark, warehouse))
+def test_linear_models_reach_their_optima(runs, training, test):
+    found = by_municipality(runs.rows(rate.linear_rate_models))
     known, later = (
         rows[[*PREDICTORS]].assign(
             log=np.log1p(rows.populacao.clip(0))
@@ -94,8 +118,8 @@ def test_linear_models_reach_their_optima(spark, warehouse, training, test):
         np.testing.assert_allclose(found[name], expected, rtol=1e-5, atol=1e-3, err_msg=name)
 
 
-def test_model_comparison(spark, warehouse, training):
-    found = rate_selection.rate_model_comparison(spark, warehouse, FOREST).toPandas()
+def test_model_comparison(runs, training):
+    found = runs.rows(rate_selection.rate_model_comparison).toPandas()
     found, rows = found.set_index("model"), training.dropna(subset="taxa_lag1")
     assert set(found.index) == {"mean", "previous", "simple", "multiple", "ridge", "forest"}
     assert set(found.n) == {len(rows)}
@@ -113,25 +137,20 @@ def test_the_default_search_draws_twenty_different_settings():
     assert drawn == rate_selection.draw_settings(rate_selection.SEARCH_SPACE, 20, seed=42)
 
 
-def test_the_search_saves_its_best_setting(spark, warehouse, tmp_path):
-    space = {
-        "trees": (4, 12),
-        "max_depth": (4,),
-        "min_split": (2,),
-        "min_leaf": (5, 500),
-        "feature_share": ("0.5",),
-    }
+def test_the_search_saves_its_best_setting(spark, runs):
     found = sorted(
-        rate_selection.forest_parameter_search(spark, warehouse, tmp_path, space, 4).collect()
+        runs.rows(rate_selection.forest_parameter_search).collect()
     )
     assert [row.mae_cv for row in found] == sorted({row.mae_cv for row in found})
     assert [row.min_leaf for row in found] == [5, 5, 500, 500]
-    best = rate_selection.tuned_forest(spark, tmp_path)
+    best = rate_selection.tuned_forest(
+        spark, runs.output(rate_selection.forest_parameter_search).root
+    )
     assert (best.trees, best.min_leaf) == (found[0].trees, 5)
 
 
-def test_validation_on_unseen_states(spark, warehouse, matrix, tmp_path):
-    job = rate_selection.state_grouped_validation(spark, warehouse, tmp_path, STATE_LEARNERS)
+def test_validation_on_unseen_states(runs, matrix):
+    job = runs.rows(rate_selection.state_grouped_validation)
     found, rows = by_municipality(job), matrix[matrix.ano == 2024]
     assert len(found) == 3 * len(rows) and found.groupby("id_uf").fold.nunique().max() == 1
     errors = (
@@ -145,14 +164,16 @@ def test_validation_on_unseen_states(spark, warehouse, matrix, tmp_path):
     means = previous.fold.map(lambda fold: previous.taxa_realizada[previous.fold != fold].mean())
     np.testing.assert_allclose(previous.predicted, rows.taxa_lag1.fillna(means))
     (tested,) = (
-        Warehouse(spark, tmp_path).table("reports", "chosen_model_test_error").read().collect()
+        runs.report(rate_selection.state_grouped_validation, "chosen_model_test_error").collect()
     )
     assert tested.model == errors.idxmin()
 
 
-def test_the_expected_rate_comes_from_the_better_candidate(spark, warehouse, matrix, tmp_path):
-    found = by_municipality(expected_rate.binomial_rate_model(spark, warehouse, tmp_path, BOOSTING))
-    report = Warehouse(spark, tmp_path).table("reports", "expected_rate_validation")
+def test_the_expected_rate_comes_from_the_better_candidate(runs, matrix):
+    found = by_municipality(runs.rows(expected_rate.binomial_rate_model))
+    report = runs.output(expected_rate.binomial_rate_model).table(
+        "reports", "expected_rate_validation"
+    )
     errors = dict(report.read().collect())
     assert set(found.model) == {min(("logistic", "boosting"), key=errors.get)}
     assert 1 < errors[found.model.iloc[0]] < errors["mean"]
@@ -161,8 +182,8 @@ def test_the_expected_rate_comes_from_the_better_candidate(spark, warehouse, mat
     assert found.predicted.corr(found.taxa_realizada) > 0.3
 
 
-def test_priority_averages_the_known_percentiles(spark, warehouse):
-    found = expected_rate.combined_risk_priority(spark, warehouse, boosting=BOOSTING).toPandas()
+def test_priority_averages_the_known_percentiles(runs):
+    found = runs.rows(expected_rate.combined_risk_priority).toPandas()
     percentiles = pd.concat([100 - found.predicted, found.goal_score], axis=1).rank(pct=True)
     assert found.goal_score.isna().any()
     np.testing.assert_allclose(found[["low_rate_percentile", "goal_percentile"]], percentiles)
@@ -173,8 +194,8 @@ def test_priority_averages_the_known_percentiles(spark, warehouse):
     assert list(ordered.position) == list(range(1, len(found) + 1))
 
 
-def test_a_saved_model_scores_every_student(spark, warehouse, students, student_chance):
-    found = by_municipality(scoring.saved_model_scoring(spark, warehouse))
+def test_a_saved_model_scores_every_student(runs, students, student_chance):
+    found = by_municipality(runs.rows(scoring.saved_model_scoring))
     assert sorted(found.id_aluno) == sorted(students.id_aluno[students.ano == 2025])
     np.testing.assert_allclose(found.probability, student_chance[found.index], atol=1e-6)
 
@@ -193,8 +214,8 @@ def test_scoring_reads_csv_and_names_a_missing_predictor(
         scoring.score_dataset(spark, model_dir, tmp_path / "partial.parquet")
 
 
-def test_permutation_importance_finds_last_years_results(spark, warehouse):
-    found = importance.permutation_importance(spark, warehouse, FOREST).toPandas()
+def test_permutation_importance_finds_last_years_results(runs):
+    found = runs.rows(importance.permutation_importance).toPandas()
     assert found.groupby(["model", "repeats"]).size().to_dict() == {
         ("goal", 15): 18, ("rate", 10): 17
     }
@@ -204,8 +225,8 @@ def test_permutation_importance_finds_last_years_results(spark, warehouse):
     assert leader.feature.endswith("_lag1") and leader.importance > leader.importance_std > 0
 
 
-def test_contributions_add_up_to_the_forecast(spark, warehouse, training, test):
-    found = importance.shapley_attribution(spark, warehouse, forest=FOREST).toPandas()
+def test_contributions_add_up_to_the_forecast(runs, training, test):
+    found = runs.rows(importance.shapley_attribution).toPandas()
     places = found.groupby(["id_uf", "id_municipio"])
     (base_value,) = set(found.base_value)
     assert len(found) == 17 * len(test)
@@ -215,8 +236,8 @@ def test_contributions_add_up_to_the_forecast(spark, warehouse, training, test):
     np.testing.assert_allclose(found.importance, expected)
 
 
-def test_both_importances_agree_on_the_leader(spark, warehouse):
-    found = importance.importance_concordance(spark, warehouse, FOREST).toPandas()
+def test_both_importances_agree_on_the_leader(runs):
+    found = runs.rows(importance.importance_concordance).toPandas()
     assert len(found) == 17
     assert found.in_both_top5[found.shapley_rank == 1].all()
 
@@ -230,8 +251,8 @@ def test_tied_importances_share_their_rank():
     assert set(found.top5_overlap) == {3}
 
 
-def test_every_two_modelling_lines_are_compared(spark, warehouse):
-    job = agreement.cross_method_agreement(spark, warehouse, None, FOREST, STATE_LEARNERS, BOOSTING)
+def test_every_two_modelling_lines_are_compared(runs):
+    job = runs.rows(agreement.cross_method_agreement)
     found = job.toPandas()
     assert len(found) == 3 * 5 and found.agrees.equals(found.gap <= found.tolerance)
     errors = found[found.measure == "rate_mae"]

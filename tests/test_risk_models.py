@@ -9,7 +9,6 @@ from panelspark.ml.model import Model
 from panelspark.models import ablation, expected_rate, inputs, risk, risk_validation
 from panelspark.models.roles import column_roles
 from panelspark.plans.panel import GOAL_PREDICTORS, PREDICTORS
-from panelspark.sources.warehouse import Warehouse
 from tests import by_hand
 from tests.comparison import by_municipality
 
@@ -17,6 +16,22 @@ LOW_RATE, MISSED_GOAL = "risco_educacional", "risco_nao_atingir_meta"
 FOREST = Forest(trees=10, max_depth=4, feature_share="sqrt")
 BOOSTING = Boosting(learning_rate=0.1, logistic=True, trees=10, max_depth=2)
 
+RUNS = {
+    risk_validation.risk_classifier_comparison: {"forest": FOREST, "boosting": BOOSTING},
+    ablation.source_ablation: {"forest": FOREST},
+    ablation.pruning_cost: {},
+    expected_rate.dedicated_versus_derived_risk: {"boosting": BOOSTING},
+    risk.goal_risk_ranking: {},
+    risk.risk_coefficients: {},
+    risk.priority_list_by_state: {},
+    risk_validation.out_of_fold_scores: {},
+    risk_validation.threshold_sweep: {},
+    risk_validation.classifier_drift: {},
+    risk_validation.score_calibration: {},
+    inputs.fold_assignment: {},
+    inputs.student_feature_matrix: {},
+}
+
 
 def rows_of(matrix, target, year):
     rows = matrix[matrix.ano == year]
@@ -45,8 +60,8 @@ def tested(matrix):
 
 
 @pytest.fixture(scope="module")
-def out_of_fold(spark, warehouse):
-    scores = by_municipality(risk_validation.out_of_fold_scores(spark, warehouse))
+def out_of_fold(runs):
+    scores = by_municipality(runs.rows(risk_validation.out_of_fold_scores))
     return dict(list(scores.groupby("target")))
 
 
@@ -62,23 +77,23 @@ def test_literacy_ranking_from_the_raw_tables(spark, delivery, tested):
     assert_ranked(found, tested[LOW_RATE], 0.5)
 
 
-def test_goal_ranking_and_its_reports(spark, warehouse, matrix, tested, tmp_path):
-    found = by_municipality(risk.goal_risk_ranking(spark, warehouse, tmp_path))
+def test_goal_ranking_and_its_reports(spark, runs, matrix, tested):
+    found = by_municipality(runs.rows(risk.goal_risk_ranking))
     assert_ranked(found, tested[MISSED_GOAL], 0.4)
     outcomes = set(zip(found.outcome, found.flagged, found[MISSED_GOAL], strict=True))
     assert outcomes == {("TP", True, 1), ("FP", True, 0), ("TN", False, 0), ("FN", False, 1)}
 
-    output = Warehouse(spark, tmp_path)
+    output = runs.output(risk.goal_risk_ranking)
     assert Model.load(spark, output.model_path("goal_risk")).settings["threshold"] == 0.4
-    assert output.table("reports", "goal_risk_top").read().count() == 20
-    borderline = by_municipality(output.table("reports", "goal_risk_borderline").read())
+    assert runs.report(risk.goal_risk_ranking, "goal_risk_top").count() == 20
+    borderline = by_municipality(runs.report(risk.goal_risk_ranking, "goal_risk_borderline"))
     assert set(borderline.index) == set((found.score - 0.4).abs().nsmallest(20).index)
-    left_out = output.table("reports", "goal_risk_left_out").read().where("ano = 2025").first()
+    left_out = runs.report(risk.goal_risk_ranking, "goal_risk_left_out").where("ano = 2025").first()
     assert left_out.dropped == (matrix.ano == 2025).sum() - len(found)
 
 
-def test_coefficients(spark, warehouse, matrix):
-    found = risk.risk_coefficients(spark, warehouse).toPandas().sort_values("position")
+def test_coefficients(runs, matrix):
+    found = runs.rows(risk.risk_coefficients).toPandas().sort_values("position")
     for target in (LOW_RATE, MISSED_GOAL):
         known, rows = rows_of(matrix, target, 2024), found[found.target == target]
         expected = exact_fit(target, known, known)[0].to_dict()
@@ -87,8 +102,8 @@ def test_coefficients(spark, warehouse, matrix):
     assert (found.direction == "raises").equals(found.odds_ratio > 1)
 
 
-def test_priority_list(spark, warehouse, tested):
-    found = risk.priority_list_by_state(spark, warehouse).toPandas().set_index("id_uf")
+def test_priority_list(runs, tested):
+    found = runs.rows(risk.priority_list_by_state).toPandas().set_index("id_uf")
     for size in (20, 100):
         top = tested[LOW_RATE].nlargest(size, "score")
         listed = found[found[f"top{size}"] > 0]
@@ -108,8 +123,8 @@ def test_out_of_fold_scores_come_from_the_other_folds(matrix, out_of_fold):
             np.testing.assert_allclose(found.score[held_out], expected, atol=1e-5)
 
 
-def test_threshold_sweep(spark, warehouse, out_of_fold):
-    found = risk_validation.threshold_sweep(spark, warehouse).toPandas()
+def test_threshold_sweep(runs, out_of_fold):
+    found = runs.rows(risk_validation.threshold_sweep).toPandas()
     found, scores = found.set_index("threshold_pct").sort_index(), out_of_fold[MISSED_GOAL]
     for threshold in (30, 40, 50, 60, 70):
         flagged = scores.truth[scores.score >= threshold / 100]
@@ -118,8 +133,8 @@ def test_threshold_sweep(spark, warehouse, out_of_fold):
     assert list(found.index[found.best_f1]) == [found.f1.idxmax()]
 
 
-def test_drift(spark, warehouse, tested, out_of_fold, tmp_path):
-    found = risk_validation.classifier_drift(spark, warehouse, tmp_path).toPandas()
+def test_drift(runs, tested, out_of_fold):
+    found = runs.rows(risk_validation.classifier_drift).toPandas()
     found = found.set_index(["target", "metric"])
     assert len(found) == 18
     for target, threshold in {LOW_RATE: 0.5, MISSED_GOAL: 0.4}.items():
@@ -133,21 +148,21 @@ def test_drift(spark, warehouse, tested, out_of_fold, tmp_path):
                 "average_precision": by_hand.average_precision(rows.truth, rows.score),
             }
             assert found[column][target][list(expected)].to_dict() == pytest.approx(expected)
-    matrices = Warehouse(spark, tmp_path).table("reports", "confusion_matrices").read().toPandas()
+    matrices = runs.report(risk_validation.classifier_drift, "confusion_matrices").toPandas()
     np.testing.assert_allclose(matrices.groupby(["target", "ano", "truth"]).share_of_class.sum(), 1)
 
 
-def test_calibration(spark, warehouse, tested):
+def test_calibration(runs, tested):
     rows = tested[MISSED_GOAL]
     bins = 1 + np.searchsorted(np.quantile(rows.score, np.arange(1, 10) / 10), rows.score)
     expected = rows.groupby(bins).agg({"truth": ["size", "sum"], "score": "mean"}).reset_index()
-    found = risk_validation.score_calibration(spark, warehouse).toPandas().sort_values("bin")
+    found = runs.rows(risk_validation.score_calibration).toPandas().sort_values("bin")
     np.testing.assert_allclose(found[["bin", "n", "positives", "mean_score"]], expected, rtol=1e-5)
 
 
-def test_classifier_comparison(spark, warehouse, matrix):
+def test_classifier_comparison(runs, matrix):
     found = (
-        risk_validation.risk_classifier_comparison(spark, warehouse, FOREST, BOOSTING).toPandas()
+        runs.rows(risk_validation.risk_classifier_comparison).toPandas()
     )
     assert found.target.value_counts().to_dict() == {LOW_RATE: 7, MISSED_GOAL: 4}
     for target, models in found.set_index("model").groupby("target"):
@@ -160,8 +175,8 @@ def test_classifier_comparison(spark, warehouse, matrix):
     )
 
 
-def test_dedicated_and_derived_are_judged_on_the_same_rows(spark, warehouse, tested):
-    job = expected_rate.dedicated_versus_derived_risk(spark, warehouse, BOOSTING)
+def test_dedicated_and_derived_are_judged_on_the_same_rows(runs, tested):
+    job = runs.rows(expected_rate.dedicated_versus_derived_risk)
     (dedicated, derived), rows = sorted(job.collect()), tested[MISSED_GOAL]
     assert (dedicated.n, dedicated.positives) == (derived.n, derived.positives)
     assert (dedicated.n, dedicated.flagged) == (len(rows), (rows.score >= 0.4).sum())
@@ -169,8 +184,8 @@ def test_dedicated_and_derived_are_judged_on_the_same_rows(spark, warehouse, tes
     assert 0 < derived.tp <= derived.flagged < derived.n
 
 
-def test_context_beats_the_network_alone(spark, warehouse, students):
-    found = ablation.source_ablation(spark, warehouse, FOREST).toPandas()
+def test_context_beats_the_network_alone(runs, students):
+    found = runs.rows(ablation.source_ablation).toPandas()
     total = (students.ano == 2025).sum()
     assert len(found) == 9 and set(found.students) == {total}
     assert (abs(found.test_rows - total / 4) < 3 * total**0.5).all()
@@ -180,22 +195,22 @@ def test_context_beats_the_network_alone(spark, warehouse, students):
     np.testing.assert_allclose(found.gain, found.roc_auc - linear.roc_auc["inep"])
 
 
-def test_pruning_costs_next_to_nothing(spark, warehouse):
-    whole, pruned = sorted(ablation.pruning_cost(spark, warehouse).collect())
+def test_pruning_costs_next_to_nothing(runs):
+    whole, pruned = sorted(runs.rows(ablation.pruning_cost).collect())
     assert pruned.feature_count < whole.feature_count == 77
     assert whole.gain == 0 and abs(pruned.gain) < 0.02
 
 
-def test_fold_assignment(spark, warehouse, matrix):
-    found = by_municipality(inputs.fold_assignment(spark, warehouse))
+def test_fold_assignment(runs, matrix):
+    found = by_municipality(runs.rows(inputs.fold_assignment))
     assert found[LOW_RATE].equals(matrix[LOW_RATE][matrix.ano == 2024])
     assert np.ptp(found.fold_shuffled.value_counts()) <= 1
     assert np.ptp(pd.crosstab(found.fold_stratified, found[LOW_RATE]).to_numpy(), axis=0).max() <= 1
     assert found.groupby("id_uf").fold_by_state.nunique().max() == 1
 
 
-def test_student_vectors(spark, warehouse, base):
-    found = inputs.student_feature_matrix(spark, warehouse).toArrow().to_pandas()
+def test_student_vectors(runs, base):
+    found = runs.rows(inputs.student_feature_matrix).toArrow().to_pandas()
     rows = base[base.ano > 2023].sort_values(["ano", "id_aluno"])
     known, roles = rows[rows.ano == 2024], column_roles(list(base), "label_proficiencia")
     parts = [by_hand.prepared(known[roles.numeric], rows, flags=False)]

@@ -10,10 +10,15 @@ from panelspark.ml.silhouette import silhouettes
 from panelspark.models import segments
 from panelspark.plans.panel import PREDICTORS
 from panelspark.session import literal_frame
-from panelspark.sources.warehouse import Warehouse
 from tests import by_hand
 from tests.comparison import by_municipality
 
+RUNS = {
+    segments.municipality_kmeans_sweep: {},
+    segments.hierarchical_municipality_clusters: {},
+    segments.municipality_pca_projection: {},
+}
+
 
 def standardised(matrix, columns):
     rows = matrix.loc[matrix.ano == 2025, list(columns)]
@@ -32,8 +37,8 @@ def assert_described(level, points, k):
     np.testing.assert_allclose(level.silhouette, exact, atol=0.002)
 
 
-def test_kmeans_sweep(spark, warehouse, matrix):
-    found = by_municipality(segments.municipality_kmeans_sweep(spark, warehouse))
+def test_kmeans_sweep(runs, matrix):
+    found = by_municipality(runs.rows(segments.municipality_kmeans_sweep))
     points = standardised(matrix, segments.TRAITS)
     for k in range(2, 9):
         level = found[found.k == k]
@@ -45,8 +50,8 @@ def test_kmeans_sweep(spark, warehouse, matrix):
         assert (level.cluster_size == level.cluster.map(level.cluster.value_counts())).all()
 
 
-def test_hierarchy_is_nested_and_nearly_as_tight_as_kmeans(spark, warehouse, matrix, tmp_path):
-    found = by_municipality(segments.hierarchical_municipality_clusters(spark, warehouse, tmp_path))
+def test_hierarchy_is_nested_and_nearly_as_tight_as_kmeans(runs, matrix):
+    found = by_municipality(runs.rows(segments.hierarchical_municipality_clusters))
     points, levels = standardised(matrix, PREDICTORS), {k: found[found.k == k] for k in range(2, 9)}
     for k, level in levels.items():
         assert_described(level, points, k)
@@ -55,7 +60,7 @@ def test_hierarchy_is_nested_and_nearly_as_tight_as_kmeans(spark, warehouse, mat
         assert coarse.cluster.groupby(fine.cluster).nunique().max() == 1
     chosen = found[found.chosen]
     assert len(chosen) == len(points) and (chosen.silhouette == found.silhouette.max()).all()
-    profiles = Warehouse(spark, tmp_path).table("reports", "cluster_profiles").read()
+    profiles = runs.report(segments.hierarchical_municipality_clusters, "cluster_profiles")
     assert dict(
         profiles.select("cluster", "size").collect()
     ) == chosen.cluster.value_counts().to_dict()
@@ -79,8 +84,8 @@ def test_no_more_clusters_than_distinct_points(spark):
         assert silhouettes(found)[1] == pytest.approx((10 / 11, 0))
 
 
-def test_principal_components(spark, warehouse, matrix):
-    found = by_municipality(segments.municipality_pca_projection(spark, warehouse))
+def test_principal_components(runs, matrix):
+    found = by_municipality(runs.rows(segments.municipality_pca_projection))
     points = standardised(matrix, PREDICTORS)
     _, spreads, directions = np.linalg.svd(points, full_matrices=False)
     for axis, direction in enumerate(directions[:2]):
