@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.expressions import array_of
+from panelspark.operators.joins import Lookup, join_back
 from panelspark.session import checkpoint
 
 SLICE = "_slice"
@@ -75,11 +76,18 @@ def centred_rank(count: str) -> str:
 def with_mean_rank(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the ascending rank of ``value`` from 1, and ``<name>_of``, the number of values ranked.
 
-    Ties share their mean rank. Both columns are null where the value is.
+    Ties share their mean rank. Both columns are null where the value is. A huge tie is spread over
+    many tasks by the rows' other columns, so those should tell the rows apart.
     """
-    ties = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).count()
-    ranks = running_totals(ties.withColumn("_all", F.lit(0)), [*groups, "_all"], value, ["count"])
-    ranks = ranks.selectExpr(
-        *groups, value, f"count_before + (count + 1) / 2 AS {name}", f"count_total AS {name}_of"
+    known = rows.where(F.col(value).isNotNull())
+    ties = known.groupBy(*groups, value).count().withColumn("_all", F.lit(0))
+    ranks = running_totals(ties, [*groups, "_all"], value, ["count"]).selectExpr(
+        *groups,
+        value,
+        "count AS _tied",
+        f"count_before + (count + 1) / 2 AS {name}",
+        f"count_total AS {name}_of",
     )
-    return rows.join(ranks, [*groups, value], "left").select(*rows.columns, name, f"{name}_of")
+    of_value = Lookup(checkpoint(ranks), (*groups, value))
+    ranked = join_back(known, of_value, size="_tied", spread_by=", ".join(rows.columns))
+    return ranked.unionByName(rows.where(F.col(value).isNull()), allowMissingColumns=True)

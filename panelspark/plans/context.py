@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.domain import MUNICIPALITY_YEAR, NETWORKS, TESTED_NETWORKS, YEARS
 from panelspark.functions.expressions import label, named, one_of
-from panelspark.operators.joins import Lookup, enrich, lagged_lookup
+from panelspark.operators.joins import Lookup, broadcast_if_small, enrich, lagged_lookup
 from panelspark.plans import population
 from panelspark.plans.class_sizes import MUNICIPAL_CLASS_SIZES, STAGES
 from panelspark.plans.development import DEVELOPMENT_INDICATORS, INDICATORS
@@ -159,7 +159,7 @@ def load_lookups(
     def load(context: Context) -> Lookup:
         lookup = context.lookup(context.load(spark, data_dir), features)
         rows = lookup.rows.where(one_of("ano", years)) if "ano" in lookup.key else lookup.rows
-        return Lookup(checkpoint(rows), lookup.key)
+        return Lookup(broadcast_if_small(checkpoint(rows)), lookup.key)
 
     return map_concurrently(load, (c for c in CONTEXTS if set(c.columns) & set(features)))
 

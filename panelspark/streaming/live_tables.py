@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.domain import MUNICIPALITY_YEAR
 from panelspark.functions.expressions import named
-from panelspark.operators.joins import Lookup, enrich, join_back
+from panelspark.operators.joins import Lookup, broadcast_if_small, enrich, join_back
 from panelspark.operators.keys import require_unique
 from panelspark.plans import context
 from panelspark.plans.panel import RATE
@@ -61,7 +61,7 @@ def stream_lagged_enrichment(
         results = checkpoint(join.load(spark, data_dir))
         require_unique(results, list(join.key), join.name)
         lookup = join.lookup(results, HISTORY_FEATURES)
-        return Lookup(checkpoint(lookup.rows), lookup.key)
+        return Lookup(broadcast_if_small(checkpoint(lookup.rows)), lookup.key)
 
     lookups, records = concurrently(
         lambda: map_concurrently(checked_lookup, HISTORIES),

@@ -13,6 +13,12 @@ from tests.comparison import defined
 from tests.deliveries import write_soiled_copy
 from tests.runs import Runs
 
+# Tests run many short jobs, for which the optimising compiler never pays off.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:MetaspaceSize=512m"
+    " -XX:+UseParallelGC -Xms3g -Xmn1g"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,8 +27,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tests run many short jobs, for which the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
