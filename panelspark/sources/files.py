@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from panelspark.session import new_folder
+
 
 class Folder:
     """A folder on a Hadoop file system: local, HDFS or an object store."""
@@ -55,6 +59,17 @@ class Folder:
             raise FileExistsError(f"another job has written {self.path}/{name}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder that all executors share, and remove it again when the block ends."""
+    folder = Folder(spark, new_folder(spark))
+    folder._system.mkdirs(folder._child(""))
+    try:
+        yield folder.path
+    finally:
+        folder._system.delete(folder._child(""), True)
+
+
 class History:
     """Numbered JSON records in a folder, of which the newest counts. None is ever changed."""
 
