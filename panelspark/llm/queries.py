@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from panelspark.functions.expressions import one_of
 from panelspark.llm.exact_dedup import find_exact_duplicates
 from panelspark.llm.html_extraction import extract_main_text
+from panelspark.llm.identifiers import KINDS
+from panelspark.llm.line_dedup import dedup_lines
 from panelspark.llm.mixing import cyclic_weights, plan_mix
+from panelspark.llm.near_dedup import near_duplicate_classes
 from panelspark.llm.packing import cut_into_pieces, pack_pieces, shards_for
+from panelspark.llm.pii import sanitise
 from panelspark.llm.quality_rules import assess_quality
+from panelspark.llm.toxicity import fit_toxicity
 from panelspark.llm.url_filter import ALLOW, BLOCK, BLOCK_LIST, judge_urls, site_rules
 from panelspark.sources.raw import table_path
 
+HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+TOXIC_FROM = 0.3
 SOURCE_WEIGHTS = cyclic_weights(1, 2, 3)
 TOKENIZER = "byte_bpe_50k.json"
 SITES = {
@@ -36,6 +43,48 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that never saw the labels of a held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})"))
+    return model.score(docs).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted"
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its identifiers counted by kind, a digest of their spans, and all spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    def of_kinds(*kinds: str) -> str:
+        return f"filter(spans, s -> {one_of('s.kind', kinds)})"
+
+    return sanitise(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size({of_kinds(kind)})) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed(of_kinds(*KINDS))}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and whether it is the one that stays."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "kept")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that match earlier ones, and which those were."""
+    return dedup_lines(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "text",
+        "bigint(size(removed_lines)) AS n_removed",
+        "array_join(cast(removed_lines AS array<string>), ',') AS removed_lines",
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))

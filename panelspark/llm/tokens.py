@@ -144,6 +144,10 @@ class Tokens:
         """The number of each text's first token, and the number of all tokens."""
         return np.searchsorted(self.starts, self.text_bounds)
 
+    def select(self, chosen: np.ndarray) -> Tokens:
+        """Some of the tokens, by a mask or by their numbers."""
+        return Tokens(self.content, self.text_bounds, self.starts[chosen], self.lengths[chosen])
+
     def _chunks(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Mix up to eight bytes from each start with the number of bytes that the token has left."""
         at_every_byte = np.ndarray(len(self.content) - 7, "<u8", self.content, strides=(1,))
