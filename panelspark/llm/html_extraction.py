@@ -24,6 +24,8 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_FACTOR, ARTICLE_BONUS = 2, 5
 SIBLING_SHARE, SIBLING_POINTS, SIBLING_LINK_DENSITY = 0.2, 10, 0.25
 MENU_LINK_DENSITY = 0.75
+# Some sites put the whole page in a form, which then has more text than labels would.
+LONGEST_FORM = 500
 
 _PROSE = names("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table ul")
 _POSSIBLE_MENUS = names("div dl ol section table ul")
@@ -62,8 +64,10 @@ def _without_furniture(page: PageTree) -> list[Paragraph]:
             landmarks[block.parent] |= landmarks[block]
 
     def wraps_article(block: Block) -> bool:
-        within = landmarks[block]
-        is_bulk = block.tag not in FURNITURE_TAGS and 2 * chars[block] > chars[page.blocks[0]]
+        within, root = landmarks[block], page.blocks[0]
+        is_bulk = block.tag not in FURNITURE_TAGS and 2 * chars[block] > chars[root]
+        if not landmarks[root]:
+            return block.tag == "form" and is_bulk and chars[block] > LONGEST_FORM
         return "main" in within or "h1" in within and ("article" in within or is_bulk)
 
     furniture = set()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 from panelspark.llm.corpus import WHITE_SPACE
@@ -44,6 +44,17 @@ _ARTICLE_WORDS = names("article body content entry main post story text")
 _MODIFIER_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A comment, an element whose content isn't markup, a tag or a declaration. As in a browser, what is
+# left open runs to the end of the page, so no input is an error or is scanned twice.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(script|style|textarea|title)(?![^\s/>]) .*? (?:</\1\s*>|\Z)
+    | <(?P<end>/?) (?P<tag>[a-z][^\s/>]*+) (?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?
+    | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _SPACES = re.compile(WHITE_SPACE + "+")
 
 
@@ -83,19 +94,25 @@ def _hints(attributes: dict[str, str]) -> set[str]:
     return {word.lower() for word in _CLASS_WORD.findall(_MODIFIER_CLASS.sub("", labels))}
 
 
-class PageTree(HTMLParser):
+class PageTree:
     """The ``blocks`` and ``paragraphs`` of a page, in page order, so parents precede children."""
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.blocks = [Block("html")]
         self.paragraphs: list[Paragraph] = []
         self._open = [_Open("html", self.blocks[0])]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
         self._pieces: list[str] = []
         self._link_chars = 0
-        self.feed(html)
-        self.close()
+        read = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[read : markup.start()])
+            read = markup.end()
+            if markup["end"]:
+                self._end(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start(markup["tag"].lower(), markup["rest"])
+        self._add_text(html[read:])
         self._end_paragraph()
 
     def _end_paragraph(self) -> None:
@@ -113,8 +130,8 @@ class PageTree(HTMLParser):
             while len(self._open) > depth:
                 self._depths[self._open.pop().tag].pop()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID:
+    def _start(self, tag: str, rest: str) -> None:
+        if tag in _VOID or tag in _UNREAD and rest.endswith("/"):
             return
         is_block = tag not in _INLINE and tag not in _UNREAD
         if is_block and not any(self._depths[name][-1] for name in ("button", "select", "svg")):
@@ -126,8 +143,8 @@ class PageTree(HTMLParser):
         if tag in ("br", "hr", "html", "head", "body"):
             return
 
-        attributes = {name: value or "" for name, value in attrs}
-        hints = _hints(attributes) if attrs else set()
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
+        hints = _hints(attributes) if attributes else set()
         is_furniture = tag in FURNITURE_TAGS or tag == "form" or bool(hints & _FURNITURE_WORDS)
         _, block, in_link, unread = self._open[-1]
         unread = unread or tag in _UNREAD or _is_hidden(attributes) or is_furniture and not is_block
@@ -138,7 +155,7 @@ class PageTree(HTMLParser):
         self._depths[tag].append(len(self._open))
         self._open.append(_Open(tag, block, in_link or "href" in attributes, unread))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         depth = self._depths[tag][-1]
         ends_blocks = depth and self._open[depth - 1].block is not self._open[-1].block
         if ends_blocks and tag in _INLINE:
@@ -147,8 +164,9 @@ class PageTree(HTMLParser):
             self._end_paragraph()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         element = self._open[-1]
-        if not element.unread:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if element.in_link else 0
+        if text and not element.unread:
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
+            self._pieces.append(text)
+            self._link_chars += len(text.strip()) if element.in_link else 0
