@@ -18,9 +18,9 @@ _MOST_STEPS, _TOLERANCE = 200, 1e-7
 
 def _joint_rates(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Under each label, for each pair of voters, the probability of each pair of their votes."""
-    states = np.stack([~votes, votes], axis=2).reshape(len(votes), -1).astype(float)
-    counts = np.stack([states.T @ (states * of_label[:, None]) for of_label in weights])
     voters = votes.shape[1]
+    states = np.stack([~votes, votes], axis=2).reshape(-1, 2 * voters).astype(float)
+    counts = np.stack([states.T @ (states * of_label[:, None]) for of_label in weights])
     counts = counts.reshape(2, voters, 2, voters, 2).transpose(0, 1, 3, 2, 4) + _PSEUDO_COUNT
     return counts / counts.sum(axis=(3, 4), keepdims=True)
 

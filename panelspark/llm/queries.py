@@ -37,6 +37,18 @@ SITES = {
     "net/fr/": BLOCK,
 }
 
+# What ``exact_duplicates`` returns, for DuckDB.
+EXACT_DUPLICATES_SQL = r"""
+    WITH normalised AS (
+        SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text
+        FROM documents
+    )
+    SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+        doc_id = min(doc_id) OVER equal AS kept, sha256(text) AS text_sha256
+    FROM normalised
+    WINDOW equal AS (PARTITION BY text)
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
