@@ -26,6 +26,13 @@ def literal(value: Scalar) -> str:
     return str(value)
 
 
+def let(body: str, **values: str) -> str:
+    """``body`` with named values, each computed once however often it is mentioned."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def array_of(values: Iterable[Scalar]) -> str:
     """A constant array."""
     return f"array({', '.join(map(literal, values))})"

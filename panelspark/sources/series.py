@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.functions.cells import folded, number, text, trimmed
-from panelspark.functions.expressions import named, one_of
+from panelspark.functions.expressions import let, named, one_of
 from panelspark.operators.keys import require_columns
 from panelspark.sources.raw import SEQUENCE, table_path
 
@@ -59,15 +59,10 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """``body`` with a name for ``value``, which is so computed once and never copied into a row."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """The responses that give no rows, with the ``reason``."""
     has_year = f"exists({_BLOCKS}, b -> exists(b.series, s -> {_HAS_YEAR}))"
-    reason = _let("parsed", _PARSED, f"coalesce({_FAULT}, IF({has_year}, NULL, 'year_absent'))")
+    reason = let(f"coalesce({_FAULT}, IF({has_year}, NULL, 'year_absent'))", parsed=_PARSED)
     return responses.selectExpr(*REQUEST, f"explode(array_compact(array({reason}))) AS reason")
 
 
@@ -77,9 +72,9 @@ def _joined(part: str) -> str:
 
 def _labelled_blocks(responses: DataFrame) -> DataFrame:
     """The blocks of accepted responses, each with the number of series ``before`` it."""
-    accepted = _let("parsed", _PARSED, f"IF({_FAULT} IS NULL, {_BLOCKS}, NULL)")
+    accepted = let(f"IF({_FAULT} IS NULL, {_BLOCKS}, NULL)", parsed=_PARSED)
     before = "aggregate(slice(blocks, 1, i), 0, (n, b) -> n + size(b.series))"
-    placed = _let("blocks", accepted, f"transform(blocks, (own, i) -> struct(own, {before}))")
+    placed = let(f"transform(blocks, (own, i) -> struct(own, {before}))", blocks=accepted)
     return responses.selectExpr(*REQUEST, f"inline({placed}) AS (block, before)").select(
         *REQUEST,
         "before",
