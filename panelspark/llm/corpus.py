@@ -25,13 +25,6 @@ def words_of(text: str) -> str:
     return f"regexp_extract_all(coalesce({text}, ''), r'{WORD}', 0)"
 
 
-def let(body: str, **values: str) -> str:
-    """SQL for ``body`` with named values, each computed once however often it is mentioned."""
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

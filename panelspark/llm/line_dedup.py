@@ -24,13 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.expressions import named
+from panelspark.functions.expressions import let, named
 from panelspark.llm.corpus import (
     WORD,
     Store,
     attach,
     boxed,
-    let,
     lookup,
     scratch_tables,
     unboxed,

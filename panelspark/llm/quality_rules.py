@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from panelspark.functions.expressions import any_of, literal, one_of
-from panelspark.llm.corpus import WORD, let, with_fields, words_of
+from panelspark.functions.expressions import any_of, let, literal, one_of
+from panelspark.llm.corpus import WORD, with_fields, words_of
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = """
