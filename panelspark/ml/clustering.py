@@ -7,6 +7,7 @@ from which its size, its mean and its squared distance to any centre follow.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ from panelspark.operators.blocks import as_column, as_matrix, sum_of_blocks
 from panelspark.session import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
 CELLS = 128
 MAX_PASSES = 300
@@ -111,6 +113,8 @@ def _lloyd(
         if (earlier - costs <= tolerance * (costs + 1)).all():
             break
         moved = [np.where(s[:, :1], _means(s), run) for s, run in zip(sums, runs, strict=True)]
+    else:
+        log.warning("k-means hasn't settled after %d passes; its clusters may improve", MAX_PASSES)
     return runs, sums, best
 
 

@@ -1,17 +1,17 @@
 """Baselines, linear models, forests and boosting, trained by MLlib.
 
-Trees always regress on the label. For two classes that picks the same splits as Gini impurity, and
-a leaf's mean is its probability.
+Forests always regress on the label. For two classes that picks the same splits as Gini impurity,
+and a leaf's mean is its probability.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
+    GBTRegressor,
     GeneralizedLinearRegression,
     LinearRegression,
     RandomForestRegressionModel,
@@ -20,22 +20,25 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 
 from panelspark.domain import SEED
-from panelspark.functions.expressions import literal, sigmoid
+from panelspark.functions.expressions import literal
 from panelspark.ml.model import Model
 from panelspark.ml.preparation import Feature, standardised_array
 from panelspark.ml.training import TrainingSet
-from panelspark.session import checkpoint, map_concurrently
+from panelspark.session import map_concurrently
 
 # The deepest tree that MLlib grows.
 DEEPEST = 30
+# The depth of trees unless one is asked for, which bounds a model's size however many rows it saw.
+USUAL_DEPTH = 12
 # A penalty too small to move a forecast, which settles the coefficients of collinear features.
 LEAST_PENALTY = 1e-11
 # So close to even odds, the log loss of a prior's row is a parabola to nine digits.
 PRIOR_SCALE = 1e-4
 NEWTON_STEPS = 30
-# Damps boosting's Newton steps where a probability is already close to 0 or 1.
-LEAST_CURVATURE = 0.05
-STAGES_PER_CHECKPOINT = 4
+TREES_PER_CHECKPOINT = 5
+
+# A row whose label is a share, as one weighted row of each class.
+_BOTH_CLASSES = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
 
 
 def training_mean(training: TrainingSet) -> Model:
@@ -92,7 +95,6 @@ def _logistic_by_newton(training: TrainingSet) -> list[float] | None:
 
 def _logistic_by_line_search(training: TrainingSet) -> list[float]:
     """The same optimum by L-BFGS, which needs ten times the passes but never overshoots."""
-    classes = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
     fitted = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -100,7 +102,7 @@ def _logistic_by_line_search(training: TrainingSet) -> list[float]:
         standardization=False,
         tol=1e-9,
         maxIter=1_000,
-    ).fit(training.vectors().selectExpr("features", classes))
+    ).fit(training.vectors().selectExpr("features", _BOTH_CLASSES))
     return [fitted.intercept, *fitted.coefficients.toArray().tolist()]
 
 
@@ -120,7 +122,7 @@ class Forest:
     """
 
     trees: int = 200
-    max_depth: int | None = 12
+    max_depth: int | None = USUAL_DEPTH
     min_leaf: int = 5
     feature_share: str = "onethird"
     bootstrap: bool = True
@@ -136,39 +138,41 @@ class Forest:
         """The depth limit in force."""
         return self.max_depth or DEEPEST
 
-    def grow_part(self, vectors: DataFrame, part: int) -> RandomForestRegressionModel:
-        """One part's trees, from rows with ``features``, ``label`` and ``weight``."""
+    def split(self) -> list[Forest]:
+        """The parts, whose mean is this forest. More parts of the same size start with these."""
+        # MLlib adds a partition's number to the seed, so the parts' seeds must lie far apart.
+        seeds = (self.seed + (part << 32) for part in range(self.parts))
+        return [replace(self, trees=self.trees // self.parts, parts=1, seed=seed) for seed in seeds]
+
+    def _grow(self, vectors: DataFrame) -> RandomForestRegressionModel:
         return RandomForestRegressor(
             weightCol="weight",
-            predictionCol=f"_part_{part}",
-            numTrees=self.trees // self.parts,
+            numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy=self.feature_share,
             bootstrap=self.bootstrap,
-            # MLlib adds a partition's number to the seed, so the parts' seeds must lie far apart.
-            seed=self.seed + (part << 32),
+            seed=self.seed,
             # Otherwise every task of every level is sent all trees grown so far.
             cacheNodeIds=self.depth > 8,
             checkpointInterval=-1,
         ).fit(vectors)
 
     def __call__(self, training: TrainingSet) -> Model:
-        vectors = training.vectors()
-        forests = map_concurrently(lambda part: self.grow_part(vectors, part), range(self.parts))
+        with training.cached_vectors() as vectors:
+            forests = map_concurrently(lambda part: part._grow(vectors), self.split())
         return Model(0.0, training.features, (), forests, 1 / self.parts, settings=asdict(self))
 
 
-DECISION_TREE = Forest(trees=1, max_depth=None, min_leaf=1, feature_share="all", bootstrap=False)
+DECISION_TREE = Forest(trees=1, min_leaf=1, feature_share="all", bootstrap=False)
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Gradient boosting of the squared error or, if ``logistic``, of the log loss.
 
-    Every stage fits ``trees_per_stage`` bagged trees to the current errors and moves as far as that
-    many trees in sequence would. Those trees share their passes over the rows, so the defaults need
-    120 passes where MLlib's ``GBTRegressor`` needs 1,200. One tree per stage is classic boosting.
+    The first tree is the starting point. Each further one is fitted to the errors of all before it,
+    and corrects ``learning_rate`` of what it finds.
     """
 
     learning_rate: float
@@ -176,42 +180,23 @@ class Boosting:
     trees: int = 200
     max_depth: int = 6
     min_leaf: int = 20
-    trees_per_stage: int = 10
     seed: int = SEED
 
-    def _errors(self, rows: DataFrame) -> DataFrame:
-        """Labels and weights whose weighted mean in a leaf is that leaf's Newton step."""
-        expected, curvature = "margin", "1"
-        if self.logistic:
-            expected = sigmoid("margin")
-            curvature = f"greatest({expected} * (1 - {expected}), {literal(LEAST_CURVATURE)})"
-        return rows.selectExpr(
-            "features",
-            f"(label - {expected}) / {curvature} AS label",
-            f"weight * {curvature} AS weight",
-        )
-
     def __call__(self, training: TrainingSet) -> Model:
         if self.logistic and training.mean in (0, 1):
             return training_mean(training)
-        start = math.log(training.mean / (1 - training.mean)) if self.logistic else training.mean
-        step = 1 - (1 - self.learning_rate) ** self.trees_per_stage
-        stages = Forest(
-            self.trees,
-            self.max_depth,
-            self.min_leaf,
-            feature_share="all",
-            bootstrap=self.trees_per_stage > 1,
+        booster = (GBTClassifier if self.logistic else GBTRegressor)(
+            weightCol="weight",
+            maxIter=self.trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=2 * self.min_leaf if self.logistic else self.min_leaf,
+            # MLlib's trees learn twice the error, so half the step moves at the rate asked for.
+            stepSize=self.learning_rate / 2,
             seed=self.seed,
-            parts=self.trees // self.trees_per_stage,
+            checkpointInterval=TREES_PER_CHECKPOINT,
         )
-        rows = training.vectors().selectExpr("*", f"{literal(start)} AS margin")
-        forests = []
-        for stage in range(stages.parts):
-            if stage % STAGES_PER_CHECKPOINT == 0:
-                rows = checkpoint(rows)
-            forest = stages.grow_part(self._errors(rows), stage)
-            forests.append(forest)
-            margin = f"margin + {literal(step)} * {forest.getPredictionCol()} AS margin"
-            rows = forest.transform(rows).selectExpr("features", "label", "weight", margin)
-        return Model(start, training.features, (), forests, step, self.logistic, asdict(self))
+        with training.cached_vectors() as rows:
+            fitted = booster.fit(rows.selectExpr("features", _BOTH_CLASSES) if self.logistic else rows)
+        # The classifier's margin is half the log odds.
+        weight = 2.0 if self.logistic else 1.0
+        return Model(0.0, training.features, (), [fitted], weight, self.logistic, asdict(self))

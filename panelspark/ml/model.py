@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, get_args
 
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.functions.expressions import literal, sigmoid
@@ -16,10 +18,21 @@ from panelspark.operators.keys import require_columns
 from panelspark.session import map_concurrently
 from panelspark.sources.files import History
 
+Trees = RandomForestRegressionModel | GBTRegressionModel | GBTClassificationModel
+_TREE_CLASSES = {kind.__name__: kind for kind in get_args(Trees)}
+
+
+def _with_output(trees: Trees, rows: DataFrame, name: str) -> DataFrame:
+    """Add the prediction of regression trees, or the margin of a classifier's."""
+    if isinstance(trees, GBTClassificationModel):
+        scored = trees.transform(rows).withColumn(name, vector_to_array("rawPrediction")[1])
+        return scored.drop("rawPrediction", "probability", "prediction")
+    return trees.transform(rows).withColumnRenamed(trees.getPredictionCol(), name)
+
 
 @dataclass(frozen=True)
 class Model:
-    """An intercept, plus a linear term, plus ``forest_weight`` times each forest's prediction.
+    """An intercept, plus a linear term, plus ``forest_weight`` times each set of trees' output.
 
     For a ``logistic`` model that sum is the log odds of the prediction. A ``scale`` of 100 turns a
     probability into a percent. ``settings`` records how the model was made and is to be used.
@@ -28,7 +41,7 @@ class Model:
     intercept: float
     features: Sequence[Feature] = ()
     coefficients: Sequence[float] = ()
-    forests: Sequence[RandomForestRegressionModel] = ()
+    forests: Sequence[Trees] = ()
     forest_weight: float = 1.0
     logistic: bool = False
     settings: Mapping[str, Any] = field(default_factory=dict)
@@ -48,9 +61,9 @@ class Model:
             terms += [f"{literal(by)} * {feature.standardised}" for feature, by in weighted if by]
         if self.forests:
             scored = rows.select("*", feature_vector(self.features))
-        for forest in self.forests:
-            scored = forest.transform(scored)
-            terms.append(f"{literal(self.forest_weight)} * {forest.getPredictionCol()}")
+        for place, forest in enumerate(self.forests):
+            scored = _with_output(forest, scored, f"_trees_{place}")
+            terms.append(f"{literal(self.forest_weight)} * _trees_{place}")
         total = " + ".join(terms)
         prediction = f"{literal(self.scale)} * ({sigmoid(total) if self.logistic else total})"
         return scored.selectExpr(*(f"`{c}`" for c in rows.columns), f"{prediction} AS {name}")
@@ -61,7 +74,8 @@ class Model:
         folders = {f"{version}/{place}": forest for place, forest in enumerate(self.forests)}
         map_concurrently(lambda folder: folders[folder].save(f"{path}/{folder}"), folders)
         features = [asdict(feature) for feature in self.features]
-        History(spark, path).add({**vars(self), "features": features, "forests": list(folders)})
+        classes = {folder: type(forest).__name__ for folder, forest in folders.items()}
+        History(spark, path).add({**vars(self), "features": features, "forests": classes})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
@@ -70,6 +84,6 @@ class Model:
         if saved is None:
             raise FileNotFoundError(f"no model is saved at {path}")
         features = [Feature(**feature) for feature in saved["features"]]
-        folders = (f"{path}/{folder}" for folder in saved["forests"])
-        forests = map_concurrently(RandomForestRegressionModel.load, folders)
+        classes = {folder: _TREE_CLASSES[name] for folder, name in saved["forests"].items()}
+        forests = map_concurrently(lambda folder: classes[folder].load(f"{path}/{folder}"), classes)
         return cls(**{**saved, "features": features, "forests": forests})

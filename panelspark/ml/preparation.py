@@ -120,10 +120,15 @@ def learn_features(
     return learned[0]
 
 
-def learn_categories(rows: DataFrame, predictor: str, weight: str = "1") -> Categories:
-    """A predictor's values in ascending order; the smallest of the most frequent fills nulls."""
+def learn_categories(
+    rows: DataFrame, predictor: str, weight: str = "1", max_values: int = MAX_CATEGORIES
+) -> Categories:
+    """A predictor's values in ascending order; the smallest of the most frequent fills nulls.
+
+    Each value becomes a feature, so more than ``max_values`` of them is an error.
+    """
     values = rows.dropna(subset=predictor).groupBy(predictor).agg(F.expr(f"sum({weight})"))
-    counts = dict(values.orderBy(predictor).take(MAX_CATEGORIES + 1))
-    if len(counts) > MAX_CATEGORIES:
+    counts = dict(values.orderBy(predictor).take(max_values + 1))
+    if len(counts) > max_values:
         raise DataQualityError(f"{predictor} has too many values to be a category")
     return Categories(predictor, max(counts, key=counts.get, default=None), list(counts))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import product
 from typing import NamedTuple
@@ -37,6 +39,16 @@ class TrainingSet:
         """The rows as MLlib reads them."""
         return self.rows.select(feature_vector(self.features), "label", "weight")
 
+    @contextmanager
+    def cached_vectors(self) -> Iterator[DataFrame]:
+        """``vectors``, computed once for all passes and fits within the block."""
+        # Spark shares the cache of equal plans, so a mark keeps other fits from releasing this one.
+        vectors = self.vectors().withColumn("mark", F.lit(uuid.uuid4().hex)).persist()
+        try:
+            yield vectors
+        finally:
+            vectors.unpersist()
+
     def using(self, predictors: Collection[str], flags: bool = True) -> TrainingSet:
         """The same rows with the features of only some predictors."""
         kept = (f for f in self.features if f.predictor in predictors and (flags or not f.is_flag))

@@ -1,22 +1,22 @@
 """Preparation, folds and learners, on made-up rows with nulls, outliers and idle columns."""
 
 from dataclasses import replace
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from panelspark.errors import DataQualityError, SchemaError
 from panelspark.ml import learners
 from panelspark.ml.explain import UNSHUFFLED, shapley_values, shuffled_predictions
 from panelspark.ml.folds import with_grouped_folds, with_random_folds
-from panelspark.ml.forest_validation import cross_validate_forests
 from panelspark.ml.learners import Boosting, Forest
 from panelspark.ml.model import Model
-from panelspark.ml.preparation import Feature, feature_vector, learn_categories
+from panelspark.ml.preparation import Feature, learn_categories
 from panelspark.ml.training import Problem, balanced, cross_validate
+from panelspark.models.rate_selection import validate_forests
 from panelspark.session import checkpoint, literal_frame
 from tests import by_hand
 from tests.comparison import to_spark
@@ -115,13 +115,14 @@ def test_a_forest_learns_a_bend_and_survives_saving(spark, amounts, tmp_path):
         loaded.predict(to_spark(spark, TEST).drop("twin"))
 
 
-def test_boosting_in_stages_is_as_accurate_as_tree_by_tree(spark, amounts):
-    staged = Boosting(learning_rate=0.06, trees=40, max_depth=3, min_leaf=10)
-    classic = GBTRegressor(stepSize=0.06, maxIter=40, maxDepth=3, minInstancesPerNode=10)
-    vectors = to_spark(spark, TEST).select(feature_vector(amounts.features))
-    expected = classic.fit(amounts.vectors()).transform(vectors).select("prediction").toPandas()
-    error = np.abs(predictions(spark, staged(amounts)) - TEST.y).mean()
-    assert error < 1.15 * np.abs(expected.prediction - TEST.y).mean()
+def test_boosting_grows_200_trees_in_sequence_at_its_rate(spark):
+    grid = spark.range(80, numPartitions=1).selectExpr("id % 2 AS a", "id DIV 2 % 2 AS b")
+    model = Boosting(0.01, max_depth=1)(Problem("10 * a + b", ["a", "b"]).training_set(grid))
+    assert [trees.getNumTrees for trees in model.forests] == [200]
+    # The first stump finds a. Each of the others corrects a hundredth of what is left of b.
+    effect = 1 - 0.99**199
+    for a, b, predicted in model.predict(grid.limit(4)).collect():
+        assert predicted == pytest.approx(10 * a + 0.5 + effect * (b - 0.5))
 
 
 def test_boosted_probabilities_separate_and_add_up(spark, classes):
@@ -157,32 +158,25 @@ def test_a_held_out_row_never_teaches_its_own_model(rows):
     assert [row.predicted for row in sorted(found)] == pytest.approx(expected * 80)
 
 
-def mean_errors(scored):
-    errors = scored.groupBy("model", "held_out").agg(
-        F.expr("avg(abs(predicted - truth))"), F.count("*")
-    )
-    return {(model, held_out): found for model, held_out, *found in errors.collect()}
-
-
-def test_validating_forests_without_keeping_them_agrees_with_growing_them(rows):
-    folded, problem = rows.selectExpr("*", "int(unit % 5) AS fold"), Problem("y", PREDICTORS)
-    forests = {
-        "shallow": Forest(trees=12, max_depth=1, feature_share="all"),
-        "deep": Forest(trees=30, max_depth=6, min_leaf=3, feature_share="0.8"),
-    }
-    expected = mean_errors(cross_validate(problem, folded, forests, score_training_rows=True))
-    for rows_per_node in (400, 200):
-        found = mean_errors(cross_validate_forests(problem, folded, forests, (), rows_per_node))
-        for fit, (error, count) in expected.items():
-            assert found[fit] == [pytest.approx(error, rel=0.15), count]
+def test_a_validated_error_is_that_of_the_same_forest_refitted_on_the_fold(spark):
+    rows = checkpoint(to_spark(spark, made_up(6_500, 3)).selectExpr("*", "int(unit % 5) AS fold"))
+    problem, small = Problem("y", PREDICTORS), Forest(trees=4, max_depth=3, feature_share="sqrt")
+    forests = {"small": small, "large": replace(small, trees=8, parts=2)}
+    held_out = validate_forests(problem, rows, forests).where("fit = 2 AND held_out")
+    found = dict(held_out.groupBy("model").agg(F.expr("avg(abs(predicted - truth))")).collect())
+    training = problem.training_set(rows.where("fold <> 2"))
+    for name, forest in forests.items():
+        refitted = forest(training).predict(rows.where("fold = 2"))
+        assert found[name] == pytest.approx(refitted.selectExpr("avg(abs(predicted - y))").first()[0])
+    assert found["small"] != pytest.approx(found["large"])
 
 
 def test_a_crowd_of_equal_rows_becomes_a_leaf_and_balancing_weighs_its_classes(spark):
     rows = spark.range(300).selectExpr(
         "int(id % 5) AS fold", "IF(id < 200, 0, id) AS x", "int(id < 50) AS y"
     )
-    forests = dict.fromkeys(("plain", "balanced"), Forest(trees=2, min_leaf=1))
-    scored = cross_validate_forests(Problem("y", ["x"]), rows, forests, ["balanced"], 150)
+    trees = {"plain": learners.DECISION_TREE, "balanced": balanced(learners.DECISION_TREE)}
+    scored = cross_validate(Problem("y", ["x"]), rows, trees, score_training_rows=True)
     found = scored.groupBy("model", F.round("predicted", 9)).count().collect()
     assert sorted(map(tuple, found)) == [
         ("balanced", 0, 500),
@@ -209,17 +203,41 @@ def test_shuffling_moves_every_value_exactly_once(rows):
         assert shuffle.predicted.corr(shuffle.truth) == expected
 
 
+def exact_shapley_values(model, rows, training, predictors):
+    """From the mean prediction of every coalition of predictors over all training rows."""
+    coalitions = rows.selectExpr("*", f"explode(sequence(0, {2 ** len(predictors) - 1})) AS known")
+    mixed = (f"IF(getbit(known, {i}) = 1, own.{p}, other.{p}) AS {p}" for i, p in enumerate(predictors))
+    copies = coalitions.alias("own").crossJoin(training.alias("other"))
+    scored = model.predict(copies.selectExpr("own.unit", "known", *mixed))
+    worth = scored.groupBy("unit", "known").avg("predicted").toPandas()
+    worth = worth.pivot(index="unit", columns="known", values="avg(predicted)")
+    orders = list(permutations(range(len(predictors))))
+    exact = pd.DataFrame(0.0, worth.index, predictors)
+    for order in orders:
+        known = 0
+        for place in order:
+            exact[predictors[place]] += (worth[known | 1 << place] - worth[known]) / len(orders)
+            known |= 1 << place
+    return exact
+
+
+def shapley_errors(spark, model, training, predictors, **options):
+    rows = to_spark(spark, TEST[:40])
+    found = shapley_values(model, rows, training, ["unit"], predictors, 1, **options).toPandas()
+    found = found.pivot(index="unit", columns="feature", values="contribution")
+    return found - exact_shapley_values(model, rows, training, predictors)
+
+
 def test_shapley_values_of_interacting_predictors_equal_the_exact_ones(spark, rows):
     model = replace(SUM_OF_TWO, logistic=True)
-    found = shapley_values(model, to_spark(spark, TEST), rows, ["unit"], ["b", "y", "a"], 1, 800)
-    found = found.toPandas().pivot(index="unit", columns="feature", values="contribution")
-
-    def mean_prediction(b, y):
-        return np.mean(1 / (1 + np.exp(-(1 + 2 * b - y))))
-
-    nothing = mean_prediction(TRAINING.b, TRAINING.y)
-    for row in TEST.itertuples():
-        only_b, only_y = mean_prediction(row.b, TRAINING.y), mean_prediction(TRAINING.b, row.y)
-        gain = mean_prediction(row.b, row.y) - nothing
-        exact = {"a": 0, "b": (gain + only_b - only_y) / 2, "y": (gain + only_y - only_b) / 2}
-        assert found.loc[row.unit].to_dict() == pytest.approx(exact, abs=1e-8)
+    errors = shapley_errors(spark, model, rows, ["b", "y", "a"], paths=800)
+    np.testing.assert_allclose(errors, 0, atol=1e-8)
+
+
+def test_default_shapley_values_of_a_forest_are_close_and_unbiased(spark, rows):
+    # The label varies as much as literacy rates do, by some 15 points.
+    predictors = ["a", "b", "outlier", "twin"]
+    model = Forest(trees=20, max_depth=6)(Problem("4 * y", predictors).training_set(rows))
+    errors = shapley_errors(spark, model, rows, predictors)
+    assert errors.abs().mean().max() < 0.5
+    assert errors.mean().abs().max() < 0.2
