@@ -3,25 +3,34 @@
 Spark's CSV reader applies one layout to all files. Here each file's own header says where the
 declared columns stand. LF or CRLF always ends a line, and a field in double quotes may hold
 semicolons and doubled quotes.
+
+Files travel as pieces of whole lines, with the columns ``source_file``, ``is_head`` and
+``content``, so that many tasks share a large one. The header must lie in the first piece.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import batched, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.cells import trimmed
-from panelspark.functions.expressions import array_of, named
+from panelspark.functions.expressions import array_of, let, named
 from panelspark.operators.joins import broadcast_if_small
 from panelspark.operators.keys import require_columns
-from panelspark.session import checkpoint
+from panelspark.session import checkpoint, ship_with_tasks
 from panelspark.sources.raw import SEQUENCE, CellReader, table_path
 
+ship_with_tasks(__name__)
+
 LANDED_TABLE = "arquivos_brutos"
-LINES_PER_BLOCK = 2_000
+LINES_PER_PIECE = 2_000
+BYTES_PER_PIECE = 256 << 10
 
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 
@@ -44,19 +53,48 @@ class FileFormat:
 
 
 def files_in_table(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """``source_file`` and ``content`` of the first delivery of every landed file of a kind."""
+    """The pieces of the first delivery of every landed file of a kind."""
     landed = spark.read.parquet(table_path(data_dir, LANDED_TABLE))
     require_columns(landed, (SEQUENCE, "fonte", "arquivo", "conteudo"), LANDED_TABLE)
     files = landed.where(F.col("fonte") == kind)
     firsts = files.groupBy("arquivo").agg(F.min(SEQUENCE).alias(SEQUENCE)).select(SEQUENCE)
     chosen = files.join(broadcast_if_small(checkpoint(firsts)), SEQUENCE, "left_semi")
-    return chosen.selectExpr("arquivo AS source_file", "conteudo AS content")
+    return cut_at_lines(chosen.selectExpr("arquivo AS source_file", "conteudo AS content"))
+
+
+def cut_at_lines(files: DataFrame, size: int = BYTES_PER_PIECE) -> DataFrame:
+    """Cut each ``content`` after the first line feed of every range of bytes, before it is decoded."""
+    to_line_end = rf"instr(decode(substr(bytes, at + 1, {size}), 'ISO-8859-1'), '\n')"
+    pieces = let(
+        "transform(ends, (end, i) -> substr(bytes, starts[i] + 1, end - starts[i]))",
+        bytes="coalesce(content, X'')",
+        gaps=f"transform(sequence({size}, greatest(length(bytes), {size}), {size}), at -> {to_line_end})",
+        cuts=f"filter(transform(gaps, (gap, i) -> {size} * (i + 1) + gap), (_, i) -> gaps[i] > 0)",
+        starts="array(0) || cuts",
+        ends="cuts || array(length(bytes))",
+    )
+    return (
+        files.selectExpr("source_file", f"posexplode({pieces}) AS (place, content)")
+        .selectExpr("source_file", "place = 0 AS is_head", "content")
+        .hint("rebalance")
+    )
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make pieces of the consecutive lines of each split of a file."""
+    rows = (row for batch in batches for row in zip(*(c.to_numpy(False) for c in batch.columns)))
+    for (file, starts_file), split in groupby(rows, itemgetter(0, 1)):
+        for place, lines in enumerate(batched(map(itemgetter(2), split), LINES_PER_PIECE)):
+            piece = [file], [bool(starts_file) and place == 0], [b"\n".join([*lines, b""])]
+            yield pa.record_batch(list(piece), ["source_file", "is_head", "content"])
 
 
 def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``source_file`` and ``content`` of every file below a folder, up to 2 GB each."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return files.selectExpr("path AS source_file", "content")
+    """The pieces of every file below a folder. Files may be of any size, and nothing is shuffled."""
+    lines = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start = 0 AS starts_file", "binary(value) AS line"
+    )
+    return lines.mapInArrow(_join_lines, "source_file string, is_head boolean, content binary")
 
 
 def _fields(line: str) -> str:
@@ -77,46 +115,41 @@ def _lines(layout: FileFormat, limit: int = -1) -> str:
     return rf"split({decoded}, r'\r?\n', {limit})"
 
 
-def _with_header(files: DataFrame, layout: FileFormat) -> DataFrame:
+def _header_lines(pieces: DataFrame, layout: FileFormat) -> DataFrame:
     line = f"coalesce(get({_lines(layout, layout.header_line + 1)}, {layout.header_line - 1}), '')"
-    names = f"transform(array({line}), line -> transform({_fields('line')}, h -> {trimmed('h')}))"
-    return files.selectExpr("*", f"explode({names}) AS header").selectExpr(
+    return pieces.where("is_head").selectExpr("source_file", f"{line} AS header_line")
+
+
+def _with_header(rows: DataFrame, layout: FileFormat) -> DataFrame:
+    names = f"transform({_fields('header_line')}, h -> {trimmed('h')})"
+    return rows.selectExpr("*", f"explode(array({names})) AS header").selectExpr(
         "*", f"array_except({array_of(layout.header_names)}, header) AS missing_columns"
     )
 
 
-def rejected_files(files: DataFrame, layout: FileFormat) -> DataFrame:
+def rejected_files(pieces: DataFrame, layout: FileFormat) -> DataFrame:
     """The files that give no rows, with the declared names that their header lacks."""
-    rejected = _with_header(files, layout).where("size(missing_columns) > 0")
-    return rejected.select("source_file", "missing_columns")
-
+    files = _with_header(_header_lines(pieces, layout), layout)
+    return files.where("size(missing_columns) > 0").select("source_file", "missing_columns")
 
-def read_rows(files: DataFrame, layout: FileFormat) -> DataFrame:
-    """One typed row per data line that has a year; undeclared cells go to ``other_columns``.
 
-    Files are cut into blocks of lines that are dealt out anew, so the lines of one huge file are
-    parsed by many tasks.
-    """
-    declared, first = array_of(layout.header_names), layout.header_line + 1
-    starts = f"sequence({first}, greatest(size(lines), {first}), {LINES_PER_BLOCK})"
-    blocks = (
-        _with_header(files, layout)
+def read_rows(pieces: DataFrame, layout: FileFormat) -> DataFrame:
+    """One typed row per data line that has a year; undeclared cells go to ``other_columns``."""
+    declared = array_of(layout.header_names)
+    headers = broadcast_if_small(checkpoint(_header_lines(pieces, layout)))
+    data_lines = f"filter({_lines(layout)}, (_, i) -> NOT is_head OR i >= {layout.header_line})"
+    records = (
+        _with_header(pieces.join(headers, "source_file"), layout)
         .where("size(missing_columns) = 0")
-        .selectExpr("source_file", "header", f"{_lines(layout)} AS lines")
-        .selectExpr(
-            "source_file",
-            "header",
-            f"explode(transform({starts}, i -> slice(lines, i, {LINES_PER_BLOCK}))) AS lines",
+        .select(
+            "*",
+            *named(
+                places=f"transform({declared}, name -> int(array_position(header, name)) - 1)",
+                others=f"array_except(header, {declared})",
+            ),
         )
-        .hint("rebalance")
+        .selectExpr("*", f"explode(transform({data_lines}, line -> {_fields('line')})) AS fields")
     )
-    records = blocks.select(
-        "*",
-        *named(
-            places=f"transform({declared}, name -> int(array_position(header, name)) - 1)",
-            others=f"array_except(header, {declared})",
-        ),
-    ).selectExpr("*", f"explode(transform(lines, line -> {_fields('line')})) AS fields")
     cells = (
         f"{read(f'get(fields, places[{place}])')} AS {name}"
         for place, (name, read) in enumerate(layout.cells.items())

@@ -32,6 +32,14 @@ class Folder:
         """Whether anything is at the path, be it a folder or a file."""
         return self._system.exists(self._child(""))
 
+    def size(self) -> int:
+        """The bytes of the file at the path, or of all files below it."""
+        return self._system.getContentSummary(self._child("")).getLength()
+
+    def modified_at(self) -> int:
+        """When the file or folder at the path last changed, in milliseconds since the epoch."""
+        return self._system.getFileStatus(self._child("")).getModificationTime()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in the folder, or in a subfolder; none if it isn't there."""
         folder = self._child(subfolder)

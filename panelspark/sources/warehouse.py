@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
@@ -21,12 +21,12 @@ from panelspark.session import new_folder
 from panelspark.sources.files import Folder, History
 
 STAMP = "_processed_at"
-FOLDER = "_folder"
+FILE = "_file"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The folders that make up a table, and the last streaming batch that went into them."""
+    """The folders, or what files are left of them, that make up a table, and its last batch."""
 
     schema: StructType
     folders: tuple[str, ...]
@@ -35,8 +35,8 @@ class Snapshot:
 
 
 def _partition(folder: str) -> str:
-    """The 'ano=2024' of 'write=<id>/ano=2024'."""
-    return folder.partition("/")[2]
+    """The 'ano=2024' of 'write=<id>/ano=2024', or of a file in there."""
+    return f"{folder}/".split("/")[1]
 
 
 class Table:
@@ -83,16 +83,16 @@ class Table:
         return snapshot
 
     def read(self, snapshot: Snapshot | None = None, located: bool = False) -> DataFrame:
-        """The published rows, or those of a staged snapshot; if ``located``, with their folder."""
+        """The published rows, or those of a staged snapshot; if ``located``, with their file."""
         snapshot = snapshot or self._current()
         if snapshot.folders:
             reader = self._spark.read.schema(snapshot.schema).option("basePath", self._data.path)
             rows = reader.parquet(*self.locations(snapshot))
         else:
-            rows = self._spark.createDataFrame([], snapshot.schema).withColumn("write", F.lit(""))
+            rows = self._spark.createDataFrame([], snapshot.schema)
         columns = [f"`{name}`" for name in snapshot.schema.names]
         if located:
-            columns.append(f"concat('write=', write, '/{self.year}=', {self.year}) AS {FOLDER}")
+            columns.append(f"substring_index(_metadata.file_path, '/', -3) AS {FILE}")
         return rows.selectExpr(*columns)
 
     def stage(self, rows: DataFrame) -> Snapshot:
@@ -116,25 +116,33 @@ class Table:
         self.publish(staged)
         return self.read(staged)
 
-    def _extend(self, staged: Snapshot, is_replaced: Callable[[str], bool]) -> None:
-        current = self.snapshot()
-        kept = [name for name in (current.folders if current else ()) if not is_replaced(name)]
-        self.publish(replace(staged, folders=(*kept, *staged.folders)))
+    def _folders(self) -> tuple[str, ...]:
+        snapshot = self.snapshot()
+        return snapshot.folders if snapshot else ()
+
+    def _extend(self, kept: Iterable[str], staged: Snapshot, batch: int = -1) -> None:
+        self.publish(replace(staged, folders=(*kept, *staged.folders), batch=batch))
 
     def replace_years(self, rows: DataFrame) -> None:
         """Replace the years that ``rows`` has. The files of other years stay as they are."""
         staged = self.stage(rows)
         touched = {_partition(folder) for folder in staged.folders}
-        self._extend(staged, lambda folder: _partition(folder) in touched)
+        self._extend((f for f in self._folders() if _partition(f) not in touched), staged)
 
-    def swap(self, folders: Collection[str], rows: DataFrame) -> None:
-        """Put ``rows`` in the place of some of the table's folders."""
-        self._extend(self.stage(rows), lambda folder: folder in folders)
+    def append(self, rows: DataFrame, batch: int, instead_of: Collection[str] = ()) -> None:
+        """Add a streaming batch's rows, perhaps in the place of some files. A replay adds nothing."""
+        if self.has_batch(batch):
+            return
+        kept = set(self._folders())
+        for folder in kept & {file.rpartition("/")[0] for file in instead_of}:
+            kept.remove(folder)
+            kept.update(f"{folder}/{n}" for n in self._data.names(folder) if n.endswith(".parquet"))
+        self._extend(sorted(kept.difference(instead_of)), self.stage(rows), batch)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows of a streaming batch. A batch that is replayed adds nothing."""
-        if not self.has_batch(batch):
-            self._extend(replace(self.stage(rows), batch=batch), lambda folder: False)
+    def unused_locations(self) -> list[str]:
+        """The folders of superseded and blocked writes, which may go while no job is running."""
+        used = {folder.partition("/")[0] for folder in self._folders()}
+        return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]
 
 
 class Warehouse:
@@ -152,10 +160,17 @@ class Warehouse:
         """A table of one layer."""
         return Table(self.spark, f"{self.root}/{layer}/{name}", year)
 
+    def _tables(self, layer: str) -> list[Table]:
+        return [self.table(layer, name) for name in Folder(self.spark, self.root).names(layer)]
+
+    def unused_locations(self) -> list[str]:
+        """The folders that no published table of any layer needs."""
+        tables = (t for layer in Folder(self.spark, self.root).names() for t in self._tables(layer))
+        return [location for table in tables for location in table.unused_locations()]
+
     def last_published(self, layer: str) -> float:
         """When any table of a layer last changed, in seconds since the epoch."""
-        names = Folder(self.spark, f"{self.root}/{layer}").names()
-        snapshots = (self.table(layer, name).snapshot() for name in names)
+        snapshots = (table.snapshot() for table in self._tables(layer))
         return max((snapshot.published_at for snapshot in snapshots if snapshot), default=0.0)
 
     def model_path(self, name: str) -> str:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from panelspark.plans.students import RECORDS
-from panelspark.sources.files import Folder
+from panelspark.sources.files import Folder, History
 from panelspark.sources.raw import SEQUENCE, table_path
 from panelspark.sources.warehouse import Warehouse
 
@@ -20,28 +20,43 @@ RECORD_SCHEMA = ", ".join(
         "arquivo string",
     )
 )
-# The files found at the start are worked off in about this many batches.
-BATCHES = 3
+BYTES_PER_BATCH = 32 << 30
+ROWS_PER_LANDED_FILE = 5_000_000
+# However small the table, a batch takes no more than this share, so a stop loses only so much work.
+LARGEST_BATCH_SHARE = 0.4
 
 
-def arriving_records(warehouse: Warehouse, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The raw student table as a stream.
+def _landed(warehouse: Warehouse, source: Folder) -> Folder:
+    """A folder of files with the rows of a single file, which gains the rows that this gains."""
+    spark, root = warehouse.spark, f"{warehouse.root}/landing/{RECORDS.name}"
+    inbox, versions = Folder(spark, f"{root}/files"), History(spark, f"{root}/versions")
+    version = {"bytes": source.size(), "modified_at": source.modified_at()}
+    if version != versions.latest():
+        reader = spark.read.schema(RECORD_SCHEMA)
+        rows = reader.parquet(source.path)
+        per_task = rows.count() * LARGEST_BATCH_SHARE / (spark.sparkContext.defaultParallelism + 1)
+        if inbox.exists():
+            rows = rows.exceptAll(reader.parquet(inbox.path))
+        per_file = min(math.ceil(per_task), ROWS_PER_LANDED_FILE)
+        rows.write.option("maxRecordsPerFile", per_file).parquet(inbox.path, mode="append")
+        versions.add(version)
+    return inbox
 
-    A folder is followed as it gains files. A table that is one file is first split into several,
-    once, because a file is the least that a batch can take.
+
+def arriving_records(warehouse: Warehouse, data_dir: str, bytes_per_batch: int) -> DataFrame:
+    """The raw student table as a stream, in batches of bounded size.
+
+    A folder is followed as it gains files. A file is the least that a batch can take, so a table
+    that is one file is landed as several, and whenever it has changed, its new rows are too.
     """
-    spark, folder = warehouse.spark, table_path(data_dir, RECORDS.name)
-    records = RECORDS.read(spark, data_dir)
-    if not Folder(spark, folder).exists():
-        inbox = warehouse.table("landing", RECORDS.name)
-        if not inbox.exists():
-            files = batches * spark.sparkContext.defaultParallelism
-            inbox.replace(records.repartition(files, SEQUENCE))
-        records, (folder,) = inbox.read(), inbox.locations()
-    per_batch = max(math.ceil(len(records.inputFiles()) / batches), 1)
+    spark = warehouse.spark
+    RECORDS.read(spark, data_dir)
+    source = Folder(spark, table_path(data_dir, RECORDS.name))
+    folder = source if source.exists() else _landed(warehouse, source)
+    limit = min(bytes_per_batch, math.ceil(folder.size() * LARGEST_BATCH_SHARE))
     # By default Spark ignores files that are a week older than the newest one.
-    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
-    return reader.schema(RECORD_SCHEMA).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
+    return reader.schema(RECORD_SCHEMA).parquet(folder.path, recursiveFileLookup=True)
 
 
 def catch_up(

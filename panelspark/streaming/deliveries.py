@@ -9,7 +9,7 @@ from panelspark.functions.cells import MUNICIPALITY_CODE, matches, municipality_
 from panelspark.functions.expressions import named, one_of
 from panelspark.plans.students import ABSENT_WITH_SCORE, RECORDS, label_conflict
 from panelspark.sources.warehouse import Warehouse
-from panelspark.streaming.arrivals import BATCHES, arriving_records, catch_up
+from panelspark.streaming.arrivals import BYTES_PER_BATCH, arriving_records, catch_up
 
 # Counted from the epoch, because casting to a date would follow the session's time zone.
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(enviado_em) / 86400)))"
@@ -32,11 +32,14 @@ def daily_faults(records: DataFrame) -> DataFrame:
 
 
 def stream_delivery_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Track faults per day of sending. The state is one row per day, so no late row is refused."""
     warehouse, name = Warehouse(spark, output_dir), "delivery_quality"
     days = warehouse.table("reports", name)
-    counts = daily_faults(arriving_records(warehouse, data_dir, batches))
+    counts = daily_faults(arriving_records(warehouse, data_dir, bytes_per_batch))
     catch_up(warehouse, name, counts, days.replace, mode="complete")
     return days.read()

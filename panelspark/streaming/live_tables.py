@@ -18,8 +18,8 @@ from panelspark.plans.students import RECORDS, STUDENTS, gold_columns
 from panelspark.session import checkpoint, concurrently, map_concurrently
 from panelspark.sources.raw import SEQUENCE
 from panelspark.sources.warehouse import Table, Warehouse
-from panelspark.streaming.arrivals import BATCHES, arriving_records, catch_up
-from panelspark.streaming.upserts import REPLACED, apply_changes, find_changes
+from panelspark.streaming.arrivals import BYTES_PER_BATCH, arriving_records, catch_up
+from panelspark.streaming.upserts import Changes, apply_changes, find_changes, winning_rows
 
 HISTORIES = (context.MUNICIPAL_HISTORY, context.STATE_HISTORY)
 HISTORY_FEATURES = [name for join in HISTORIES for name in join.columns if "nivel" not in name]
@@ -31,27 +31,33 @@ def _qualifying(records: DataFrame) -> DataFrame:
 
 
 def stream_students_gold(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep the gold student table current despite repeats, resends and late rows."""
     warehouse, name = Warehouse(spark, output_dir), "aluno_corrente"
     students, rejected = warehouse.table("gold", name, "ano"), warehouse.table("quarantine", name)
 
-    def store(records: DataFrame, batch: int) -> None:
-        unfit = STUDENTS.unfit(RECORDS.typed(records, every_cell=True))
-        concurrently(
-            lambda: apply_changes(
-                students, find_changes(students, _qualifying(records), STUDENTS.key), STUDENTS.key
-            ),
-            lambda: rejected.append(warehouse.stamp(unfit), batch),
-        )
+    def store(winners: DataFrame, batch: int) -> None:
+        apply_changes(students, find_changes(students, winners, STUDENTS.key), STUDENTS.key, batch)
 
-    catch_up(warehouse, name, arriving_records(warehouse, data_dir, batches), store)
+    records = arriving_records(warehouse, data_dir, bytes_per_batch)
+    winners = winning_rows(_qualifying(records), STUDENTS.key)
+    unfit = warehouse.stamp(STUDENTS.unfit(RECORDS.typed(records, every_cell=True)))
+    concurrently(
+        lambda: catch_up(warehouse, name, winners, store, mode="update"),
+        lambda: catch_up(warehouse, f"{name}_quarantine", unfit, rejected.append),
+    )
     return students.read()
 
 
 def stream_lagged_enrichment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Attach last year's results and this year's goals to every record, once, as it arrives."""
     warehouse, name = Warehouse(spark, output_dir), "aluno_enriquecido"
@@ -65,7 +71,7 @@ def stream_lagged_enrichment(
 
     lookups, records = concurrently(
         lambda: map_concurrently(checked_lookup, HISTORIES),
-        lambda: arriving_records(warehouse, data_dir, batches),
+        lambda: arriving_records(warehouse, data_dir, bytes_per_batch),
     )
     columns = (SEQUENCE, *MUNICIPALITY_YEAR, "id_aluno", "label_alfabetizado")
 
@@ -80,15 +86,14 @@ def stream_lagged_enrichment(
     return enriched.read()
 
 
-def _updated_counts(rates: Table, changes: DataFrame) -> DataFrame:
+def _updated_counts(rates: Table, changes: Changes) -> DataFrame:
     """The stored counts, plus the students that count now, minus those that they replaced."""
 
     def counted(students: DataFrame, sign: int) -> DataFrame:
         counts = named(alunos=f"{sign}L", alfabetizados=f"{sign} * label_alfabetizado")
         return students.select(*MUNICIPALITY_YEAR, *counts)
 
-    replaced = changes.where(f"{REPLACED} IS NOT NULL").select(f"{REPLACED}.*")
-    moves = counted(changes, 1).union(counted(replaced, -1))
+    moves = counted(changes.added, 1).union(counted(changes.replaced, -1))
     if rates.exists():
         moves = moves.union(rates.read().select(*moves.columns))
     sums = named(alunos="sum(alunos)", alfabetizados="sum(alfabetizados)")
@@ -96,27 +101,31 @@ def _updated_counts(rates: Table, changes: DataFrame) -> DataFrame:
 
 
 def stream_goal_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Maintain running municipal rates, and show which municipalities stand below their goal."""
     warehouse, name = Warehouse(spark, output_dir), "monitor_metas"
     rates, students = warehouse.table("gold", name), warehouse.table("state", name, "ano")
     goals, records = concurrently(
         lambda: context.load_lookups(spark, data_dir, [GOAL]),
-        lambda: arriving_records(warehouse, data_dir, batches),
+        lambda: arriving_records(warehouse, data_dir, bytes_per_batch),
     )
 
-    def store(arrivals: DataFrame, batch: int) -> None:
+    def store(winners: DataFrame, batch: int) -> None:
         # The rates go first and remember their batch. If the job stops between the two tables,
         # the replay finds the same changes and applies them to the students alone.
-        changes = find_changes(students, arrivals, STUDENTS.key)
+        changes = find_changes(students, winners, STUDENTS.key)
         if not rates.has_batch(batch):
             standings = enrich(_updated_counts(rates, changes), goals).select(
                 "*", *named(taxa_realizada=RATE, meta=GOAL, below_goal=f"{RATE} < {GOAL}")
             )
             rates.replace(standings.drop(GOAL), batch)
-        apply_changes(students, changes, STUDENTS.key)
+        apply_changes(students, changes, STUDENTS.key, batch)
 
     columns = (*MUNICIPALITY_YEAR, "id_aluno", "label_alfabetizado", SEQUENCE)
-    catch_up(warehouse, name, _qualifying(records).select(*columns), store)
+    winners = winning_rows(_qualifying(records).select(*columns), STUDENTS.key)
+    catch_up(warehouse, name, winners, store, mode="update")
     return rates.read()

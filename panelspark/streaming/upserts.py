@@ -1,54 +1,76 @@
-"""Keeping the first-delivered row of every key in a stored table, whenever that row arrives."""
+"""Keeping the first-delivered row of every key in a stored table, whenever that row arrives.
+
+The stream's state knows the first row of each key, so new keys and losing resends need no look at
+the table. Only a late row that wins has its rival looked up, and only the rival's file is rewritten.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.expressions import named
 from panelspark.operators.joins import broadcast_if_small
-from panelspark.operators.keys import first_per_key
-from panelspark.session import checkpoint, concurrently
+from panelspark.session import checkpoint
 from panelspark.sources.raw import SEQUENCE
-from panelspark.sources.warehouse import FOLDER, Table
+from panelspark.sources.warehouse import FILE, Table
 
-REPLACED = "replaced"
+_RIVAL_UP_TO = "_rival_up_to"
 
 
-def find_changes(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a batch that change the table, each with the stored row that it ``replaced``.
+class Changes(NamedTuple):
+    """The rows that a batch adds, and the stored rows, with their files, that they replace."""
 
-    Only the batch's years are read. If its keys are few enough to broadcast, the stored rows are
-    filtered where they lie and only real rivals are shuffled.
-    """
-    arrivals = checkpoint(first_per_key(batch, key, SEQUENCE))
-    stored_row = F.struct(*batch.columns, FOLDER)
-    if not table.exists():
-        unplaced = arrivals.withColumn(FOLDER, F.lit(""))
-        return unplaced.select(*batch.columns, F.when(F.lit(False), stored_row).alias(REPLACED))
-
-    years, keys = concurrently(
-        arrivals.select(table.year).distinct().collect,
-        lambda: broadcast_if_small(arrivals.select(*key)),
+    added: DataFrame
+    replaced: DataFrame
+
+
+def winning_rows(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stream, for update mode, of the rows that are the first of their key when they arrive."""
+    others = [name for name in stream.columns if name not in (*key, SEQUENCE)]
+    state = named(
+        first=f"min(struct({SEQUENCE}, _batch, {', '.join(others)}))",
+        is_known="min(_batch) < max(_batch)",
+        highest=f"max({SEQUENCE})",
     )
-    rivals = (
-        table.read(located=True)
-        .where(F.col(table.year).isin([year for (year,) in years]))
-        .join(keys, list(key), "left_semi")
-        .select(*key, stored_row.alias(REPLACED))
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*key)
+        .agg(*state)
+        .where(F.col("first._batch") == F.current_timestamp())
+        .selectExpr(
+            *(name if name in key else f"first.{name}" for name in stream.columns),
+            f"IF(is_known, highest, NULL) AS {_RIVAL_UP_TO}",
+        )
     )
-    wins = f"{REPLACED} IS NULL OR {SEQUENCE} < {REPLACED}.{SEQUENCE}"
-    winners = arrivals.join(rivals, list(key), "left").where(wins)
-    return checkpoint(winners.select(*batch.columns, REPLACED))
 
 
-def apply_changes(table: Table, changes: DataFrame, key: Sequence[str]) -> None:
-    """Add the changed rows in one step, rewriting only the folders that lose a row to them."""
-    replacing, rows = changes.where(F.col(REPLACED).isNotNull()), changes.drop(REPLACED)
-    stale = [folder for (folder,) in replacing.select(f"{REPLACED}.{FOLDER}").distinct().collect()]
+def find_changes(table: Table, winners: DataFrame, key: Sequence[str]) -> Changes:
+    """What a batch of ``winning_rows`` does to the table.
+
+    Rivals are sought only in their years and between the delivery numbers that they can have.
+    """
+    winners = checkpoint(winners)
+    added, late = winners.drop(_RIVAL_UP_TO), winners.dropna(subset=_RIVAL_UP_TO)
+    years, *numbers = late.agg(F.collect_set(table.year), F.min(SEQUENCE), F.max(_RIVAL_UP_TO)).first()
+    if not years:
+        return Changes(added, added.limit(0).withColumn(FILE, F.lit("")))
+    stored = table.read(located=True).where(F.col(table.year).isin(years))
+    stored = stored.where(F.col(SEQUENCE).between(*numbers))
+    rivals = stored.join(broadcast_if_small(late.select(*key)), list(key), "left_semi")
+    return Changes(added, checkpoint(rivals))
+
+
+def apply_changes(table: Table, changes: Changes, key: Sequence[str], batch: int) -> None:
+    """Add a batch's rows in one step, rewriting only the files that lose a row to them."""
+    rows = changes.added
+    stale = tuple(file for (file,) in changes.replaced.select(FILE).distinct().collect())
     if stale:
-        outdated = broadcast_if_small(replacing.select(*key))
-        affected = table.read(located=True).where(F.col(FOLDER).isin(stale)).drop(FOLDER)
+        affected = table.read(replace(table.snapshot(), folders=stale))
+        outdated = broadcast_if_small(changes.replaced.select(*key))
         rows = rows.unionByName(affected.join(outdated, list(key), "left_anti"))
-    table.swap(stale, rows)
+    table.append(rows, batch, instead_of=stale)

@@ -44,6 +44,15 @@ def test_replacing_years_leaves_the_files_of_others(spark, table):
     assert set(untouched) < set(table.locations())
 
 
+def test_superseded_and_unpublished_folders_are_listed_as_unused(spark, table):
+    first = table.locations()[0].rpartition("/")[0]
+    blocked = table.locations(table.stage(rows(spark, (2025, "x"))))[0].rpartition("/")[0]
+    table.replace_years(rows(spark, (2024, "c")))
+    assert table.unused_locations() == [blocked]
+    table.replace_years(rows(spark, (2023, "d")))
+    assert set(table.unused_locations()) == {first, blocked}
+
+
 def test_a_replayed_batch_adds_nothing(spark, table):
     for batch in (0, 0, 1):
         table.append(rows(spark, (2025, str(batch))), batch)
