@@ -4,25 +4,69 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.jobs import JOBS
-from panelspark.session import build_session
+from panelspark.models.scoring import LITERACY_MODEL, score_dataset, train_literacy_model
+from panelspark.session import build_session, literal_frame
 from panelspark.sources.warehouse import Warehouse
 
 
+def train(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Save the model of a student's chance of being literate, and list its coefficients."""
+    model_dir = Warehouse(spark, output_dir).model_path(LITERACY_MODEL)
+    model = train_literacy_model(spark, data_dir, model_dir)
+    coefficients = zip((feature.name for feature in model.features), model.coefficients)
+    return literal_frame(spark, coefficients, "feature string, coefficient double")
+
+
+def score(
+    spark: SparkSession, data_dir: str, output_dir: str, model: str = LITERACY_MODEL
+) -> DataFrame:
+    """Score the table or file at DATA_DIR with a model that is saved in OUTPUT_DIR."""
+    return score_dataset(spark, Warehouse(spark, output_dir).model_path(model), data_dir, output_dir)
+
+
+def unused_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the folders of a warehouse that no table needs, and that may go while no job runs."""
+    return literal_frame(spark, zip(Warehouse(spark, data_dir).unused_locations()), "folder string")
+
+
+COMMANDS = JOBS | {command.__name__: command for command in (train, score, unused_folders)}
+
+
+def _setting(text: str) -> tuple[str, Any]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
-    summaries = (f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    summaries = (f"{n}\n    {inspect.getdoc(job).splitlines()[0]}" for n, job in COMMANDS.items())
     parser = argparse.ArgumentParser(
         prog="panelspark",
         description="Run one job and publish what it returns as the table results/JOB.",
         epilog="jobs:\n" + "\n".join(summaries),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
+    parser.add_argument("job", choices=COMMANDS, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("data_dir", help="a folder of raw tables, or a prepared warehouse")
     parser.add_argument("output_dir", help="the warehouse that receives tables, reports and models")
+    parser.add_argument(
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="an option of the job, as JSON or text, such as reuse_landed=true or cut=750",
+    )
     parser.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     return parser
@@ -30,11 +74,18 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    job, settings = COMMANDS[options.job], dict(options.set)
+    accepted = list(inspect.signature(job).parameters)[2:]
+    if unknown := sorted(set(settings) - set(accepted)):
+        parser.error(f"{options.job} has no option {', '.join(unknown)}")
+    if "output_dir" in accepted:
+        settings["output_dir"] = options.output_dir
+
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark, job = build_session(options.master), JOBS[options.job]
-    writes = "output_dir" in inspect.signature(job).parameters
-    rows = job(spark, options.data_dir, **({"output_dir": options.output_dir} if writes else {}))
+    spark = build_session(options.master)
+    rows = job(spark, options.data_dir, **settings)
     results = Warehouse(spark, options.output_dir).table("results", options.job)
     results.replace(rows).show(options.show)
 

@@ -90,7 +90,7 @@ def level_goal_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count moves into and out of risk from 2024 to 2025, for municipalities and student ids."""
     students, lookups = concurrently(
-        lambda: checkpoint(context.load_students(spark, data_dir, MODEL_YEARS).drop("id_escola")),
+        lambda: context.reusable_students(spark, data_dir, MODEL_YEARS, ["id_escola"]),
         lambda: context.load_lookups(spark, data_dir, panel.TARGET_FEATURES, MODEL_YEARS),
     )
     targets = panel.collapse(context.student_cells(students), lookups)

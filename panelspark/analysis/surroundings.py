@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.analysis.dimensions import REGION, STATE
 from panelspark.domain import TEST_YEAR, TRAIN_YEAR
 from panelspark.functions.expressions import named, percent, ratio
 from panelspark.operators.correlation import spearman
-from panelspark.operators.reshape import melt, name_features
+from panelspark.operators.reshape import by_dimension, melt, name_features
 from panelspark.operators.summaries import QUARTILES, describe, histogram
 from panelspark.plans.context import FEATURES, load_cells
-from panelspark.plans.panel import MODEL_YEARS, RATE, municipal_context
+from panelspark.plans.panel import MODEL_YEARS, RATE, municipal_context, student_mean
 
 # The rate of fewer tested students than this is mostly sampling noise.
 MIN_STUDENTS = 20
+PROFILE = {
+    "idhm": "ctx_atlas_idhm",
+    "pct_pobres": "ctx_atlas_percentual_pobres",
+    "nse_municipio": "ctx_fundeb_nse_municipio",
+    "taxa_lag1": "ctx_inep_mun_taxa_alfabetizacao_lag1",
+}
 
 
 def context_quartiles_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +67,14 @@ def municipal_rate_correlations(
     places = municipal_context(load_cells(spark, data_dir)).where(f"alunos >= {min_students}")
     values = melt(places, FEATURES, keep=[f"{RATE} AS rate"])
     return name_features(spearman(values, ["feature"], "value", "rate"), FEATURES)
+
+
+def territory_context_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each region's and state's literacy beside its students' mean context, years pooled."""
+    cells = load_cells(spark, data_dir, features=PROFILE.values()).select("*", *named(**REGION))
+    means = {name: student_mean(column) for name, column in PROFILE.items()}
+    return (
+        by_dimension(cells, REGION | STATE)
+        .groupBy("dimension", "group_name", "regiao")
+        .agg(*named(alunos="sum(alunos)", literate_share="sum(alfabetizados) / sum(alunos)", **means))
+    )

@@ -32,9 +32,6 @@ from panelspark.sources.warehouse import Warehouse
 
 TYPE_NAMES = {integer: "int", number: "double", text: "string"}
 
-# Incomes are skewed to the right, so a mean below the median in more places suggests a swap.
-MAX_SWAPPED_INCOME_PCT = 10
-
 
 def student_quality_report(
     spark: SparkSession,
@@ -164,29 +161,5 @@ def population_jumps(
 
 def census_identity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile census categories with their totals, and detect swapped mean and median incomes."""
-    median_income, mean_income = census.INCOMES
-    identities = {
-        "situation": ("pop_urbana_censo + pop_rural_censo", "<>", "pop_total_censo"),
-        "sewage": (
-            "dom_rede_geral_censo + dom_fossa_ligada_censo",
-            "<>",
-            "dom_esgoto_adequado_censo",
-        ),
-        "income": (mean_income, "<", median_income),
-    }
-    summaries = ", ".join(
-        f"struct('{name}' AS check_name, count({left} - {right}) AS comparable,"
-        f" count(*) - count({left} - {right}) AS not_comparable,"
-        f" count_if({left} {offends} {right}) AS violations,"
-        f" max(IF({left} {offends} {right}, abs({left} - {right}), NULL)) AS largest_gap)"
-        for name, (left, offends, right) in identities.items()
-    )
-    status = f"""CASE
-        WHEN comparable = 0 THEN 'WARN'
-        WHEN check_name <> 'income' THEN IF(violations > 0, 'WARN', 'OK')
-        ELSE IF(100 * violations > {MAX_SWAPPED_INCOME_PCT} * comparable, 'ERROR', 'OK')
-    END"""
     cells = census.municipal_cells(census.load_series(spark, data_dir))
-    structure = census.census_structure(census.municipal_figures(cells))
-    checked = structure.agg(*named(checks=f"array({summaries})")).selectExpr("inline(checks)")
-    return checked.select("*", *named(status=status))
+    return census.identity_checks(census.census_structure(census.municipal_figures(cells)))

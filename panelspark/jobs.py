@@ -23,6 +23,8 @@ from panelspark.models import (
     risk_validation,
     scoring,
     segments,
+    shortfall,
+    student_scores,
 )
 from panelspark.plans import (
     census,
@@ -54,6 +56,7 @@ _ALL = (
     results.state_results_gold,
     census.census_structure_silver,
     population.population_gold,
+    population.population_guarded_run,
     class_sizes.class_size_municipal_gold,
     class_sizes.class_size_regional_gold,
     socioeconomic.socioeconomic_index_gold,
@@ -64,6 +67,7 @@ _ALL = (
     panel.municipality_targets,
     panel.model_matrix,
     prepare.analytic_base,
+    prepare.publish_analytic_base,
     panel.municipality_year_panel,
     source_quality.student_quality_report,
     source_quality.results_quality_report,
@@ -120,12 +124,15 @@ _ALL = (
     surroundings.context_histograms,
     surroundings.context_drift,
     surroundings.municipal_rate_correlations,
+    surroundings.territory_context_profile,
     rate.rate_forecast,
     risk.literacy_risk_ranking,
     risk.goal_risk_ranking,
     expected_rate.binomial_rate_model,
     expected_rate.combined_risk_priority,
     scoring.saved_model_scoring,
+    shortfall.forecast_shortfall_ranking,
+    student_scores.student_score_forecast,
     baselines.rate_baselines,
     baselines.goal_rule_baseline,
     baselines.precision_recall_curve,
@@ -147,6 +154,7 @@ _ALL = (
     importance.permutation_importance,
     importance.shapley_attribution,
     importance.importance_concordance,
+    importance.binomial_model_explanation,
     expected_rate.dedicated_versus_derived_risk,
     ablation.source_ablation,
     agreement.cross_method_agreement,

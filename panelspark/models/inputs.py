@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.domain import MUNICIPALITY, MUNICIPALITY_YEAR, SEED, TRAIN_YEAR
 from panelspark.functions.expressions import named
 from panelspark.ml.folds import with_grouped_folds, with_random_folds
-from panelspark.ml.preparation import learn_categories, learn_features
+from panelspark.ml.preparation import Categories, Feature, learn_categories, learn_features
 from panelspark.models.roles import TARGETS, column_roles
 from panelspark.operators.joins import Lookup, join_back
 from panelspark.plans import context, panel
@@ -34,15 +34,12 @@ def predictor_preparation(
     )
 
 
-def student_feature_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = TARGETS[0]
-) -> DataFrame:
-    """Give every student a vector of standardised numbers and one-hot categories.
-
-    Statistics count every training student. The vectors are built once per cell, not per student.
-    """
-    students, cells = context.load_students_and_cells(spark, data_dir, panel.MODEL_YEARS)
-    roles = column_roles(list(dict.fromkeys(students.columns + cells.columns)), target)
+def learn_student_features(
+    cells: DataFrame, target: str
+) -> tuple[dict[str, str], list[Feature | Categories]]:
+    """SQL for each entry of a student's vector, and what the training students taught for them."""
+    roles = column_roles([*cells.columns, *TARGETS], target)
+    panel.require_known_in_advance([*roles.numeric, *roles.categorical])
     training = cells.where(f"ano = {TRAIN_YEAR}")
     numbers, categories = concurrently(
         lambda: learn_features(training, roles.numeric, flags=False, weight="alunos"),
@@ -53,8 +50,20 @@ def student_feature_matrix(
     entries = {feature.name: feature.standardised for feature in numbers}
     for category in categories:
         entries |= category.indicators
+    return entries, [*numbers, *categories]
+
+
+def student_feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = TARGETS[0]
+) -> DataFrame:
+    """Give every student a vector of standardised numbers and one-hot categories.
+
+    Statistics count every training student. The vectors are built once per cell, not per student.
+    """
+    students, cells = context.load_students_and_cells(spark, data_dir, panel.MODEL_YEARS)
+    entries, learned = learn_student_features(cells, target)
     saved = History(spark, Warehouse(spark, output_dir).model_path("student_features"))
-    saved.add({"entries": list(entries), "learned": [asdict(f) for f in (*numbers, *categories)]})
+    saved.add({"entries": list(entries), "learned": [asdict(f) for f in learned]})
 
     vectors = cells.select(
         *CELL, "alunos", *named(features=f"array({', '.join(entries.values())})")

@@ -55,7 +55,8 @@ def saved_model_scoring(
     Predictors describe the municipality, so it is scored once and its students share the result.
     """
     warehouse = Warehouse(spark, output_dir)
-    students = checkpoint(context.load_students(spark, data_dir, panel.MODEL_YEARS))
+    unused = "id_escola", "label_proficiencia"
+    students = context.reusable_students(spark, data_dir, panel.MODEL_YEARS, unused)
     matrix = checkpoint(panel.matrix_of(students, data_dir))
     model_dir, to_score = warehouse.model_path(LITERACY_MODEL), warehouse.table("model", "to_score")
     known = (*MUNICIPALITY, "alunos", *STUDENT_CHANCE.predictors)

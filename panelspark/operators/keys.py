@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.errors import DataQualityError, SchemaError
-from panelspark.functions.expressions import literal
-from panelspark.operators.joins import is_small
-from panelspark.session import checkpoint
+from panelspark.functions.expressions import literal, named
+from panelspark.operators.joins import Lookup, join_back
 
 # Conditions that a row must meet, each keyed by the reason given to rows that don't.
 Rules = Mapping[str, str]
@@ -23,13 +22,9 @@ def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None
         raise SchemaError(f"{table} lacks the columns {', '.join(missing)}")
 
 
-def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).count().where("count > 1").select(*key)
-
-
 def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
     """Stop, with examples, if a key comes twice."""
-    repeated = _repeated_keys(rows, key).take(3)
+    repeated = rows.groupBy(*key).count().where("count > 1").select(*key).take(3)
     if repeated:
         examples = [tuple(row) for row in repeated]
         raise DataQualityError(f"{table} repeats its key ({', '.join(key)}), as in {examples}")
@@ -45,6 +40,10 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def _meets(rules: Rules) -> str:
+    return " AND ".join(f"({condition})" for condition in rules.values()) or "true"
+
+
 def passing(rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that meet every rule.
 
@@ -53,8 +52,8 @@ def passing(rows: DataFrame, rules: Rules) -> DataFrame:
     """
     if not rules:
         return rows
-    fit = " AND ".join(f"({condition})" for condition in rules.values())
-    return rows.selectExpr("*", f"explode(IF({fit}, array(true), NULL)) AS _fit").drop("_fit")
+    fit = f"explode(IF({_meets(rules)}, array(true), NULL)) AS _fit"
+    return rows.selectExpr("*", fit).drop("_fit")
 
 
 def failing(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -66,20 +65,24 @@ def failing(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.selectExpr("*", f"explode(CASE {branches} END) AS reason")
 
 
-def surplus_rows(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
-    """The rows that lose to the first of their key, with the number of such ``copies``.
+def summarise_keys(rows: DataFrame, key: Sequence[str], sequence: str, rules: Rules) -> DataFrame:
+    """Per key, the number of ``fit`` rows, which meet the rules, and the ``first`` of them, or null."""
+    others = ", ".join(name for name in rows.columns if name not in key)
+    first = f"min_by(struct({others}), IF({_meets(rules)}, {sequence}, NULL))"
+    return rows.groupBy(*key).agg(*named(fit=f"count_if({_meets(rules)})", first=first))
+
+
+def surplus_rows(rows: DataFrame, summary: Lookup, sequence: str) -> DataFrame:
+    """The fit rows that lose to the first of their key, with the number of such ``copies``.
 
-    Rows with one ``sequence`` number must be copies of each other. They are counted before
-    anything is joined, and the join is on that number, so no hot key meets in one task. Where few
-    keys repeat, only their rows get that far.
+    ``summary`` is checkpointed from ``summarise_keys``, and only its repeated keys are joined. Rows
+    with one ``sequence`` number must be copies of each other.
     """
-    repeated = checkpoint(_repeated_keys(rows, key))
-    if is_small(repeated):
-        rows = checkpoint(rows.join(F.broadcast(repeated), list(key), "left_semi"))
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    kept = rows.groupBy(*key).agg(F.min(sequence).alias(sequence))
+    repeated = summary.rows.where("fit > 1").selectExpr(*summary.key, "fit", f"first.{sequence} AS _won")
     return (
-        distinct.join(kept.selectExpr(sequence, "1 AS _kept"), sequence, "left")
-        .selectExpr(*rows.columns, "copies - coalesce(_kept, 0) AS copies")
+        join_back(rows, Lookup(repeated, summary.key), size="fit", spread_by=sequence)
+        .where("_won IS NOT NULL")
+        .groupBy(*rows.columns)
+        .agg(*named(copies=f"count(*) - int({sequence} = max(_won))"))
         .where("copies > 0")
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
@@ -26,12 +26,15 @@ class Check:
 
     - ``min_count``: the fewest rows allowed.
     - ``years``: the years that must be present.
-    - ``not_null``, ``unique``: nothing. Nulls are equal to each other in a key.
+    - ``not_null``: nothing.
+    - ``unique``: the number of distinct keys, if it is known, which saves a shuffle. Nulls are equal
+      to each other in a key.
     - ``regex``: a pattern that the whole value must match.
     - ``range``: the lowest and highest value allowed. A column of nothing but nulls fails too.
     - ``rule``: a SQL condition that is true for offending rows.
     - ``share``: such a condition, and the fraction of all rows up to which it is tolerated.
     - ``yearly``: a SQL aggregate that counts the violations within one year.
+    - ``found``: a number of violations that were found before the table was made.
 
     ``guards_key`` marks the checks without which the table can't be joined safely.
     """
@@ -118,9 +121,16 @@ def keyed_by(*key: str) -> tuple[Check, ...]:
     return *filled, Check("unique", "unique", key, guards_key=True)
 
 
+def knowing_keys(checks: Sequence[Check], key: Sequence[str], distinct: int) -> list[Check]:
+    """The same checks for a table of which it is known how many distinct keys it has."""
+    is_of_key = (c.kind == "unique" and set(c.columns) == set(key) for c in checks)
+    return [replace(c, value=distinct) if known else c for c, known in zip(checks, is_of_key)]
+
+
 # For each kind, the aggregate that measures it within one year.
 _PER_YEAR: dict[str, Callable[[Check], str]] = {
     "min_count": lambda check: "count(*)",
+    "unique": lambda check: "count(*)",
     "years": lambda check: f"int(count_if({one_of(check.columns[0], check.value)}) > 0)",
     "not_null": lambda check: f"count_if({any_of(f'{c} IS NULL' for c in check.columns)})",
     "regex": lambda check: f"count_if(NOT {matches(check.columns[0], check.value)})",
@@ -128,6 +138,7 @@ _PER_YEAR: dict[str, Callable[[Check], str]] = {
     "rule": lambda check: f"count_if({check.value})",
     "share": lambda check: f"count_if({check.value[0]})",
     "yearly": lambda check: check.value,
+    "found": lambda check: "0",
 }
 
 
@@ -136,7 +147,7 @@ def _measure(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     counts = {"rows": "count(*)"}
     surplus = []
     for place, check in enumerate(checks):
-        if check.kind == "unique":
+        if check.kind == "unique" and check.value is None:
             sizes = rows.groupBy(*check.columns).agg(F.count("*").alias("_size"))
             surplus.append(sizes.selectExpr(f"'found_{place}'", "sum(_size - 1)"))
             continue
@@ -154,6 +165,10 @@ def _measure(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def _judge(check: Check, found: int, rows: int, filled: int) -> Result:
     if check.kind == "min_count":
         found = int(rows < check.value)
+    elif check.kind == "found":
+        found = check.value
+    elif check.kind == "unique":
+        found -= check.value or 0
     elif check.kind == "years":
         found = len(check.value) - found
     elif check.kind == "share" and found / max(rows, 1) <= check.value[1]:
@@ -164,7 +179,7 @@ def _judge(check: Check, found: int, rows: int, filled: int) -> Result:
 
 def run_checks(rows: DataFrame, checks: Sequence[Check], table: str) -> Report:
     """Run every check, even after one fails. An unknown kind or column is refused up front."""
-    unknown = {check.kind for check in checks} - {*_PER_YEAR, "unique"}
+    unknown = {check.kind for check in checks} - set(_PER_YEAR)
     if unknown:
         raise ValueError(f"unknown kinds of check: {', '.join(sorted(unknown))}")
     require_columns(rows, sorted({name for check in checks for name in check.columns}), table)

@@ -63,6 +63,8 @@ SHARES = {
         "dom_esgoto_adequado_censo", "dom_total_censo - dom_sem_banheiro_censo"
     ),
 }
+# Incomes are skewed to the right, so a mean below the median in more places suggests a swap.
+MAX_SWAPPED_INCOME_PCT = 10
 
 
 def load_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,13 +137,46 @@ def place_labels(place: str) -> dict[str, str]:
 
 def census_structure(figures: DataFrame) -> DataFrame:
     """The census columns of the municipalities that the census lists."""
+    labels = named(**place_labels("census.place"))
     return figures.where("census IS NOT NULL").select(
-        "id_municipio", *named(
-            **place_labels("census.place")
-        ), "area_km2", *COUNTS, *SHARES, *INCOMES
+        "id_municipio", *labels, "area_km2", *COUNTS, *SHARES, *INCOMES
     )
 
 
+def identity_checks(structure: DataFrame) -> DataFrame:
+    """Per identity that the census should meet, its ``violations`` and its ``status``."""
+    median_income, mean_income = INCOMES
+    identities = {
+        "situation": ("pop_urbana_censo + pop_rural_censo", "<>", "pop_total_censo"),
+        "sewage": (
+            "dom_rede_geral_censo + dom_fossa_ligada_censo",
+            "<>",
+            "dom_esgoto_adequado_censo",
+        ),
+        "income": (mean_income, "<", median_income),
+    }
+    summaries = ", ".join(
+        f"struct('{name}' AS check_name, count({left} - {right}) AS comparable,"
+        f" count(*) - count({left} - {right}) AS not_comparable,"
+        f" count_if({left} {offends} {right}) AS violations,"
+        f" max(IF({left} {offends} {right}, abs({left} - {right}), NULL)) AS largest_gap)"
+        for name, (left, offends, right) in identities.items()
+    )
+    status = f"""CASE
+        WHEN comparable = 0 THEN 'WARN'
+        WHEN check_name <> 'income' THEN IF(violations > 0, 'WARN', 'OK')
+        ELSE IF(100 * violations > {MAX_SWAPPED_INCOME_PCT} * comparable, 'ERROR', 'OK')
+    END"""
+    checked = structure.agg(*named(checks=f"array({summaries})")).selectExpr("inline(checks)")
+    return checked.select("*", *named(status=status))
+
+
+def report_received_categories(warehouse: Warehouse, series: DataFrame) -> None:
+    """List the category names that did come, among which a renamed one can be found."""
+    received = series.where(one_of("entidade", CATEGORIES)).groupBy("entidade", "no_categoria")
+    warehouse.report("census_categories_received", received.count())
+
+
 def write_census_structure(run: Run, series: DataFrame, cells: DataFrame) -> DataFrame:
     """Publish the census structure, unless a declared category occurs in no response."""
     repeats = cells.groupBy("entidade", "target").agg(F.sum(F.col("figures") - 1)).collect()
@@ -151,8 +186,7 @@ def write_census_structure(run: Run, series: DataFrame, cells: DataFrame) -> Dat
 
     structure = census_structure(municipal_figures(cells))
     if absent := sorted(set(COUNTS) - {target for _, target, _ in repeats}):
-        received = series.where(one_of("entidade", CATEGORIES)).groupBy("entidade", "no_categoria")
-        run.warehouse.report("census_categories_received", received.count())
+        report_received_categories(run.warehouse, series)
         log.error("no category fills %s; see the report census_categories_received", absent)
         run.blocked.append("estrutura_censo")
         return structure

@@ -23,6 +23,7 @@ from panelspark.plans.results import load_municipal_results, load_state_results
 from panelspark.plans.socioeconomic import SOCIOECONOMIC_INDEX
 from panelspark.plans.students import STUDENTS
 from panelspark.session import checkpoint, concurrently, map_concurrently
+from panelspark.sources.warehouse import Warehouse
 
 NETWORK = "dependencia_administrativa"
 CELL = (*MUNICIPALITY_YEAR, NETWORK)
@@ -148,6 +149,15 @@ def load_students(spark: SparkSession, data_dir: str, years: Sequence[int] = YEA
     return students if tuple(years) == YEARS else students.where(one_of("ano", years))
 
 
+def reusable_students(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS, without: Sequence[str] = ()
+) -> DataFrame:
+    """The gold students, ready to be read many times: as published, or else checkpointed."""
+    students = load_students(spark, data_dir, years).drop(*without)
+    is_published = Warehouse(spark, data_dir).table("gold", STUDENTS.name).exists()
+    return students if is_published else checkpoint(students)
+
+
 def load_lookups(
     spark: SparkSession,
     data_dir: str,
@@ -189,11 +199,11 @@ def load_students_and_cells(
     spark: SparkSession,
     data_dir: str,
     years: Sequence[int] = YEARS,
-    features: Collection[str] = FEATURES,
+    without: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """Checkpointed students and their cells with context, for jobs that need both."""
+    """Reusable students, ``without`` some columns, and their checkpointed cells with context."""
     students, lookups = concurrently(
-        lambda: checkpoint(load_students(spark, data_dir, years)),
-        lambda: load_lookups(spark, data_dir, features, years),
+        lambda: reusable_students(spark, data_dir, years, without),
+        lambda: load_lookups(spark, data_dir, FEATURES, years),
     )
     return students, checkpoint(enrich(student_cells(students), lookups))

@@ -12,9 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.domain import YEARS
 from panelspark.functions.cells import MUNICIPALITY_CODE, matches
 from panelspark.functions.expressions import named, one_of
-from panelspark.operators.keys import Rules, failing, first_per_key, passing, surplus_rows
-from panelspark.operators.quality import Check, Report, has_format, report_frame, run_checks
-from panelspark.session import concurrently
+from panelspark.operators.joins import Lookup
+from panelspark.operators.keys import (
+    Rules,
+    failing,
+    first_per_key,
+    passing,
+    summarise_keys,
+    surplus_rows,
+)
+from panelspark.operators.quality import (
+    Check,
+    Report,
+    has_format,
+    knowing_keys,
+    report_frame,
+    run_checks,
+)
+from panelspark.session import checkpoint, concurrently
 from panelspark.sources.raw import SEQUENCE, RawTable
 from panelspark.sources.warehouse import STAMP, Warehouse
 
@@ -35,7 +50,7 @@ class Source:
 
     ``columns`` gives the silver columns as SQL over the bronze ones. Rows outside ``selection``
     are simply not wanted; rows that break a rule, or repeat a key, go to quarantine. ``finish``
-    turns the first row of every key, and any further tables it needs, into the gold rows.
+    turns the first row of every key, and any further tables it needs, into one gold row per key.
     """
 
     name: str
@@ -70,12 +85,6 @@ class Source:
         """The selected rows that break a rule, with the ``reason``."""
         return failing(self.conform(bronze), {**self.silver_rules, **self.gold_rules})
 
-    def rejected(self, bronze: DataFrame) -> DataFrame:
-        """Every selected row that doesn't reach gold, with its ``reason`` and its ``copies``."""
-        repeats = surplus_rows(self.candidates(self.silver(bronze)), self.key, SEQUENCE)
-        unfit = self.unfit(bronze).selectExpr("*", "1L AS copies")
-        return unfit.unionByName(repeats.selectExpr("*", "'repeated_key' AS reason"))
-
     def load_silver(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The silver rows of a raw folder or of a prepared warehouse; nothing is written."""
         stored = published(spark, data_dir, "silver", self.name)
@@ -100,7 +109,7 @@ class Run:
     """Writes the layers of one or more sources into a warehouse, under one time stamp.
 
     With ``reuse_landed``, a bronze table that is already there is read instead of the raw data.
-    With ``keys_only``, only checks that guard a key can block a gold table.
+    ``blocks`` tells whether the failure of a check keeps a table from being published.
     """
 
     def __init__(
@@ -109,14 +118,14 @@ class Run:
         data_dir: str,
         output_dir: str | None = None,
         reuse_landed: bool = False,
-        keys_only: bool = False,
+        blocks: Callable[[Check], bool] = lambda check: check.critical,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.warehouse = Warehouse(spark, output_dir)
         self.blocked: list[str] = []
         self._reuse_landed = reuse_landed
-        self._keys_only = keys_only
+        self._blocks = blocks
 
     def write(self, layer: str, name: str, rows: DataFrame, year: str | None = "ano") -> DataFrame:
         """Replace a table with stamped rows, and read them back."""
@@ -169,7 +178,7 @@ class Run:
         staged = table.stage(self.warehouse.stamp(rows))
         stored = table.read(staged).drop(STAMP)
         failed = [result.check for result in self.check(layer, name, stored, checks).failures]
-        if any(check.guards_key if self._keys_only else check.critical for check in failed):
+        if any(map(self._blocks, failed)):
             log.error("%s/%s fails its checks and is not published", layer, name)
             self.blocked.append(name)
         else:
@@ -177,19 +186,29 @@ class Run:
         return stored
 
     def refine(self, source: Source, *others: Callable[[Run], DataFrame]) -> DataFrame:
-        """Take a source through all layers. ``others`` write the tables that finish its rows."""
+        """Take a source through all layers. ``others`` write the tables that finish its rows.
+
+        One shuffle by key serves the gold rows, both checks of the key, and the quarantine.
+        """
         bronze, *finishers = concurrently(
             lambda: self.bronze(source.raw), *(lambda write=write: write(self) for write in others)
         )
-
-        def silver_and_gold() -> DataFrame:
-            silver = self.write("silver", source.name, source.silver(bronze))
-            gold = source.gold(silver, *finishers)
-            return concurrently(
-                lambda: self.publish_checked("gold", source.name, gold, source.gold_checks),
-                lambda: self.check("silver", source.name, silver, source.silver_checks),
-            )[0]
-
-        return concurrently(
-            silver_and_gold, lambda: self.warehouse.quarantine(source.name, source.rejected(bronze))
-        )[0]
+        name, key = source.name, source.key
+        silver = self.write("silver", name, source.silver(bronze))
+        keys = checkpoint(summarise_keys(silver, key, SEQUENCE, source.gold_rules))
+        silver_keys, gold_keys = keys.selectExpr("count(*)", "count(first)").first()
+
+        def publish() -> DataFrame:
+            columns = (column if column in key else f"first.{column}" for column in silver.columns)
+            gold = source.finish(keys.where("fit > 0").select(*columns), *finishers)
+            checks = knowing_keys(source.gold_checks, key, gold_keys)
+            return self.publish_checked("gold", name, gold, checks)
+
+        def quarantine() -> None:
+            unfit = source.unfit(bronze).selectExpr("*", "1L AS copies")
+            repeats = surplus_rows(source.candidates(silver), Lookup(keys, key), SEQUENCE)
+            repeats = repeats.selectExpr("*", "'repeated_key' AS reason")
+            self.warehouse.quarantine(name, unfit.unionByName(repeats))
+
+        checks = knowing_keys(source.silver_checks, key, silver_keys)
+        return concurrently(publish, quarantine, lambda: self.check("silver", name, silver, checks))[0]

@@ -237,7 +237,7 @@ def municipality_targets(
 def municipality_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every municipality and year with its targets, schools, mean score and whole mean context."""
     students, lookups = concurrently(
-        lambda: checkpoint(context.load_students(spark, data_dir)),
+        lambda: context.reusable_students(spark, data_dir, without=["id_aluno"]),
         lambda: context.load_lookups(spark, data_dir),
     )
     measures = students.groupBy(*MUNICIPALITY_YEAR).agg(
@@ -250,9 +250,10 @@ def municipality_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish what all models read: two years, the frozen predictors and the targets.
 
-    Nulls stay, because each model must learn its filling from its own training rows.
+    Nulls stay, because each model must learn its filling from its own training rows. Stops if a
+    year is missing or a key repeats.
     """
     matrix = matrix_of(context.load_students(spark, data_dir, MODEL_YEARS), data_dir)
     checks = (*covers(MODEL_YEARS), *PANEL_CHECKS)
-    stored = Run(spark, data_dir, output_dir).publish_checked("model", MATRIX, matrix, checks)
+    stored = _publish(Run(spark, data_dir, output_dir), MATRIX, matrix, checks)
     return stored.select(*MATRIX_COLUMNS)

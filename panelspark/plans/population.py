@@ -12,9 +12,12 @@ from panelspark.operators.quality import Check, keyed_by, rule
 from panelspark.plans import census
 from panelspark.plans.census import ESTIMATE_YEARS, ESTIMATES, INCOMES, SHARES
 from panelspark.plans.layers import CODE_CHECK, Run, published
+from panelspark.plans.series_guards import BLOCK, GUARD_REPORT, run_guards
 from panelspark.session import checkpoint, concurrently
+from panelspark.sources import series as responses
 
 POPULATION = "populacao_municipios"
+COMPLETE_SERIES = "series_complete"
 MEASURES = ("populacao_residente", "area_km2", *SHARES, *INCOMES)
 
 
@@ -125,16 +128,29 @@ def yearly_jumps(population: DataFrame, limit_pct: float) -> DataFrame:
     return compared.select("*", *named(change_pct=change)).where(f"abs(change_pct) > {limit_pct}")
 
 
+def _accepted_series(run: Run) -> DataFrame:
+    saved = responses.read_responses(run.spark, run.data_dir)
+    run.warehouse.quarantine("series", responses.rejected_responses(saved))
+    return responses.flatten_responses(saved)
+
+
 def write_population(run: Run, limits: PopulationLimits = PopulationLimits()) -> DataFrame:
-    """Take the responses through all layers, and report what a reader should look at."""
-    series = run.land("series", "ano", lambda: census.load_series(run.spark, run.data_dir))
-    figures = checkpoint(census.municipal_figures(census.municipal_cells(series)))
+    """Take the responses through all layers and guards, and report what a reader should look at."""
+    series = run.land("series", "ano", lambda: _accepted_series(run))
+    cells = checkpoint(census.municipal_cells(series))
+    figures = checkpoint(census.municipal_figures(cells))
     silver = run.write("silver", POPULATION, population_by_year(figures))
-    checks = (*plausibility_checks(limits), *KEY_CHECKS)
     unlisted = population_by_year(figures.where("census IS NULL"))
     report = run.warehouse.report
+
+    def guard_and_publish() -> DataFrame:
+        findings = run_guards(run.warehouse, series, cells, figures, silver)
+        absent = sum(finding.findings for finding in findings if finding.status == BLOCK)
+        checks = (Check(COMPLETE_SERIES, "found", value=absent), *plausibility_checks(limits))
+        return run.publish_checked("gold", POPULATION, silver, (*checks, *KEY_CHECKS))
+
     return concurrently(
-        lambda: run.publish_checked("gold", POPULATION, silver, checks),
+        guard_and_publish,
         lambda: run.check("silver", POPULATION, silver, KEY_CHECKS),
         lambda: report("population_jumps", yearly_jumps(silver, limits.max_change_pct)),
         lambda: report(
@@ -155,3 +171,21 @@ def population_gold(
     so the year without an estimate stays null instead of borrowing another year's figure.
     """
     return write_population(Run(spark, data_dir, output_dir), limits)
+
+
+def population_guarded_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limits: PopulationLimits = PopulationLimits(),
+) -> DataFrame:
+    """Publish the population behind its guards, and tell what each found and what was published.
+
+    Only an absent year or category blocks the table, which then stays as it was. Rejected
+    responses, broken identities, missing areas and failed plausibility checks are reported.
+    """
+    run = Run(spark, data_dir, output_dir, blocks=lambda check: check.name == COMPLETE_SERIES)
+    write_population(run, limits)
+    rows = 0 if run.blocked else run.warehouse.table("gold", POPULATION).read().count()
+    findings = run.warehouse.table("reports", GUARD_REPORT).read().drop("absent")
+    return findings.select("*", *named(published=f"{not run.blocked}", published_rows=f"{rows}L"))

@@ -10,9 +10,18 @@ import pytest
 from panelspark.errors import LeakageError, SchemaError
 from panelspark.ml.learners import Boosting, Forest
 from panelspark.ml.model import Model
-from panelspark.models import agreement, expected_rate, importance, rate, rate_selection, scoring
+from panelspark.models import (
+    agreement,
+    expected_rate,
+    importance,
+    rate,
+    rate_selection,
+    scoring,
+    shortfall,
+)
 from panelspark.models.problems import YearlyProblem
 from panelspark.plans.panel import PREDICTORS
+from panelspark.session import literal_frame
 from tests import by_hand
 from tests.comparison import by_municipality
 
@@ -49,6 +58,8 @@ RUNS = {
     importance.permutation_importance: {"forest": FOREST},
     importance.shapley_attribution: {"forest": FOREST},
     importance.importance_concordance: {"forest": FOREST},
+    importance.binomial_model_explanation: {"boosting": BOOSTING},
+    shortfall.forecast_shortfall_ranking: {"learners": {"tuned": FOREST}},
 }
 
 
@@ -133,7 +144,7 @@ def test_model_comparison(runs, training):
 
 def test_the_default_search_draws_twenty_different_settings():
     drawn = rate_selection.draw_settings(rate_selection.SEARCH_SPACE, 20, seed=42)
-    assert len(set(drawn)) == 20
+    assert len({setting.forest(200) for setting in drawn}) == 20
     assert drawn == rate_selection.draw_settings(rate_selection.SEARCH_SPACE, 20, seed=42)
 
 
@@ -258,3 +269,41 @@ def test_every_two_modelling_lines_are_compared(runs):
     errors = found[found.measure == "rate_mae"]
     assert errors[["value_a", "value_b"]].stack().between(3, 25).all()
     np.testing.assert_allclose(errors.gap, (errors.value_a - errors.value_b).abs())
+
+
+def test_the_explained_chance_is_the_forecast_and_its_parts_add_up(runs):
+    found = runs.rows(importance.binomial_model_explanation).toPandas()
+    forecast = by_municipality(runs.rows(expected_rate.binomial_rate_model))
+    places, (base_value,) = found.groupby(["id_uf", "id_municipio"]), set(found.base_value)
+    assert len(found) == 17 * len(forecast) and found.notna().all(axis=None)
+    assert base_value == pytest.approx(forecast.predicted.mean() / 100)
+    np.testing.assert_allclose(100 * places.probability.max(), forecast.predicted)
+    np.testing.assert_allclose(base_value + places.contribution.sum(), places.probability.max())
+    leading = runs.report(importance.binomial_model_explanation, "leading_by_shapley").collect()
+    expected = found.contribution.abs().groupby(found.feature).mean().nlargest(15)
+    assert [row.shapley for row in leading] == pytest.approx(list(expected))
+    assert found.permutation[found.feature == leading[0].feature].min() > 0
+
+
+def test_shortfall_lists_and_their_quality_follow_from_the_forecast(runs, matrix):
+    job = shortfall.forecast_shortfall_ranking
+    found = by_municipality(runs.rows(job))
+    assert found.index.equals(matrix[matrix.ano == 2025].index) and set(found.model) == {"tuned"}
+    assert found.groupby("id_uf").state_top100.first().sum() == 100
+    listed = by_municipality(runs.report(job, "largest_shortfalls"))
+    assert set(listed.index) == set((found.meta - found.predicted).nlargest(20).index)
+    below = found[found.predicted < found.meta]
+    quality = runs.report(job, "shortfall_quality").first()
+    assert quality.precision == pytest.approx((below.taxa_realizada < below.meta).mean())
+
+
+def test_meeting_the_goal_exactly_is_no_shortfall_and_ties_go_by_code(spark):
+    rows = [(2, "b", 50.0, 40.0), (3, "a", 50.0, 40.0), (2, "c", 0.0, 0.0), (1, "d", None, 9.0)]
+    columns = "id_uf long, id_municipio string, meta double, predicted double"
+    found = shortfall.rank_shortfalls(literal_frame(spark, rows, columns)).orderBy("id_municipio")
+    assert [row[4:] for row in found.collect()] == [
+        (3, 10, True, 1, 1, 1),
+        (4, 10, True, 2, 2, 1),
+        (1, 0, False, None, 2, 1),
+        (2, None, None, None, 1, 0),
+    ]

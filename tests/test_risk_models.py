@@ -3,12 +3,15 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.ml.learners import Boosting, Forest
 from panelspark.ml.model import Model
-from panelspark.models import ablation, expected_rate, inputs, risk, risk_validation
+from panelspark.models import ablation, expected_rate, inputs, risk, risk_validation, student_scores
 from panelspark.models.roles import column_roles
+from panelspark.plans.context import load_cells
 from panelspark.plans.panel import GOAL_PREDICTORS, PREDICTORS
+from panelspark.session import checkpoint
 from tests import by_hand
 from tests.comparison import by_municipality
 
@@ -30,6 +33,7 @@ RUNS = {
     risk_validation.score_calibration: {},
     inputs.fold_assignment: {},
     inputs.student_feature_matrix: {},
+    student_scores.student_score_forecast: {"cut": 750},
 }
 
 
@@ -228,3 +232,25 @@ def test_each_target_bars_the_other(base):
     assert "ano" in column_roles(list(base), "label_alfabetizado", year_as_feature=True).numeric
     with pytest.raises(ValueError, match="dependencia_administrativa"):
         column_roles(list(base.drop(columns="dependencia_administrativa")), "label_proficiencia")
+
+
+def test_student_scores_are_those_of_the_exact_ridge_on_single_students(runs):
+    vectors = runs.rows(inputs.student_feature_matrix).toPandas()
+    known, later = (vectors[vectors.ano == year] for year in (2024, 2025))
+    features = [pd.DataFrame(np.stack(rows.features)) for rows in (known, later)]
+    optimum = by_hand.ridge_optimum(features[0], known.label_proficiencia, 1)
+    found = runs.rows(student_scores.student_score_forecast).toPandas().set_index("id_aluno")
+    expected = by_hand.with_intercept(features[1]) @ optimum
+    np.testing.assert_allclose(found.predicted[later.id_aluno], expected, rtol=1e-8)
+    assert (found.predicted_label == (found.predicted >= 750)).all()
+    quality = runs.report(student_scores.student_score_forecast, "student_score_quality").first()
+    assert quality.accuracy == pytest.approx((found.predicted_label == found.label_alfabetizado).mean())
+
+
+def test_flipping_held_out_labels_changes_no_kept_column(spark, warehouse):
+    cells = load_cells(spark, warehouse).selectExpr("*", "explode(array(false, true, true)) AS in_test")
+    cells = checkpoint(cells)
+    is_flipped = "in_test AND hash(id_municipio) % 2 = 0"
+    flipped = F.expr(f"IF({is_flipped}, alunos - alfabetizados, alfabetizados)")
+    kept = ablation.pruned_columns(cells)
+    assert ablation.pruned_columns(cells.withColumn("alfabetizados", flipped)) == kept
