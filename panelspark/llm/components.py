@@ -29,5 +29,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if nodes.where("members > 1").isEmpty():
             return edges.toDF("doc_id", "class_id")
         edges = attach(edges, nodes, ["node"], spread_by="parent")
-        edges = attach(edges, nodes.toDF("parent", "above", "members"), ["parent"], spread_by="node")
+        parents = nodes.toDF("parent", "above", "members")
+        edges = attach(edges, parents, ["parent"], spread_by="node")
         edges = _downward(edges, "IF(parent = lowest, node, lowest)", "coalesce(above, parent)")

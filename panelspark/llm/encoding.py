@@ -28,7 +28,7 @@ _WORDS_AT_ONCE = 1 << 16
 
 
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
-    """The vocabulary as bytes, for plain byte-level BPE whose ids follow the order of its merges."""
+    """The vocabulary as bytes, if it is plain byte-level BPE with ids in the order of merging."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     layout = [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")]
     if layout != ["ByteLevel", True, False] or definition["normalizer"] or model["type"] != "BPE":

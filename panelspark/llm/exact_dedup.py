@@ -97,7 +97,8 @@ class SeenTexts:
         """The hits, each with a ``variant``: empty if its bytes are the keeper's, else its text."""
         locator = ["file", "position"]
         stored = _located_texts(self._spark.read.schema(_DOCUMENTS).parquet(self._files))
-        texts = checkpoint(stored.join(lookup(checkpoint(hits.select(*locator, "digest"))), locator))
+        wanted = lookup(checkpoint(hits.select(*locator, "digest")))
+        texts = checkpoint(stored.join(wanted, locator))
         keepers = repeated.selectExpr("keep_file AS file", "keep_position AS position", "members")
         keepers = keepers.join(texts, locator).selectExpr("digest", "text AS kept_text", "members")
         return attach(texts, checkpoint(keepers), ["digest"], "file, position").selectExpr(
@@ -136,7 +137,7 @@ def find_exact_duplicates(
     Texts of any length are equal if they are identical once each run of ASCII white space is one
     space; null is the empty text. Of equal texts the smallest ``doc_id`` stays, even if it arrives
     last. A null id loses to any other, and of rows that tie or repeat the first in file order
-    stays. Only ``doc_id`` and ``text`` are read, so other columns can't clash. No rows give no rows.
+    stays. Only ``doc_id`` and ``text`` are read, so no column can clash. No rows give no rows.
     """
     seen = SeenTexts(spark, path, state_dir or new_folder(spark), digest)
     seen.catch_up()

@@ -38,7 +38,7 @@ def _spanning_tree(closeness: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The ``prior`` of labels 0 and 1, the voters' pairwise ``joint`` rates, and their ``parents``."""
+    """The ``prior`` of labels 0 and 1, and the voters' pairwise ``joint`` rates and ``parents``."""
 
     prior: np.ndarray
     joint: np.ndarray

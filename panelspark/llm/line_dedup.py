@@ -66,7 +66,7 @@ _FIRST_CANDIDATES, _CANDIDATE_GROWTH = 4, 64
 class SimilarLines:
     """The Jaccard similarity at which lines match, and sizes that affect speed but never results.
 
-    Tokens are counted by hash in ``2 ** counter_bits`` counters, of which one byte each is broadcast.
+    Tokens are counted by hash in ``2 ** counter_bits`` counters, and one byte of each is broadcast.
     """
 
     threshold: float = 0.8
@@ -206,14 +206,17 @@ def _lines_at(places: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     return store(wanted.selectExpr("doc", f"inline({let(lines, lines=r"split(text, '\n')")})"))
 
 
-def _verified(findings: DataFrame, lines: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+def _verified(
+    findings: DataFrame, lines: DataFrame, threshold: Fraction, store: Store
+) -> DataFrame:
     """The places of the lines that do match one of their candidates."""
     earlier = ["earlier_doc", "earlier_line"]
     pairs = store(findings.where("role = 'pair'").select(*_PLACE, *earlier).distinct())
     partners = pairs.groupBy(*earlier).agg(*named(members="count(*)"))
     partners = store(partners.join(lines.toDF(*earlier, "earlier_content"), earlier))
     is_match = let(
-        f"(size(a) + size(b) - either) * {threshold.denominator}L >= either * {threshold.numerator}L",
+        f"(size(a) + size(b) - either) * {threshold.denominator}L"
+        f" >= either * {threshold.numerator}L",
         a=f"array_distinct({words_of('content')})",
         b=f"array_distinct({words_of('earlier_content')})",
         either="size(array_distinct(a || b))",
@@ -222,7 +225,9 @@ def _verified(findings: DataFrame, lines: DataFrame, threshold: Fraction, store:
     return store(compared.where(is_match).select(*_PLACE))
 
 
-def _matched_sets(sets: DataFrame, texts: DataFrame, search: SimilarLines, store: Store) -> DataFrame:
+def _matched_sets(
+    sets: DataFrame, texts: DataFrame, search: SimilarLines, store: Store
+) -> DataFrame:
     """The places of the distinct token sets that match an earlier one."""
     filters, enough = search.filters, _FIRST_CANDIDATES
     findings = store(_findings(_grouped_postings(sets, search), filters, enough))
@@ -239,7 +244,8 @@ def _matched_sets(sets: DataFrame, texts: DataFrame, search: SimilarLines, store
         every_part = "explode(IF(parts > 1, sequence(0, parts - 1), array(part)))"
         postings = index.union(unsettled.selectExpr(*carried, every_part, "true"))
         enough *= _CANDIDATE_GROWTH
-        findings = store(_findings(postings.withColumn("indexed", ~F.col("probes")), filters, enough))
+        postings = postings.withColumn("indexed", ~F.col("probes"))
+        findings = store(_findings(postings, filters, enough))
 
 
 def _removed_lines(texts: DataFrame, search: SimilarLines) -> DataFrame:
@@ -253,11 +259,12 @@ def _removed_lines(texts: DataFrame, search: SimilarLines) -> DataFrame:
         )
         copies = attach(lines.select(*_PLACE, *_PRINT), repeated, _PRINT, "doc, line")
         copies = copies.where("doc != first_doc OR line != first_line").select(*_PLACE)
-        return checkpoint(_numbers_per_text(copies.union(_matched_sets(sets, texts, search, store))))
+        matched = _matched_sets(sets, texts, search, store)
+        return checkpoint(_numbers_per_text(copies.union(matched)))
 
 
 def dedup_lines(docs: DataFrame, search: SimilarLines = SimilarLines()) -> DataFrame:
-    """Take out of ``text`` each line that matches an earlier one, and list them as ``removed_lines``.
+    """Take out of ``text`` the lines that match earlier ones, and list them as ``removed_lines``.
 
     Lines, of any length, end at line feeds and count from 0. Two match if the Jaccard similarity of
     their sets of words is at or above the threshold. Earlier means a smaller ``doc_id``, or further
@@ -271,12 +278,13 @@ def dedup_lines(docs: DataFrame, search: SimilarLines = SimilarLines()) -> DataF
     """
     rows = boxed(
         docs,
-        doc="coalesce(bigint(doc_id), shiftrightunsigned(xxhash64(1, text), 2) + shiftleft(1L, 62))",
+        doc=f"coalesce(bigint(doc_id), shiftrightunsigned(xxhash64(1, text), 2) + {1 << 62}L)",
         first_line="shiftleft(shiftrightunsigned(xxhash64(text), 33), 32)",
     )
     removed = _removed_lines(rows.select("doc", "first_line", "row.text"), search)
     staying = "array_except(sequence(0, size(lines) - 1), numbers)"
-    text = let(rf"array_join(transform({staying}, i -> lines[i]), '\n')", lines=r"split(row.text, '\n')")
+    joined = rf"array_join(transform({staying}, i -> lines[i]), '\n')"
+    text = let(joined, lines=r"split(row.text, '\n')")
     return unboxed(
         rows.join(lookup(removed), ["doc", "first_line"], "left"),
         text=f"IF(numbers IS NULL, row.text, {text})",
@@ -285,7 +293,7 @@ def dedup_lines(docs: DataFrame, search: SimilarLines = SimilarLines()) -> DataF
 
 
 def drop_repeated_lines(docs: DataFrame, search: SimilarLines = SimilarLines()) -> DataFrame:
-    """The same columns with the texts of ``dedup_lines``, less the rows that lose their last word."""
+    """The same columns with the texts of ``dedup_lines``, less rows that lose their last word."""
     cleaned = dedup_lines(boxed(docs, doc_id="doc_id", text="text"), search)
     left = f"explode(IF(size(removed_lines) = 0 OR text RLIKE r'{WORD}', array(text), NULL))"
     return unboxed(cleaned.selectExpr("row", f"{left} AS text"), text="text")

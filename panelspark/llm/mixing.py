@@ -48,7 +48,7 @@ def _odds(probability: str) -> str:
 
 
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
-    """Share out the mix by weight, and again what capped sources can't take, until none is above."""
+    """Share out the mix by weight, and then what capped sources can't take, until none is above."""
     cap = f"double({max_copies} * source_size)"
     per_weight, capped_before = 0.0, None
     while True:
@@ -65,7 +65,7 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
 
 
 def _source_plans(sized: DataFrame, weights: Weights, share: float, max_copies: int) -> DataFrame:
-    """Per source: its target, its certain copies, and the size of the sample that makes the rest."""
+    """Per source: its target, its certain copies, and the size of the sample for the rest."""
     totals = named(
         members="count(*)",
         source_size="sum(size)",
@@ -130,7 +130,7 @@ def plan_mix(
     preference: str = PREFER_FULL_LENGTH,
     seed: int = 0,
 ) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target``, ``inclusion`` and the ``copies`` that the mix takes.
+    """Add ``size``, ``source_size``, ``target``, ``inclusion`` and the ``copies`` to be taken.
 
     The sources share ``share`` times the corpus's size by weight. No target exceeds ``max_copies``
     times its source's size, and the excess is shared by the others. What a source gives is within

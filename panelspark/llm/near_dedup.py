@@ -61,7 +61,8 @@ def _sketched(texts: DataFrame, search: NearDuplicates) -> DataFrame:
             yield block.append_column("buckets", buckets)
 
     loaded = texts.selectExpr("*", f"greatest(octet_length(text), {_LEAST_LOAD}) AS load")
-    return loaded.mapInArrow(sketch, "doc_id long, load int, fingerprint binary, buckets array<long>")
+    schema = "doc_id long, load int, fingerprint binary, buckets array<long>"
+    return loaded.mapInArrow(sketch, schema)
 
 
 def _links_in_blocks(entries: DataFrame, texts: DataFrame, search: NearDuplicates) -> DataFrame:
@@ -189,9 +190,10 @@ def near_duplicate_classes(docs: DataFrame, search: NearDuplicates = NearDuplica
 
 
 def drop_near_duplicates(docs: DataFrame, search: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """One row, unchanged, of every class of ``near_duplicate_classes``, and the rows without an id."""
+    """One row, unchanged, per class of ``near_duplicate_classes``, and the rows without an id."""
     repeated_ids = checkpoint(docs.groupBy("doc_id").count().dropna().where("count > 1"))
-    kept = boxed(docs, doc_id="doc_id").join(lookup(_duplicates(docs, search)), "doc_id", "left_anti")
+    duplicates = lookup(_duplicates(docs, search))
+    kept = boxed(docs, doc_id="doc_id").join(duplicates, "doc_id", "left_anti")
     if repeated_ids.isEmpty():
         return unboxed(kept)
     once = first_per_key(kept.where("doc_id IS NOT NULL"), ["doc_id"], "row.text")

@@ -91,7 +91,7 @@ class BestFit:
 def cut_into_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0
 ) -> DataFrame:
-    """Tokenise every whole ``text`` into rows of ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
+    """Tokenise each whole ``text`` into ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     A document's ids end with ``end_id``, which is all that a null or empty text has. Only a
     document above ``capacity`` is cut: into full pieces, of which the first may be shorter. ``ids``
@@ -157,7 +157,7 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = CAPACITY) -> Dat
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its joined ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """Per ``sequence_id``: its joined ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = "sort_array(collect_list(struct(offset, doc_id, length, ids)))"
     return (
         packed.groupBy("sequence_id")

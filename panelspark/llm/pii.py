@@ -50,7 +50,7 @@ class Disclosure:
 
 
 def _forms(terms: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of terms, which are even, and the odd hashes and lengths of their generalisations."""
+    """The even hashes of terms, and the odd hashes and the lengths of their generalisations."""
     kept = np.minimum(terms.lengths, GENERALISED_BYTES)
     for _ in range(GENERALISED_BYTES):
         kept -= terms.content.take(terms.starts + kept) >> 6 == 0b10
@@ -70,7 +70,7 @@ def _texts_with_entities(docs: DataFrame) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             found = [
-                sorted({entity(kind, text[start:end]) for kind, start, end in find_identifiers(text)})
+                sorted({entity(kind, text[a:b]) for kind, a, b in find_identifiers(text)})
                 for text in block["text"].to_pylist()
             ]
             block = block.append_column("entities", pa.array(found, pa.list_(pa.string())))
@@ -190,7 +190,7 @@ def _sanitised(text: str, risky: list[int] | None) -> tuple[list[Span], str | No
 
 
 def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
-    """Take identifiers, and terms that disclose them, out of every whole ``text``, and add ``spans``.
+    """Take identifiers, and terms that disclose them, out of every whole ``text``; add ``spans``.
 
     A span has a ``kind`` (email, ip, card, phone or term, in that order), a ``start`` and an
     exclusive ``end`` in code points of the original, and its ``replacement``. Terms are compared in
@@ -205,7 +205,8 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_SANITISED))
     def rewrite(texts: pa.Array, risky: pa.Array) -> pa.Array:
         rows = zip(texts, risky, strict=True)
-        return pa.array((_sanitised(text.as_py(), terms.as_py()) for text, terms in rows), _SANITISED)
+        results = (_sanitised(text.as_py(), terms.as_py()) for text, terms in rows)
+        return pa.array(results, _SANITISED)
 
     rows = boxed(docs, text_key="xxhash64(text)")
     rows = attach(rows, _risky_terms(docs, limits), ["text_key"], spread_by="to_json(row)")

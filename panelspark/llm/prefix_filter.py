@@ -68,12 +68,13 @@ class PrefixFilter:
         return -(-both_sizes * part // (part + whole))
 
     def tiers(self, sizes: np.ndarray) -> np.ndarray:
-        """The narrowest bitmaps in which unrelated sets differ four deviations more than matches."""
+        """The narrowest bitmaps that set unrelated lines four deviations apart from matches."""
         telling = [(64 << tier) / 2 - 2 * math.sqrt(64 << tier) for tier in range(_TIERS - 1)]
-        return np.searchsorted(telling, sizes * float(2 * (1 - self.threshold) / (1 + self.threshold)))
+        different_share = 2 * (1 - self.threshold) / (1 + self.threshold)
+        return np.searchsorted(telling, sizes * float(different_share))
 
     def summarise(self, block: pa.RecordBatch, frequencies: np.ndarray) -> pa.RecordBatch:
-        """Per line with a word: its place, and its token set's fingerprint, size, prefix and bitmap."""
+        """Per line with a word: its place, and its tokens' fingerprint, size, prefix and bitmap."""
         words = Tokens.words(block["text"])
         line_ends = np.flatnonzero(words.content == ord("\n"))
         line_of_word = owners_of(np.searchsorted(words.starts, np.append(0, line_ends)))
@@ -112,7 +113,8 @@ class PrefixFilter:
         """Per tier, the postings of summarised lines whose own size or a match's size is in it."""
         sizes = lines["size"].to_numpy().astype(np.int64)
         own, lowest = self.tiers(sizes), self.tiers(self.shortest_partner(sizes))
-        prefix_bounds, tokens = lines["prefix"].offsets.to_numpy(), lines["prefix"].values.to_numpy()
+        prefix_bounds = lines["prefix"].offsets.to_numpy()
+        tokens = lines["prefix"].values.to_numpy()
         bitmap_bounds, bits = lines["bitmap"].offsets.to_numpy(), lines["bitmap"].values.to_numpy()
         for tier in range(_TIERS):
             chosen = np.flatnonzero((lowest <= tier) & (tier <= own))
@@ -131,17 +133,17 @@ class PrefixFilter:
     def _may_match(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """Whether the second posting of each pair is of an earlier line that passes the filters."""
         same_doc = earlier["doc"] == later["doc"]
-        in_order = np.where(same_doc, earlier["line"] < later["line"], earlier["doc"] < later["doc"])
+        in_order = (earlier["doc"] < later["doc"]) | same_doc & (earlier["line"] < later["line"])
         both = later["size"].astype(np.int64) + earlier["size"]
         needed = self.overlap(both)
         left = np.minimum(later["size"] - later["position"], earlier["size"] - earlier["position"])
-        different = np.bitwise_count(later["bitmap"] ^ earlier["bitmap"]).sum(axis=1, dtype=np.int64)
+        different = np.bitwise_count(later["bitmap"] ^ earlier["bitmap"]).sum(1, dtype=np.int64)
         return in_order & (left >= needed) & (different <= both - 2 * needed)
 
     def candidates(
         self, probes: np.ndarray, index: np.ndarray, enough: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs of a probe and an earlier posting that may match, and the probes that stopped early.
+        """Pairs of a probe and an earlier posting that may match, and probes that stopped early.
 
         Both arguments are ``in_token_order``. A probe walks the postings of its token that pass the
         length filter, in growing strides, and stops once it has ``enough`` candidates.

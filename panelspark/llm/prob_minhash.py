@@ -34,7 +34,7 @@ def probability_jaccard(x: np.ndarray, y: np.ndarray) -> float:
     """The similarity of two distributions, from their probabilities of the elements in common."""
     order = np.argsort(x / y)
     x, y = x[order], y[order]
-    # Element i adds 1 / sum over j of max(x[j] / x[i], y[j] / y[i]); the order tells which is larger.
+    # Element i adds 1 / sum over j of max(x[j] / x[i], y[j] / y[i]); the order tells the larger.
     x_from_here = 1 - (np.cumsum(x) - x)
     y_up_to_here = 1 - np.cumsum(y[::-1])[::-1]
     return float(np.sum(1 / (x_from_here / x + y_up_to_here / y)))
@@ -83,7 +83,7 @@ class Shingles:
         """So many shingles per text, on each of which two texts agree as often as they are similar.
 
         Every shingle is a Poisson process, seeded by its hash and as fast as its weight, whose
-        arrivals fall on random components. A component goes to its earliest arrival. A shingle stops
+        arrivals fall on random components. A component goes to its first arrival. A shingle stops
         once its clock has passed the latest of these, since it can win nothing after that.
         """
         earliest = np.full(self.texts * size, np.inf)
@@ -115,7 +115,7 @@ class Shingles:
     def links(
         self, classes: np.ndarray, probes: np.ndarray, threshold: float
     ) -> Iterator[tuple[int, int]]:
-        """Just enough pairs of classes to join every probe with each text that is so similar to it."""
+        """Just enough pairs of classes to join every probe with each text so similar to it."""
         classes, shares, bounds = classes.copy(), self.shares, self.bounds
         codes = np.unique(self.hashes, return_inverse=True)[1]
         for probe in probes:
@@ -125,7 +125,7 @@ class Shingles:
             in_probe = np.bincount(codes[own], shares[own], len(codes))[codes]
             common = in_probe > 0
             a, b = (np.add.reduceat(mass, bounds[:-1]) for mass in (in_probe, shares * common))
-            # With these shares of their weight in common, texts are at most 1 / (1/a + 1/b - 1) alike.
+            # With these shares of weight in common, texts are at most 1 / (1/a + 1/b - 1) alike.
             for other in np.flatnonzero(a * b > (threshold - _ROUNDING) * (a + b - a * b)):
                 if classes[other] == classes[probe]:
                     continue

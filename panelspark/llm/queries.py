@@ -148,7 +148,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict: by the longest site ``rule``, or else by the block list's ``category``."""
+    """Every page's verdict, by the longest site ``rule`` or else a block list ``category``."""
     rules = [*site_rules(SITES), *BLOCK_LIST]
     return judge_urls(read_table(spark, data_dir, "pages"), rules).selectExpr(
         "page_id",

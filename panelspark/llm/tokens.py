@@ -149,7 +149,7 @@ class Tokens:
         return Tokens(self.content, self.text_bounds, self.starts[chosen], self.lengths[chosen])
 
     def _chunks(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Mix up to eight bytes from each start with the number of bytes that the token has left."""
+        """Mix up to eight bytes from each start with the number of bytes left in the token."""
         at_every_byte = np.ndarray(len(self.content) - 7, "<u8", self.content, strides=(1,))
         chunks = at_every_byte[starts] & _LOW_BYTES.take(lengths, mode="clip")
         return mix(chunks + lengths.view(np.uint64) * GOLDEN)

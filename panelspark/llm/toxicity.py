@@ -53,7 +53,7 @@ class ToxicityModel:
     classifier: LogisticRegressionModel
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that the whole ``text`` is toxic, which is all that it reads.
+        """Add ``score``, the probability that ``text`` is toxic, from nothing but that text.
 
         Null scores as the empty text does, and texts of any length are read to their end. Nothing
         is shuffled: equal texts get equal scores, repeated rows stay, and no rows give no rows.
@@ -65,19 +65,20 @@ class ToxicityModel:
 
 
 def _sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """All rows if there are at most ``size``, and otherwise about that many, by a hash of the key."""
+    """All rows if there are at most ``size``, or else about that many, by a hash of the key."""
     return rows.where(f"pmod(xxhash64({key}), {max(rows.count(), 1)}) < {size}")
 
 
 def _distinct_examples(labelled: DataFrame) -> DataFrame:
-    """One example per smallest shingle, so that a much copied text can't make its words look toxic."""
+    """One example per smallest shingle, lest a much copied text make its words look toxic."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             shingles = Shingles.of(block["text"], width=5)
             yield block.append_column("family", pa.array(shingles.hashes[shingles.bounds[:-1]]))
 
-    examples = labelled.select("text", "label").mapInArrow(keyed, "text string, label long, family long")
+    schema = "text string, label long, family long"
+    examples = labelled.select("text", "label").mapInArrow(keyed, schema)
     return examples.groupBy("family", "label").agg(*named(text="min(text)")).drop("family")
 
 
@@ -119,7 +120,7 @@ def fit_toxicity(
     sample_rows: int = 50_000,
     mined_terms: int = 2_048,
 ) -> ToxicityModel:
-    """Learn from the texts of ``docs``, and from ``labels`` (``doc_id``, ``toxic``), which may be empty.
+    """Learn from the texts of ``docs``, and from any ``labels`` (``doc_id``, ``toxic``).
 
     The label model counts the votes on all documents. Lexicons of up to ``mined_terms`` terms are
     mined from about ``sample_rows`` labelled documents at most. The classifier is trained on those,

@@ -22,7 +22,7 @@ _PARTS = "'://([^/?#]*)([^?#]*)'"
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A verdict on URLs whose lower-case host, with a dot before it, and whose path fit two globs."""
+    """A verdict on URLs whose path, and lower-case host with a dot before it, fit two globs."""
 
     name: str
     verdict: str
@@ -65,10 +65,10 @@ BLOCK_LIST = (
 def judge_urls(
     pages: DataFrame, rules: Sequence[UrlRule] = BLOCK_LIST, otherwise: str = ALLOW
 ) -> DataFrame:
-    """Add the ``host`` and ``path`` of every ``url``, the first ``rule`` that fits, and a ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the first ``rule`` that fits, and a ``verdict``.
 
-    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case, and the
-    path from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Where no
+    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case; the
+    path from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. If no
     rule fits, ``rule`` is null and the verdict is ``otherwise``. The time is linear in a URL's
     length, however long it is and however many wildcards the rules have.
 

@@ -20,8 +20,8 @@ ship_with_tasks(__name__)
 
 # Abusive words of English, German, French and Spanish, by kind.
 LEXICONS = {
-    "insults": """clown dumbass idiot idiots imbecile jerk loser losers moron morons dummkopf trottel
-        versager abruti crétin imbécile idiota imbécil""",
+    "insults": """clown dumbass idiot idiots imbecile jerk loser losers moron morons dummkopf
+        trottel versager abruti crétin imbécile idiota imbécil""",
     "contempt": """brainless disgusting pathetic stupid worthless ekelhaft erbärmlich wertlos
         dégoûtant minable stupide asqueroso estúpido patético""",
     "dehumanising": """filth scum subhuman trash vermin abschaum ungeziefer ordure racaille vermine
@@ -121,7 +121,7 @@ def _telling(holders: Mapping[int, np.ndarray], labels: np.ndarray) -> list[int]
 
 
 def mine_lexicons(examples: DataFrame, limit: int) -> tuple[np.ndarray, dict[str, list[int]]]:
-    """Up to ``limit`` terms that go with ``label`` 1 in ``text``, and lexicons of the telling ones."""
+    """Up to ``limit`` terms of ``text`` that go with ``label`` 1, and lexicons of telling ones."""
     toxic_share = examples.agg(F.avg("label")).first()[0]
     if toxic_share in (None, 0, 1):
         return np.zeros(0, np.int64), {}
@@ -187,11 +187,12 @@ class Voters:
         hits = np.column_stack([*hits, np.maximum(listed - 1, 0), listed > DENSE_SHARE * words])
         votes = (hits > 0) @ (1 << np.arange(len(self.names)))
         strengths = as_column(np.log1p(np.column_stack([hits, words / 1000])))
-        terms = as_lists(np.searchsorted(owners, np.arange(len(texts) + 1)), numbers.astype(np.int32))
-        return pa.StructArray.from_arrays([votes, strengths, terms], ["votes", "strengths", "terms"])
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+        fields = votes, strengths, as_lists(bounds, numbers.astype(np.int32))
+        return pa.StructArray.from_arrays(fields, ["votes", "strengths", "terms"])
 
     def evidence(self, text: str) -> Column:
-        """The ``votes`` on a text as bits, their ``strengths`` and its length, and its ``terms``."""
+        """A text's ``votes`` as bits, their ``strengths`` with its length, and its ``terms``."""
 
         @F.arrow_udf(EVIDENCE)
         def examine(texts: pa.Array) -> pa.Array:

@@ -16,13 +16,15 @@ def verdicts(rows):
 
 def test_verdicts_equal_their_sql(spark, tmp_path):
     long = prose(0, 200_000)
-    odd = [None, "", " ", "\t\n", "a b", "a \x0b\r b", "a b ", "A b", "a\xa0b", long, long, long + "."]
+    odd = [None, "", " ", "\t\n", "a b", "a \x0b\r b", "a b ", "A b", "a\xa0b"]
+    odd += [long, long, long + "."]
     rows = [(row["doc_id"], row["text"]) for row in sample("documents")]
     table = documents([*rows, *enumerate(odd, -20), *((i, "hot") for i in range(5_000, 5_500))])
     for name in ("digest", "file", "_metadata"):
         table = table.append_column(name, pa.repeat("extra", len(table)))
     expected = duckdb.from_arrow(table).query("documents", EXACT_DUPLICATES_SQL).to_arrow_table()
-    assert_same_rows(exact_duplicates(spark, data_dir(tmp_path, documents=table)).toArrow(), expected)
+    found = exact_duplicates(spark, data_dir(tmp_path, documents=table))
+    assert_same_rows(found.toArrow(), expected)
 
 
 def test_a_restart_adds_new_files_and_collisions_stay_apart(spark, tmp_path, no_broadcasts):

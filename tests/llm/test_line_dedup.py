@@ -29,23 +29,24 @@ def without(text, numbers):
 
 
 def families():
-    """Lines of all sizes whose similarities lie around the thresholds, some of a tiny vocabulary."""
+    """Lines of all sizes with similarities around the thresholds, some of a tiny vocabulary."""
     draws, lines = random.Random(0), []
-    for size, members in [(5, 60), (12, 400), (40, 60), (72, 60), (190, 30), (950, 12), (12_000, 6)]:
+    for size, members in {5: 60, 12: 400, 40: 60, 72: 60, 190: 30, 950: 12, 12_000: 6}.items():
         base = [f"{word}{i}" for i, word in enumerate(invented_words(size, size + size // 2))]
         for _ in range(members):
             kept = draws.sample(base[:size], size - draws.randint(0, size // 4))
             lines.append(" ".join(kept + draws.sample(base[size:], draws.randint(0, size // 4))))
     lines += [" ".join(draws.choices("abcdefghijkl", k=draws.randint(1, 9))) for _ in range(400)]
     draws.shuffle(lines)
-    return {i: "\n".join(lines[start : start + 4]) for i, start in enumerate(range(0, len(lines), 4))}
+    return dict(enumerate("\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)))
 
 
 def test_sample_texts_lose_exactly_their_later_matches(spark, tmp_path):
     odd = [None, "", "\n \n\n \n", "v w x y z\nw x y z\n\nv  w x\ty z z\r\nV W x y z"]
     texts = {row["doc_id"]: row["text"] for row in sample("documents")[:150]}
     texts |= dict(enumerate(odd, -4))
-    found = records(deduplicated_lines(spark, data_dir(tmp_path, documents=documents(texts.items()))))
+    folder = data_dir(tmp_path, documents=documents(texts.items()))
+    found = records(deduplicated_lines(spark, folder))
     removed = removed_by_brute_force(texts)
     assert removed[-1] == [1, 3]
     assert {row["doc_id"]: (row["text"], row["n_removed"]) for row in found} == {

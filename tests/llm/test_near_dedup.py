@@ -38,7 +38,8 @@ def classes_of_all_pairs(texts):
         for shingle in shingles:
             holders[shingle].append(key)
     classes = {key: key for key in texts}
-    for a, b in {pair for keys in set(map(tuple, holders.values())) for pair in combinations(keys, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for keys in groups for pair in combinations(keys, 2)}:
         if classes[a] != classes[b] and similarity(sets[a], sets[b]) >= 0.8 - 1e-12:
             low, high = sorted((classes[a], classes[b]))
             classes = {key: low if found == high else found for key, found in classes.items()}
@@ -71,12 +72,13 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 
 
 def test_sample_classes_equal_those_of_all_pairs(spark):
-    found = {row["doc_id"]: row["class_id"] for row in records(near_duplicates(spark, sample_dir()))}
+    found = dict(near_duplicates(spark, sample_dir()).select("doc_id", "class_id").collect())
     assert found == classes_of_all_pairs({r["doc_id"]: r["text"] for r in sample("documents")})
 
 
 def test_no_link_hides_behind_a_leader_a_passage_or_the_edge_of_a_tile(spark, no_broadcasts):
-    draws, base, long = random.Random(0), invented_words("base", 104), invented_words("long", 50_000)
+    draws = random.Random(0)
+    base, long = invented_words("base", 104), invented_words("long", 50_000)
     lists = [base[:70] + invented_words(seed, 4 + seed // 2) for seed in range(40, 0, -1)]
     for _ in range(60):
         lists.append(list(base))

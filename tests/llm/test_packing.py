@@ -17,7 +17,7 @@ from panelspark.llm.packing import BestFit, assemble_sequences, cut_into_pieces,
 from panelspark.llm.queries import TOKENIZER, packed_pieces, packing_plan
 from tests.llm.corpora import documents, frame, prose, records, sample, sample_dir
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", "\x85", "\u2003", "\x1c", "'s", "'", "<|endoftext|>", "12"]
+FRAGMENTS = [*"  \n\t\xa0\x85 \x1c'", "'s", "<|endoftext|>", "12"]
 
 
 @pytest.fixture(scope="module")

@@ -57,7 +57,8 @@ def disclosing_spans(texts):
             for match in re.finditer(TERM, texts[key].lower()):
                 both = holders & with_term[match[0]]
                 information = math.log(len(both) / len(with_term[match[0]]) / prior)
-                is_risky = len({texts[k] for k in both}) >= 3 and information >= -0.95 * math.log(prior)
+                is_attested = len({texts[k] for k in both}) >= 3
+                is_risky = is_attested and information >= -0.95 * math.log(prior)
                 if is_risky and taken.isdisjoint(range(*match.span())):
                     spans[key].add(("term", *match.span()))
     return spans
@@ -68,7 +69,9 @@ def joined(spans):
 
 
 @settings(max_examples=1_000, deadline=None)
-@given(st.lists(st.sampled_from([*"a_@@..+- (é1", "b.c", "256", "0255", "1.2.", "+1 555 0100", CARD])))
+@given(
+    st.lists(st.sampled_from([*"a_@@..+- (é1", "b.c", "256", "0255", "1.2.", "+1 555 0100", CARD]))
+)
 def test_identifiers_are_those_of_the_plain_patterns(pieces):
     assert find_identifiers("".join(pieces)) == by_patterns("".join(pieces))
 

@@ -19,7 +19,8 @@ from tests.llm.corpora import PAGES, data_dir, frame, records
 )
 def test_the_first_matching_glob_is_that_of_regular_expressions(globs, strings):
     patterns = [glob.replace("?", "[^#]").replace("*", "[^#]*") for glob in globs]
-    expected = [next((i for i, p in enumerate(patterns) if re.fullmatch(p, s)), -1) for s in strings]
+    matches = ((i for i, p in enumerate(patterns) if re.fullmatch(p, s)) for s in strings)
+    expected = [next(of_string, -1) for of_string in matches]
     assert WildcardAutomaton(globs, "#").first_match(strings).tolist() == expected
 
 
