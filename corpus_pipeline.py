@@ -31,17 +31,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row, of the smallest id, per group of near duplicates. Texts without words are one group."""
+    """The row of the smallest id per group of near duplicates. Blank texts are one group."""
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it: up to three times, and never if it has no words."""
+    """Every document as often as the mix takes it: up to three times, and never if it is blank."""
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row, repeats included. A null text is its end token alone."""
+    """The place of every piece of every row, repeats included. Null is an end token alone."""
     return packing_plan(docs)
 
 
@@ -57,7 +57,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents.parquet``, writing each as Parquet and reading it back.
 
-    Stages become the tables ``corpus/NAME`` of the warehouse at ``output_dir``, or else of a new one
+    Stages become the tables ``corpus/NAME`` of the warehouse at ``output_dir``, or of a new one
     in the shared folder. A rerun with the same ``output_dir`` goes on after the last stage that was
     published. Extra columns pass through to the last stage, and no documents give no rows.
     """
