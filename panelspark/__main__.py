@@ -29,7 +29,8 @@ def score(
     spark: SparkSession, data_dir: str, output_dir: str, model: str = LITERACY_MODEL
 ) -> DataFrame:
     """Score the table or file at DATA_DIR with a model that is saved in OUTPUT_DIR."""
-    return score_dataset(spark, Warehouse(spark, output_dir).model_path(model), data_dir, output_dir)
+    model_dir = Warehouse(spark, output_dir).model_path(model)
+    return score_dataset(spark, model_dir, data_dir, output_dir)
 
 
 def unused_folders(spark: SparkSession, data_dir: str) -> DataFrame:

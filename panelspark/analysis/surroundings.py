@@ -76,5 +76,7 @@ def territory_context_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         by_dimension(cells, REGION | STATE)
         .groupBy("dimension", "group_name", "regiao")
-        .agg(*named(alunos="sum(alunos)", literate_share="sum(alfabetizados) / sum(alunos)", **means))
+        .agg(
+            *named(alunos="sum(alunos)", literate_share="sum(alfabetizados) / sum(alunos)", **means)
+        )
     )

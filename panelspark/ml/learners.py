@@ -196,7 +196,8 @@ class Boosting:
             checkpointInterval=TREES_PER_CHECKPOINT,
         )
         with training.cached_vectors() as rows:
-            fitted = booster.fit(rows.selectExpr("features", _BOTH_CLASSES) if self.logistic else rows)
+            labelled = rows.selectExpr("features", _BOTH_CLASSES) if self.logistic else rows
+            fitted = booster.fit(labelled)
         # The classifier's margin is half the log odds.
         weight = 2.0 if self.logistic else 1.0
         return Model(0.0, training.features, (), [fitted], weight, self.logistic, asdict(self))

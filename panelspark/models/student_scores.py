@@ -25,7 +25,7 @@ SCORE, LITERATE = TARGETS
 
 
 def _ridge(cells: DataFrame, entries: Sequence[str]) -> Model:
-    """Students of a cell share their features, so its weighted mean score gives the same optimum."""
+    """Students of a cell share their features, so its weighted mean gives the same optimum."""
     rows = cells.selectExpr(*entries, "mean_score AS label", "double(alunos) AS weight")
     weight, mean = rows.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)").first()
     squares = rows.selectExpr(f"sum(weight * pow(label - {literal(mean)}, 2))").first()[0]
@@ -45,7 +45,8 @@ def student_score_forecast(
     entries, _ = learn_student_features(cells, SCORE)
     entries = {f"entry_{place}": sql for place, sql in enumerate(entries.values())}
     cells = checkpoint(cells.select(*CELL, "alunos", *named(**entries)))
-    scores = students.where(f"ano = {TRAIN_YEAR}").groupBy(*CELL).agg(*named(mean_score=f"avg({SCORE})"))
+    known = students.where(f"ano = {TRAIN_YEAR}")
+    scores = known.groupBy(*CELL).agg(*named(mean_score=f"avg({SCORE})"))
     model = _ridge(checkpoint(cells.join(scores, list(CELL))), list(entries))
 
     expected = model.predict(cells.where(f"ano = {TEST_YEAR}")).select(*CELL, "alunos", "predicted")

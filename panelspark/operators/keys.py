@@ -66,7 +66,7 @@ def failing(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def summarise_keys(rows: DataFrame, key: Sequence[str], sequence: str, rules: Rules) -> DataFrame:
-    """Per key, the number of ``fit`` rows, which meet the rules, and the ``first`` of them, or null."""
+    """Per key, the number of ``fit`` rows, which meet the rules, and the ``first`` of them."""
     others = ", ".join(name for name in rows.columns if name not in key)
     first = f"min_by(struct({others}), IF({_meets(rules)}, {sequence}, NULL))"
     return rows.groupBy(*key).agg(*named(fit=f"count_if({_meets(rules)})", first=first))
@@ -78,7 +78,8 @@ def surplus_rows(rows: DataFrame, summary: Lookup, sequence: str) -> DataFrame:
     ``summary`` is checkpointed from ``summarise_keys``, and only its repeated keys are joined. Rows
     with one ``sequence`` number must be copies of each other.
     """
-    repeated = summary.rows.where("fit > 1").selectExpr(*summary.key, "fit", f"first.{sequence} AS _won")
+    winner = f"first.{sequence} AS _won"
+    repeated = summary.rows.where("fit > 1").selectExpr(*summary.key, "fit", winner)
     return (
         join_back(rows, Lookup(repeated, summary.key), size="fit", spread_by=sequence)
         .where("_won IS NOT NULL")

@@ -27,7 +27,7 @@ class Check:
     - ``min_count``: the fewest rows allowed.
     - ``years``: the years that must be present.
     - ``not_null``: nothing.
-    - ``unique``: the number of distinct keys, if it is known, which saves a shuffle. Nulls are equal
+    - ``unique``: the number of distinct keys, if known, which saves a shuffle. Nulls are equal
       to each other in a key.
     - ``regex``: a pattern that the whole value must match.
     - ``range``: the lowest and highest value allowed. A column of nothing but nulls fails too.

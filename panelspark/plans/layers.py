@@ -211,4 +211,5 @@ class Run:
             self.warehouse.quarantine(name, unfit.unionByName(repeats))
 
         checks = knowing_keys(source.silver_checks, key, silver_keys)
-        return concurrently(publish, quarantine, lambda: self.check("silver", name, silver, checks))[0]
+        check_silver = partial(self.check, "silver", name, silver, checks)
+        return concurrently(publish, quarantine, check_silver)[0]

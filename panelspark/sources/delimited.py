@@ -63,12 +63,13 @@ def files_in_table(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def cut_at_lines(files: DataFrame, size: int = BYTES_PER_PIECE) -> DataFrame:
-    """Cut each ``content`` after the first line feed of every range of bytes, before it is decoded."""
+    """Cut each ``content``, still undecoded, after the first line feed of every range of bytes."""
     to_line_end = rf"instr(decode(substr(bytes, at + 1, {size}), 'ISO-8859-1'), '\n')"
     pieces = let(
         "transform(ends, (end, i) -> substr(bytes, starts[i] + 1, end - starts[i]))",
         bytes="coalesce(content, X'')",
-        gaps=f"transform(sequence({size}, greatest(length(bytes), {size}), {size}), at -> {to_line_end})",
+        ranges=f"sequence({size}, greatest(length(bytes), {size}), {size})",
+        gaps=f"transform(ranges, at -> {to_line_end})",
         cuts=f"filter(transform(gaps, (gap, i) -> {size} * (i + 1) + gap), (_, i) -> gaps[i] > 0)",
         starts="array(0) || cuts",
         ends="cuts || array(length(bytes))",
@@ -90,9 +91,11 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The pieces of every file below a folder. Files may be of any size, and nothing is shuffled."""
+    """The pieces of every file below a folder. Files may be of any size; nothing is shuffled."""
     lines = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start = 0 AS starts_file", "binary(value) AS line"
+        "_metadata.file_path",
+        "_metadata.file_block_start = 0 AS starts_file",
+        "binary(value) AS line",
     )
     return lines.mapInArrow(_join_lines, "source_file string, is_head boolean, content binary")
 

@@ -130,7 +130,7 @@ class Table:
         self._extend((f for f in self._folders() if _partition(f) not in touched), staged)
 
     def append(self, rows: DataFrame, batch: int, instead_of: Collection[str] = ()) -> None:
-        """Add a streaming batch's rows, perhaps in the place of some files. A replay adds nothing."""
+        """Add a streaming batch's rows, perhaps in place of some files. A replay adds nothing."""
         if self.has_batch(batch):
             return
         kept = set(self._folders())

@@ -1,7 +1,7 @@
 """Keeping the first-delivered row of every key in a stored table, whenever that row arrives.
 
 The stream's state knows the first row of each key, so new keys and losing resends need no look at
-the table. Only a late row that wins has its rival looked up, and only the rival's file is rewritten.
+the table. Only a late row that wins has its rival looked up, and only that one's file is rewritten.
 """
 
 from __future__ import annotations
@@ -56,7 +56,8 @@ def find_changes(table: Table, winners: DataFrame, key: Sequence[str]) -> Change
     """
     winners = checkpoint(winners)
     added, late = winners.drop(_RIVAL_UP_TO), winners.dropna(subset=_RIVAL_UP_TO)
-    years, *numbers = late.agg(F.collect_set(table.year), F.min(SEQUENCE), F.max(_RIVAL_UP_TO)).first()
+    reach = F.collect_set(table.year), F.min(SEQUENCE), F.max(_RIVAL_UP_TO)
+    years, *numbers = late.agg(*reach).first()
     if not years:
         return Changes(added, added.limit(0).withColumn(FILE, F.lit("")))
     stored = table.read(located=True).where(F.col(table.year).isin(years))

@@ -167,7 +167,8 @@ def test_a_validated_error_is_that_of_the_same_forest_refitted_on_the_fold(spark
     training = problem.training_set(rows.where("fold <> 2"))
     for name, forest in forests.items():
         refitted = forest(training).predict(rows.where("fold = 2"))
-        assert found[name] == pytest.approx(refitted.selectExpr("avg(abs(predicted - y))").first()[0])
+        (error,) = refitted.selectExpr("avg(abs(predicted - y))").first()
+        assert found[name] == pytest.approx(error)
     assert found["small"] != pytest.approx(found["large"])
 
 
@@ -206,7 +207,9 @@ def test_shuffling_moves_every_value_exactly_once(rows):
 def exact_shapley_values(model, rows, training, predictors):
     """From the mean prediction of every coalition of predictors over all training rows."""
     coalitions = rows.selectExpr("*", f"explode(sequence(0, {2 ** len(predictors) - 1})) AS known")
-    mixed = (f"IF(getbit(known, {i}) = 1, own.{p}, other.{p}) AS {p}" for i, p in enumerate(predictors))
+    mixed = (
+        f"IF(getbit(known, {i}) = 1, own.{p}, other.{p}) AS {p}" for i, p in enumerate(predictors)
+    )
     copies = coalitions.alias("own").crossJoin(training.alias("other"))
     scored = model.predict(copies.selectExpr("own.unit", "known", *mixed))
     worth = scored.groupBy("unit", "known").avg("predicted").toPandas()

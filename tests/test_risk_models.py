@@ -244,11 +244,13 @@ def test_student_scores_are_those_of_the_exact_ridge_on_single_students(runs):
     np.testing.assert_allclose(found.predicted[later.id_aluno], expected, rtol=1e-8)
     assert (found.predicted_label == (found.predicted >= 750)).all()
     quality = runs.report(student_scores.student_score_forecast, "student_score_quality").first()
-    assert quality.accuracy == pytest.approx((found.predicted_label == found.label_alfabetizado).mean())
+    is_right = found.predicted_label == found.label_alfabetizado
+    assert quality.accuracy == pytest.approx(is_right.mean())
 
 
 def test_flipping_held_out_labels_changes_no_kept_column(spark, warehouse):
-    cells = load_cells(spark, warehouse).selectExpr("*", "explode(array(false, true, true)) AS in_test")
+    sides = "explode(array(false, true, true)) AS in_test"
+    cells = load_cells(spark, warehouse).selectExpr("*", sides)
     cells = checkpoint(cells)
     is_flipped = "in_test AND hash(id_municipio) % 2 = 0"
     flipped = F.expr(f"IF({is_flipped}, alunos - alfabetizados, alfabetizados)")

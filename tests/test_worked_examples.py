@@ -143,7 +143,11 @@ FROM_RAW = {
     "census_identity_checks": (
         "true",
         "check_name comparable violations largest_gap status",
-        [("income", 2, 1, 100, "ERROR"), ("sewage", 1, 0, None, "OK"), ("situation", 2, 1, 1, "WARN")],
+        [
+            ("income", 2, 1, 100, "ERROR"),
+            ("sewage", 1, 0, None, "OK"),
+            ("situation", 2, 1, 1, "WARN"),
+        ],
     ),
 }
 
@@ -164,7 +168,8 @@ FROM_WAREHOUSE = {
     ),
     "municipality_targets": (
         "ano > 2023",
-        "ano taxa_realizada nivel_realizado risco_educacional risco_nao_atingir_meta esforco_pactuado",
+        "ano taxa_realizada nivel_realizado risco_educacional risco_nao_atingir_meta"
+        " esforco_pactuado",
         [
             (2024, 40, 0, 1, 1, 15),
             (2024, 50, 1, 0, 0, 10),
@@ -260,7 +265,11 @@ FROM_WAREHOUSE = {
     "context_column_profile": (
         IDHM,
         "ano null_band distinct_values modal_share status",
-        [(2023, "0%", 1, 1, "constant"), (2024, "0%", 3, 2 / 3, "ok"), (2025, "30-100%", 2, 0.5, "ok")],
+        [
+            (2023, "0%", 1, 1, "constant"),
+            (2024, "0%", 3, 2 / 3, "ok"),
+            (2025, "30-100%", 2, 0.5, "ok"),
+        ],
     ),
     "context_distribution_profile": (
         "feature = 'ctx_atlas_indice_gini'",
@@ -286,14 +295,22 @@ FROM_WAREHOUSE = {
     "feature_selection": (
         "feature IN ('ctx_atlas_idhm', 'ctx_atlas_indice_gini', 'ctx_inep_mun_meta')",
         "decision null_pct representative group_size",
-        [("keep", 0, RATE_LAG, 4), ("missing", THIRD / 2, None, None), ("redundant", 0, RATE_LAG, 4)],
+        [
+            ("keep", 0, RATE_LAG, 4),
+            ("missing", THIRD / 2, None, None),
+            ("redundant", 0, RATE_LAG, 4),
+        ],
     ),
     "context_spearman_matrix": (
         "feature_a = 'ctx_atlas_idhm' AND feature_b RLIKE 'gini|area'",
         "n rho",
         [(2, -1), (3, 0.5)],
     ),
-    "source_correlation_blocks": ("source_b = 'atlas'", "pairs max_abs_rho strong_pairs", [(1, 1, 1)]),
+    "source_correlation_blocks": (
+        "source_b = 'atlas'",
+        "pairs max_abs_rho strong_pairs",
+        [(1, 1, 1)],
+    ),
     "indicator_pearson_matrix": ("n > 0", "indicator_b n r", [("indice_gini", 2, -1)]),
     "literacy_by_group": (
         "ano = 2024 AND dimension = 'rede'",
