@@ -37,10 +37,10 @@ PATTERNS = {
     "masked_word": r"(?i)\b(?:f\*+c?k|sh[*!1]t|b[*!1]tch|1d[i1][o0]t|id[i1]0t|m0r[o0]n|l0s[e3]r)",
     "shouting": r"[A-Z]{3,} [A-Z]{3,}!!",
 }
-# A term is a word, or its stem of so many bytes; its last bits say which, with 0 for a word.
-STEM_BYTES = (4, 5, 6, 7)
-_KIND = 0b111
-WORD_VOTERS = 5
+# A term is a word, or a stem: the first bytes of a longer word. The last bit of its hash says which.
+STEM_BYTES = range(4, 8)
+_IS_STEM = 1
+WORD_VOTERS, STEM_VOTERS = 5, 4
 DENSE_SHARE = 0.003
 # Values of the G statistic: beyond chance among millions of terms, and among the few left to try.
 _CERTAIN, _SIGNIFICANT = 40, 20
@@ -49,13 +49,13 @@ EVIDENCE = "votes long, strengths array<double>, terms array<int>"
 
 
 def _terms(tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of term: the texts that its occurrences are in, and their hashes."""
+    """For words and each size of stem: the texts that they occur in, and their hashes."""
     owners = owners_of(tokens.bounds)
-    yield owners, tokens.hashes() & ~_KIND
+    yield owners, tokens.hashes() & ~_IS_STEM
     for size in STEM_BYTES:
-        long_enough = tokens.lengths >= size
-        stems = tokens.select(long_enough)
-        yield owners[long_enough], stems.hashes(np.full_like(stems.lengths, size)) & ~_KIND | size
+        longer = np.flatnonzero(tokens.lengths > size)
+        owners, tokens = owners[longer], tokens.select(longer)
+        yield owners, tokens.hashes(np.full_like(tokens.lengths, size)) | _IS_STEM
 
 
 def _occurrences(tokens: Tokens, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -107,17 +107,19 @@ def _g_statistic(labels: np.ndarray, toxic_share: float) -> float:
 
 
 def _telling(holders: Mapping[int, np.ndarray], labels: np.ndarray) -> list[int]:
-    """The terms, strongest first, that are certain or tell of examples that stronger ones don't."""
+    """The terms, strongest first, that are certain or tell of examples that certain ones don't."""
     strength = {term: _g_statistic(labels[texts], labels.mean()) for term, texts in holders.items()}
-    chosen, unexplained = [], np.ones(len(labels), bool)
-    for term in sorted(strength, key=strength.get, reverse=True):
-        texts = holders[term]
-        share = (labels[unexplained].sum() + 1) / (unexplained.sum() + 2)
-        news = _g_statistic(labels[texts[unexplained[texts]]], max(share, labels.mean() / 4))
-        if strength[term] >= _CERTAIN or news >= _SIGNIFICANT:
-            chosen.append(term)
-            unexplained[texts] = False
-    return chosen
+    certain = {term for term in holders if strength[term] >= _CERTAIN}
+    unexplained = np.ones(len(labels), bool)
+    for term in certain:
+        unexplained[holders[term]] = False
+    share = max((labels[unexplained].sum() + 1) / (unexplained.sum() + 2), labels.mean() / 4)
+
+    def is_telling(term: int) -> bool:
+        texts = holders[term][unexplained[holders[term]]]
+        return term in certain or _g_statistic(labels[texts], share) >= _SIGNIFICANT
+
+    return sorted(filter(is_telling, holders), key=strength.get, reverse=True)
 
 
 def mine_lexicons(examples: DataFrame, limit: int) -> tuple[np.ndarray, dict[str, list[int]]]:
@@ -131,13 +133,12 @@ def mine_lexicons(examples: DataFrame, limit: int) -> tuple[np.ndarray, dict[str
     texts, numbers = pc.list_parent_indices(terms).to_numpy(), pc.list_flatten(terms).to_numpy()
     by_term = np.split(texts[np.argsort(numbers)], np.cumsum(np.bincount(numbers)))
 
-    def of_kind(kind: int) -> list[int]:
-        holders = {term: by_term[i] for i, term in enumerate(candidates) if term & _KIND == kind}
-        return _telling(holders, labels.to_numpy())
+    def lexicons(name: str, kind: int, count: int) -> dict[str, list[int]]:
+        holders = {term: by_term[i] for i, term in enumerate(candidates) if term & _IS_STEM == kind}
+        chosen = _telling(holders, labels.to_numpy())
+        return {f"mined_{name}_{i + 1}": chosen[i::count] for i in range(count)}
 
-    words = of_kind(0)
-    lexicons = {f"mined_words_{i + 1}": words[i::WORD_VOTERS] for i in range(WORD_VOTERS)}
-    return candidates, lexicons | {f"mined_stems_{size}": of_kind(size) for size in STEM_BYTES}
+    return candidates, lexicons("words", 0, WORD_VOTERS) | lexicons("stems", _IS_STEM, STEM_VOTERS)
 
 
 def hashed_lexicons(lexicons: Mapping[str, str]) -> dict[str, list[int]]:
@@ -176,7 +177,7 @@ class Voters:
     def _examine(self, texts: pa.Array) -> pa.StructArray:
         tokens = Tokens.terms(texts)
         owners, numbers, counts = _occurrences(tokens, self.vocabulary)
-        listed_words = self.in_lexicon.any(axis=0) & (self.vocabulary & _KIND == 0)
+        listed_words = self.in_lexicon.any(axis=0) & (self.vocabulary & _IS_STEM == 0)
         *hits, listed = (
             np.bincount(owners, counts * chosen[numbers], len(texts))
             for chosen in (*self.in_lexicon, listed_words)
