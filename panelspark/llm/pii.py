@@ -32,7 +32,7 @@ ship_with_tasks(__name__)
 
 TERM = "term"
 GENERALISED_BYTES = 3
-_FILTER_BITS = 1 << 26
+_COUNTED_BYTES_AT_ONCE = 32 << 20
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()}
 )
@@ -112,27 +112,13 @@ def _co_occurrences(texts: DataFrame, min_texts: int, store: Store) -> DataFrame
     )
 
 
-def _document_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """In how many of all documents each wanted ``term`` occurs, as ``n_term``.
-
-    A bitmap of fixed size keeps most other terms out of the shuffle.
-    """
-    bit = f"term % {_FILTER_BITS}"
-    places, bits = (
-        wanted.groupBy(F.expr(f"({bit}) DIV 64"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, int({bit}) % 64))"))
-        .toArrow()
-        .columns
-    )
-    bitmap = np.zeros(_FILTER_BITS // 64, np.int64)
-    bitmap[places.to_numpy()] = bits.to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+def _document_counts(docs: DataFrame) -> DataFrame:
+    """In how many of all documents each ``term`` and generalisation occurs, as ``n_term``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, 4 << 20):
-            _, terms = _distinct_forms(block["text"])
-            words = shared.value.take((terms & (_FILTER_BITS - 1)) >> 6)
-            counted = np.unique(terms[words >> (terms & 63) & 1 == 1], return_counts=True)
+        for batch in text_blocks(batches, _COUNTED_BYTES_AT_ONCE):
+            terms = [_distinct_forms(block["text"])[1] for block in text_blocks([batch])]
+            counted = np.unique(np.concatenate(terms), return_counts=True)
             yield pa.record_batch(list(counted), ["term", "n_term"])
 
     partial = docs.select("text").mapInArrow(count, "term long, n_term long")
@@ -147,7 +133,7 @@ def _risky_terms(docs: DataFrame, limits: Disclosure) -> DataFrame:
         pairs = pairs.agg(*named(members="count(*)", n_both="sum(copies)"))
         pairs = store(pairs.where(F.col("members") >= limits.min_texts))
         terms = pairs.groupBy("term").agg(*named(members="count(*)"))
-        terms = store(terms.join(_document_counts(docs, pairs), "term"))
+        terms = store(terms.join(_document_counts(docs), "term"))
         disclosure = f"1 - try_divide(ln(n_term / n_both), ln({docs.count()} / n_entity))"
         risky = (
             attach(pairs.withColumnRenamed("members", "texts"), terms, ["term"], "entity")
