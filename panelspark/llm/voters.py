@@ -37,7 +37,7 @@ PATTERNS = {
     "masked_word": r"(?i)\b(?:f\*+c?k|sh[*!1]t|b[*!1]tch|1d[i1][o0]t|id[i1]0t|m0r[o0]n|l0s[e3]r)",
     "shouting": r"[A-Z]{3,} [A-Z]{3,}!!",
 }
-# A term is a word, or a stem: the first bytes of a longer word. The last bit of its hash says which.
+# A term is a word, or a stem: the first bytes of a longer word. Its last bit says which.
 STEM_BYTES = range(4, 8)
 _IS_STEM = 1
 WORD_VOTERS, STEM_VOTERS = 5, 4
