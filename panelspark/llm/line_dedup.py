@@ -212,8 +212,8 @@ def _verified(
     """The places of the lines that do match one of their candidates."""
     earlier = ["earlier_doc", "earlier_line"]
     pairs = store(findings.where("role = 'pair'").select(*_PLACE, *earlier).distinct())
-    partners = pairs.groupBy(*earlier).agg(*named(members="count(*)"))
-    partners = store(partners.join(lines.toDF(*earlier, "earlier_content"), earlier))
+    partners = checkpoint(pairs.groupBy(*earlier).agg(*named(members="count(*)")))
+    partners = store(lines.toDF(*earlier, "earlier_content").join(lookup(partners), earlier))
     is_match = let(
         f"(size(a) + size(b) - either) * {threshold.denominator}L"
         f" >= either * {threshold.numerator}L",
@@ -221,7 +221,7 @@ def _verified(
         b=f"array_distinct({words_of('earlier_content')})",
         either="size(array_distinct(a || b))",
     )
-    compared = attach(pairs.join(lines, _PLACE), partners, earlier, "doc, line")
+    compared = attach(lines.join(lookup(pairs), _PLACE), partners, earlier, "doc, line")
     return store(compared.where(is_match).select(*_PLACE))
 
 
