@@ -72,7 +72,7 @@ def _without_furniture(page: PageTree) -> list[Paragraph]:
 
     furniture = set()
     for block in page.blocks[1:]:
-        is_headline = block.parent.tag == "article" and "h1" in landmarks[block]
+        is_headline = block.parent.is_article and "h1" in landmarks[block]
         is_furniture = block.is_furniture and not is_headline and not wraps_article(block)
         if is_furniture or block.parent in furniture:
             furniture.add(block)
@@ -84,13 +84,14 @@ def _points(text: str) -> float:
     return (1 + commas + min(len(text) // 100, 3)) * min(len(text) / 25, 1)
 
 
-def _scores(paragraphs: list[Paragraph], totals: _Totals) -> Counter[Block]:
+def _scores(paragraphs: list[Paragraph], totals: _Totals, levels: int) -> Counter[Block]:
+    """The points of containers from paragraphs up to so many levels below them."""
     scores = Counter()
     for block, text, _ in paragraphs:
         is_bare_div = block.tag == "div" and totals.paragraphs[block] == 1 and not block.is_article
         ancestor = block.parent if block.tag in _PROSE or is_bare_div else block
         points = _points(text)
-        for share in ANCESTOR_SHARES:
+        for share in ANCESTOR_SHARES[:levels]:
             if ancestor:
                 scores[ancestor] += points * share
                 ancestor = ancestor.parent
@@ -100,16 +101,20 @@ def _scores(paragraphs: list[Paragraph], totals: _Totals) -> Counter[Block]:
     return scores
 
 
+def _outermost(block: Block, totals: _Totals) -> Block:
+    """The last wrapper around a block that holds no other text."""
+    chars = totals.chars[block]
+    while block.parent and block.tag != "main" and totals.chars[block.parent] == chars:
+        block = block.parent
+    return block
+
+
 def _whole_article(best: Block, totals: _Totals) -> Block:
-    """The article element around the best container, or its outermost wrapper with no more text."""
+    """The article element around the best container, if there is one, or else its wrapper."""
     ancestor = best
     while ancestor and ancestor.tag != "article":
         ancestor = ancestor.parent
-    if ancestor:
-        return ancestor
-    while best.parent and best.tag != "main" and totals.chars[best.parent] == totals.chars[best]:
-        best = best.parent
-    return best
+    return ancestor or _outermost(best, totals)
 
 
 def main_text(html: str | None) -> str:
@@ -117,19 +122,22 @@ def main_text(html: str | None) -> str:
     page = PageTree(html or "")
     paragraphs = _without_furniture(page)
     totals = _Totals(page.blocks, paragraphs)
-    scores = _scores(paragraphs, totals)
+    scores = _scores(paragraphs, totals, len(ANCESTOR_SHARES))
     best = max(page.blocks, key=scores.__getitem__)
     if not scores[best]:
         return ""
     article = _whole_article(best, totals)
     enough = max(SIBLING_POINTS, SIBLING_SHARE * scores[best])
+    # A further part of an article is one body of text, where comments and teasers are many.
+    own_points = _scores(paragraphs, totals, levels=1).items()
+    bodies = {_outermost(block, totals) for block, points in own_points if points >= enough}
 
     def continues(sibling: Block) -> bool:
         is_alike = (sibling.tag, sibling.classes) == (article.tag, article.classes)
         if article.tag in ("article", "main"):
             return is_alike and scores[sibling] >= enough
         is_next_part = is_alike and bool(article.classes or article.tag == "section")
-        fits = is_next_part or sibling.tag in _PROSE or scores[sibling] >= enough
+        fits = is_next_part or sibling.tag in _PROSE or sibling in bodies
         return fits and totals.link_density(sibling) < SIBLING_LINK_DENSITY
 
     def is_menu(block: Block) -> bool:

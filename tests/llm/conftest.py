@@ -1,3 +1,5 @@
+"""Settings that the tests of several operators share."""
+
 import pytest
 
 

@@ -23,6 +23,7 @@ LAYOUTS = {
     "named": f'<div id="cookieNotice">{NOISE}</div><div class="post-body">{BODY}</div>'
     f'<div class="comments">{f"<article><p>{NOISE * 20}</article>" * 9}</div>',
     "unnamed": f"<div>{LINKS}</div><div>{BODY}</div><div>{NOISE}</div>",
+    "unnamed_comments": f'<div id="story">{BODY}</div><div>{f"<div><p>{NOISE}</div>" * 12}</div>',
     "table": f"<table><tr><td>{LINKS}<td>{A}<br>{B}<br><br>{C}<tr><td>{NOISE}</table>",
     "siblings": f'<div class="x"><p>{A}<p>{B}</div><div class="ad">{NOISE}</div>'
     f'<div class="x"><p>{C}</div><div>{LINKS}</div>',
@@ -49,6 +50,11 @@ def test_short_blocks_links_and_references_stay():
     assert main_text(page).split("\n") == ["A & B", "xy z!", "1", "<p>", "a b", "Ok", "Ok"]
 
 
+def test_a_sibling_that_is_one_body_of_text_continues_the_article():
+    page = f'<div class="a">{BODY * 3}</div><div class="b"><div>{BODY * 2}</div></div>'
+    assert main_text(page) == "\n".join([A, B, C] * 5)
+
+
 def test_of_tied_containers_the_first_wins():
     assert main_text("<article>one</article><article>two</article>") == "one"
 
