@@ -183,9 +183,9 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     lower case. Texts without an identifier, null and empty ones among them, are unchanged and have
     no spans. An entity that every document holds can't be disclosed. Length isn't limited.
 
-    Only ``text`` is read. Repeated rows each count as a document but together as one text, and get
-    the same result. No rows give no rows. Other columns pass through, nulls included, but for one
-    named ``spans``, which is replaced.
+    Repeated rows each count as a document but together as one text, and get the same result.
+    ``doc_id``, which may be null, only spreads copies over tasks. No rows give no rows. Other
+    columns pass through, nulls included, but for one named ``spans``, which is replaced.
     """
 
     @F.arrow_udf(from_arrow_type(_SANITISED))
@@ -195,7 +195,7 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
         return pa.array(results, _SANITISED)
 
     rows = boxed(docs, text_key="xxhash64(text)")
-    rows = attach(rows, _risky_terms(docs, limits), ["text_key"], spread_by="to_json(row)")
+    rows = attach(rows, _risky_terms(docs, limits), ["text_key"], spread_by="row.doc_id")
     searched = F.expr(f"IF(row.text RLIKE '{TELLTALE}', row.text, '')")
     rows = rows.withColumn("result", rewrite(searched, "risky"))
     return unboxed(rows, text="coalesce(result.text, row.text)", spans="result.spans")
