@@ -4,8 +4,8 @@ The classes are those that verifying every pair of every band bucket would give,
 never listed:
 
 1. Documents with the same shingles are represented by one of them.
-2. Each member of a bucket is verified against the bucket's smallest id. That settles groups of near
-   copies of any size in linear time.
+2. Each member of a bucket is verified against the bucket's most central one. That settles groups of
+   near copies of any size in linear time.
 3. A bucket that still holds several classes may hide further links. Only a document with most of
    its weight on shingles that another class has too can have one, which rules out the many that
    merely share a passage. The rest are compared in tiles of bounded size.
@@ -97,11 +97,17 @@ def _links_in_blocks(entries: DataFrame, texts: DataFrame, search: NearDuplicate
 
 
 def _shared_buckets(representatives: DataFrame, store: Store) -> DataFrame:
-    """The members of all buckets that have several, each with the smallest as its ``leader``."""
+    """The members of all buckets that have several, each with the most central as its ``leader``.
+
+    That is the member whose buckets are the fullest. Among edited copies it is their original, or
+    whatever comes nearest to it, and so the one that most others are similar to.
+    """
     members = representatives.selectExpr("doc_id", "load", "explode(buckets) AS bucket")
-    buckets = members.groupBy("bucket").agg(*named(leader="min(doc_id)", members="count(*)"))
-    members = attach(members, store(buckets.where("members > 1")), ["bucket"], "doc_id")
-    return store(members.where("leader IS NOT NULL"))
+    sizes = members.groupBy("bucket").agg(*named(size="count(*)", members="count(*)"))
+    members = attach(members, store(sizes.where("size > 1")), ["bucket"], "doc_id").dropna()
+    members = store(members.selectExpr("*", "sum(size - 1) OVER (PARTITION BY doc_id) AS company"))
+    leaders = named(leader="min(struct(-company, doc_id)).doc_id", members="count(*)")
+    return attach(members, store(members.groupBy("bucket").agg(*leaders)), ["bucket"], "doc_id")
 
 
 def _contested(members: DataFrame) -> DataFrame:
