@@ -71,3 +71,7 @@ def test_repeated_and_missing_ids_and_clashing_columns(spark):
     found = records(dedup_lines(docs))
     assert sorted(str(row["text"]) for row in found) == ["None", "a\nb", "a\nb", "c", "d\ne", "f"]
     assert {row["numbers"] for row in found} == {"extra"}
+
+
+def test_no_rows_give_no_rows(spark):
+    assert records(dedup_lines(frame(spark, documents([])))) == []

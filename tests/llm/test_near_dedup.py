@@ -98,3 +98,7 @@ def test_no_link_hides_behind_a_leader_a_passage_or_the_edge_of_a_tile(spark, no
     assert all(row["kept"] == (row["doc_id"] == row["class_id"]) for row in found)
     assert (expected[111], expected[113], expected[115]) == (110, 113, 114)
     assert {row["bucket"] for row in found} == {"extra"}
+
+
+def test_no_rows_give_no_rows(spark):
+    assert records(near_duplicate_classes(frame(spark, documents([])))) == []

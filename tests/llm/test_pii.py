@@ -103,6 +103,7 @@ def test_terms_are_generalised_if_that_is_safe_and_removed_if_not(spark, no_broa
         **{f"the market {i} of, at, to": f"the market {i} of, at, to" for i in range(20)},
         f"Quill paid by {CARD}, 10.0.0.1": "Quill paid by [CARD], [IP]",
         "call +1.22.33.444 or +10.20.30.40": "call [PHONE] or [PHONE]",
+        "long " * 200_000 + "end@mail.example": "long " * 200_000 + "[EMAIL]",
         "": "",
         None: None,
     }
