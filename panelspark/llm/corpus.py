@@ -16,6 +16,9 @@ WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 # The largest measured size at which a table is broadcast rather than shuffled.
 BROADCAST_BYTES = 16 << 20
+# Every Python worker keeps several times its largest batch of texts in memory, even when idle.
+BATCH_BYTES = 8 << 20
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -83,7 +86,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """
     free_shuffles = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     numbers = itertools.count()
-    with scratch_folder(spark) as folder, session_settings(spark, free_shuffles):
+    with scratch_folder(spark) as folder, session_settings(spark, free_shuffles | SMALL_BATCHES):
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -53,14 +54,19 @@ class BlockEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         ranks = _merge_ranks(json.loads(definition))
         self._merger = ranks and Encoding(
             "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of all texts, and the bounds of each text among them."""
         content, bounds = bytes_of(texts.fill_null(""))

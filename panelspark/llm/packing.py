@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelspark.functions.expressions import named
-from panelspark.llm.corpus import boxed, unboxed
+from panelspark.llm.corpus import BATCH_BYTES, boxed, unboxed
 from panelspark.llm.encoding import BlockEncoder
 from panelspark.llm.tokens import text_blocks
 from panelspark.session import ship_with_tasks
@@ -41,7 +41,6 @@ _PIECE = pa.struct(
         "ids": pa.binary(),
     }
 )
-_ENCODED_BYTES_AT_ONCE = 16 << 20
 _PIECES_PER_BATCH = 1024
 
 
@@ -103,7 +102,7 @@ def cut_into_pieces(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder, end = None, np.array([end_id], "<u4")
-        for block in text_blocks(batches, _ENCODED_BYTES_AT_ONCE):
+        for block in text_blocks(batches, BATCH_BYTES):
             encoder = encoder or BlockEncoder(definition.value)
             encoded = encoder.encode(block["text"])
             for doc_id, ids in zip(block["doc_id"].to_pylist(), encoded, strict=True):
@@ -115,6 +114,8 @@ def cut_into_pieces(
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(pieces(batches), _PIECES_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, _PIECE))
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     return texts.mapInArrow(tokenise, from_arrow_schema(pa.schema(_PIECE)))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.expressions import one_of
+from panelspark.llm.corpus import SMALL_BATCHES, session_settings
 from panelspark.llm.exact_dedup import find_exact_duplicates
 from panelspark.llm.html_extraction import extract_main_text
 from panelspark.llm.identifiers import KINDS
@@ -23,6 +24,7 @@ from panelspark.llm.pii import sanitise
 from panelspark.llm.quality_rules import assess_quality
 from panelspark.llm.toxicity import fit_toxicity
 from panelspark.llm.url_filter import ALLOW, BLOCK, BLOCK_LIST, judge_urls, site_rules
+from panelspark.session import checkpoint
 from panelspark.sources.raw import table_path
 
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
@@ -139,7 +141,9 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = cut_into_pieces(docs, tokenizer_file).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces.drop("ids"), shards_for(docs))
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        pieces = checkpoint(pieces.drop("ids"))
+    return pack_pieces(pieces, shards_for(docs))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
