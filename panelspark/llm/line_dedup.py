@@ -42,6 +42,7 @@ from panelspark.llm.prefix_filter import (
     posting_type,
 )
 from panelspark.llm.tokens import Tokens, as_blobs, bytes_of, mix, text_blocks
+from panelspark.operators.joins import Lookup, join_back
 from panelspark.session import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -221,7 +222,9 @@ def _verified(
         b=f"array_distinct({words_of('earlier_content')})",
         either="size(array_distinct(a || b))",
     )
-    compared = attach(lines.join(lookup(pairs), _PLACE), partners, earlier, "doc, line")
+    # Both sides are text that grows with the corpus, so they meet by a salted shuffle at any size.
+    later = lines.join(lookup(pairs), _PLACE)
+    compared = join_back(later, Lookup(partners, tuple(earlier)), "members", "doc, line", limit=0)
     return store(compared.where(is_match).select(*_PLACE))
 
 
