@@ -25,6 +25,7 @@ from panelspark.models import (
     segments,
     shortfall,
     student_scores,
+    tuning,
 )
 from panelspark.plans import (
     census,
@@ -143,6 +144,7 @@ _ALL = (
     rate_selection.rate_model_comparison,
     rate_selection.forest_parameter_search,
     rate_selection.state_grouped_validation,
+    tuning.state_grouped_tuning,
     risk_validation.risk_classifier_comparison,
     risk_validation.out_of_fold_scores,
     risk_validation.threshold_sweep,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import statistics
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -145,6 +146,14 @@ def cross_validate(
     return union_all(map_concurrently(fit_and_score, product(learners, training_sets)))
 
 
+def mean_fold_errors(predictions: DataFrame) -> dict[str, float]:
+    """Per model of ``cross_validate``, the mean of its folds' mean absolute errors."""
+    folds = predictions.groupBy("model", "fit").agg(*named(error="avg(abs(predicted - truth))"))
+    errors = folds.groupBy("model").agg(F.collect_list("error")).collect()
+    # An exact sum has no order, so models that forecast alike tie.
+    return {model: statistics.fmean(of_folds) for model, of_folds in errors}
+
+
 class Choice(NamedTuple):
     """The learner that won, its fit to all rows, and the validation behind it."""
 
@@ -168,7 +177,6 @@ def choose(
     predictions, training = concurrently(
         lambda: cross_validate(problem, rows, learners, keep), lambda: problem.training_set(rows)
     )
-    folds = predictions.groupBy("model", "fit").agg(*named(error="avg(abs(predicted - truth))"))
-    errors = dict(folds.groupBy("model").avg("error").collect())
+    errors = mean_fold_errors(predictions)
     winner = min(candidates, key=errors.get)
     return Choice(winner, learners[winner](training), errors, predictions)
