@@ -2,19 +2,22 @@
 
 Paragraphs earn points for their length and commas and pass them up to their ancestors. The
 container with the most points, after a discount for text in links, is the article, together with
-those of its siblings that continue it.
+those of its siblings that continue it. A thread of comments or teasers earns only what one of its
+entries would, however long it is.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
+from collections.abc import Container, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.corpus import boxed, unboxed
-from panelspark.llm.page_tree import FURNITURE_TAGS, Block, PageTree, Paragraph, names
+from panelspark.llm.page_tree import FURNITURE_TAGS, HEADINGS, Block, PageTree, Paragraph, names
 from panelspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,22 +26,34 @@ ship_with_tasks(__name__)
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_FACTOR, ARTICLE_BONUS = 2, 5
 SIBLING_SHARE, SIBLING_POINTS, SIBLING_LINK_DENSITY = 0.2, 10, 0.25
-MENU_LINK_DENSITY = 0.75
+MENU_LINK_DENSITY, ARTICLE_LINK_DENSITY = 0.75, 0.6
 # Some sites put the whole page in a form, which then has more text than labels would.
 LONGEST_FORM = 500
+LONGEST_LABEL, SHORTEST_THREAD = 60, 3
 
 _PROSE = names("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table ul")
 _POSSIBLE_MENUS = names("div dl ol section table ul")
 _LANDMARKS = names("article h1 main")
+# What English, German, French and Spanish sites put above their readers' comments.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? |user )?(comments|kommentare|commentaires|comentarios)( ?\(\d+\))?:?"
+    r"|\d+ (comment|repl(y|ies)|responses?)",
+    re.IGNORECASE,
+)
 
 
 class _Totals:
-    """For every block, the paragraphs, characters and characters in links that lie within it."""
+    """Of every block: its first paragraph, and its paragraphs, characters and those in links."""
 
     def __init__(self, blocks: list[Block], paragraphs: list[Paragraph]) -> None:
         self.paragraphs, self.chars, self.link_chars = Counter(), Counter(), Counter()
-        for block, text, link_chars in paragraphs:
-            self._add(block, 1, len(text), link_chars)
+        self.first: dict[Block, Paragraph] = {}
+        for paragraph in paragraphs:
+            block = paragraph.block
+            self._add(block, 1, len(paragraph.text), paragraph.link_chars)
+            while block and block not in self.first:
+                self.first[block] = paragraph
+                block = block.parent
         for block in reversed(blocks[1:]):
             if block in self.chars:
                 amounts = self.paragraphs[block], self.chars[block], self.link_chars[block]
@@ -53,9 +68,8 @@ class _Totals:
         return self.link_chars[block] / max(self.chars[block], 1)
 
 
-def _without_furniture(page: PageTree) -> list[Paragraph]:
-    """The paragraphs outside menus, adverts and the like. A wrapper of the article isn't one."""
-    chars = _Totals(page.blocks, page.paragraphs).chars
+def _furniture(page: PageTree, totals: _Totals, wrappers: Container[Block] = ()) -> set[Block]:
+    """The blocks of menus, adverts, comments and the like. A wrapper of the article isn't one."""
     landmarks = defaultdict(set)
     for block in reversed(page.blocks):
         if block.tag in _LANDMARKS:
@@ -64,33 +78,82 @@ def _without_furniture(page: PageTree) -> list[Paragraph]:
             landmarks[block.parent] |= landmarks[block]
 
     def wraps_article(block: Block) -> bool:
-        within, root = landmarks[block], page.blocks[0]
-        is_bulk = block.tag not in FURNITURE_TAGS and 2 * chars[block] > chars[root]
-        if not landmarks[root]:
-            return block.tag == "form" and is_bulk and chars[block] > LONGEST_FORM
-        return "main" in within or "h1" in within and ("article" in within or is_bulk)
+        within, page_chars = landmarks[block], totals.chars[page.blocks[0]]
+        is_bulk = block.tag not in FURNITURE_TAGS and 2 * totals.chars[block] > page_chars
+        is_headline = "h1" in within and (block.parent.is_article or "article" in within or is_bulk)
+        return "main" in within or is_headline or block in wrappers
+
+    def opens_comments(block: Block) -> bool:
+        first = totals.first.get(block)
+        is_headed = first and first.block.tag in HEADINGS and first.block.parent is block
+        return bool(is_headed and _COMMENTS_HEADING.fullmatch(first.text))
 
     furniture = set()
     for block in page.blocks[1:]:
-        is_headline = block.parent.is_article and "h1" in landmarks[block]
-        is_furniture = block.is_furniture and not is_headline and not wraps_article(block)
+        is_furniture = (block.is_furniture or opens_comments(block)) and not wraps_article(block)
         if is_furniture or block.parent in furniture:
             furniture.add(block)
+    return furniture
+
+
+def _without_furniture(page: PageTree) -> list[Paragraph]:
+    """The paragraphs outside the furniture.
+
+    If mere labels are left, the article may lie in what only looks like furniture: a long form, or
+    a layout that is named after the sidebar or the menu in it.
+    """
+    totals = _Totals(page.blocks, page.paragraphs)
+    furniture = _furniture(page, totals)
+    left = [paragraph for paragraph in page.paragraphs if paragraph.block not in furniture]
+    marked = (block for block in totals.first if block.is_article or block.tag == "h1")
+    has_prose = any(len(text) - link_chars > LONGEST_LABEL for _, text, link_chars in left)
+    if has_prose or not furniture.issuperset(marked):
+        return left
+    forms = {b for b in page.blocks if b.tag == "form" and totals.chars[b] > LONGEST_FORM}
+    layouts = {b.parent for b in page.blocks if b.is_furniture and b.parent.is_layout}
+    furniture = _furniture(page, totals, forms | {b for b in layouts if b.tag == "div"})
     return [paragraph for paragraph in page.paragraphs if paragraph.block not in furniture]
 
 
+def _thread_entries(totals: _Totals) -> dict[Block, int]:
+    """The entries of threads, each with its thread's length.
+
+    They are siblings with the same markup, each of which is an article without the page's headline
+    or opens with a label such as its author's name.
+    """
+    alike = defaultdict(list)
+    for block, (opener, text, link_chars) in totals.first.items():
+        stands_out = opener.tag in ("div", "li") or opener.classes or link_chars
+        is_label = stands_out and opener.tag not in HEADINGS and len(text) <= LONGEST_LABEL
+        is_signed = block.tag in ("div", "li") and is_label and totals.paragraphs[block] > 1
+        if is_signed or block.tag == "article" and opener.tag != "h1":
+            alike[block.parent, block.tag, block.classes].append(block)
+    threads = (entries for entries in alike.values() if len(entries) >= SHORTEST_THREAD)
+    return {entry: len(entries) for entries in threads for entry in entries}
+
+
+def _weights(blocks: list[Block], entries: Mapping[Block, int]) -> dict[Block, float]:
+    """The share of their points that each block's paragraphs earn."""
+    weights = {}
+    for block in blocks:
+        weights[block] = weights.get(block.parent, 1) / entries.get(block, 1)
+    return weights
+
+
 def _points(text: str) -> float:
     commas = text.count(",") + text.count("，") + text.count("、")
     return (1 + commas + min(len(text) // 100, 3)) * min(len(text) / 25, 1)
 
 
-def _scores(paragraphs: list[Paragraph], totals: _Totals, levels: int) -> Counter[Block]:
+def _scores(
+    paragraphs: list[Paragraph], totals: _Totals, weights: Mapping[Block, float], levels: int
+) -> Counter[Block]:
     """The points of containers from paragraphs up to so many levels below them."""
     scores = Counter()
     for block, text, _ in paragraphs:
         is_bare_div = block.tag == "div" and totals.paragraphs[block] == 1 and not block.is_article
         ancestor = block.parent if block.tag in _PROSE or is_bare_div else block
-        points = _points(text)
+        points = _points(text) * weights[block]
         for share in ANCESTOR_SHARES[:levels]:
             if ancestor:
                 scores[ancestor] += points * share
@@ -122,14 +185,17 @@ def main_text(html: str | None) -> str:
     page = PageTree(html or "")
     paragraphs = _without_furniture(page)
     totals = _Totals(page.blocks, paragraphs)
-    scores = _scores(paragraphs, totals, len(ANCESTOR_SHARES))
+    entries = _thread_entries(totals)
+    threads, weights = {entry.parent for entry in entries}, _weights(page.blocks, entries)
+    scores = _scores(paragraphs, totals, weights, len(ANCESTOR_SHARES))
     best = max(page.blocks, key=scores.__getitem__)
-    if not scores[best]:
-        return ""
     article = _whole_article(best, totals)
+    is_all_links = article.tag != "article" and totals.link_density(best) > ARTICLE_LINK_DENSITY
+    if not scores[best] or is_all_links and scores[best] < 1:
+        return ""
     enough = max(SIBLING_POINTS, SIBLING_SHARE * scores[best])
     # A further part of an article is one body of text, where comments and teasers are many.
-    own_points = _scores(paragraphs, totals, levels=1).items()
+    own_points = _scores(paragraphs, totals, weights, levels=1).items()
     bodies = {_outermost(block, totals) for block, points in own_points if points >= enough}
 
     def continues(sibling: Block) -> bool:
@@ -137,15 +203,17 @@ def main_text(html: str | None) -> str:
         if article.tag in ("article", "main"):
             return is_alike and scores[sibling] >= enough
         is_next_part = is_alike and bool(article.classes or article.tag == "section")
-        fits = is_next_part or sibling.tag in _PROSE or sibling in bodies
+        is_prose = sibling.tag in _PROSE and sibling not in threads
+        fits = is_next_part or is_prose or sibling in bodies
         return fits and totals.link_density(sibling) < SIBLING_LINK_DENSITY
 
-    def is_menu(block: Block) -> bool:
-        return block.tag in _POSSIBLE_MENUS and totals.link_density(block) > MENU_LINK_DENSITY
+    def interrupts(block: Block) -> bool:
+        is_menu = block.tag in _POSSIBLE_MENUS and totals.link_density(block) > MENU_LINK_DENSITY
+        return is_menu or block.tag == "article" and block in entries
 
     kept = {article}
     for block in page.blocks[1:]:
-        is_inside = block.parent in kept and not is_menu(block)
+        is_inside = block.parent in kept and not interrupts(block)
         if is_inside or block.parent is article.parent and continues(block):
             kept.add(block)
     return "\n".join(paragraph.text for paragraph in paragraphs if paragraph.block in kept)
@@ -159,7 +227,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     decoded, ASCII white space within a paragraph becomes one space, and paragraphs, which also end
     at ``<br>``, are joined by line feeds in page order. Of containers that tie, the first wins.
     The text is empty for a null or empty page, or one without an article. Neither length nor depth
-    of nesting is limited.
+    of nesting is limited. Comments are known by their class, their heading or their repeated
+    markup; a bare paragraph right beside the article can't be told from it, and stays.
 
     Nothing is shuffled: each row is read alone, repeated or not, and no rows give no rows. Other
     columns pass through, nulls included, unless a result has their name and replaces them.

@@ -20,6 +20,7 @@ def names(listed: str) -> frozenset[str]:
 
 
 # HTML elements by how they are laid out, and those that end at the start of their like.
+HEADINGS = names("h1 h2 h3 h4 h5 h6")
 _VOID = names("area base col embed img input link meta param source track wbr")
 _INLINE = names(
     """a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rt ruby s
@@ -41,6 +42,7 @@ _FURNITURE_WORDS = names(
     social sponsor sponsored subscribe toolbar topbar widget"""
 )
 _ARTICLE_WORDS = names("article body content entry main post story text")
+_LAYOUT_WORDS = names("container grid layout page site wrap wrapper")
 _MODIFIER_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -67,6 +69,7 @@ class Block:
     classes: str = ""
     is_furniture: bool = False
     is_article: bool = False
+    is_layout: bool = False
 
 
 class Paragraph(NamedTuple):
@@ -144,13 +147,17 @@ class PageTree:
             return
 
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
+        _, block, in_link, unread = self._open[-1]
+        if tag in HEADINGS or block.tag in HEADINGS:
+            # The id of a heading repeats its words, as "side-effects" does, and names no role.
+            attributes.pop("id", None)
         hints = _hints(attributes) if attributes else set()
         is_furniture = tag in FURNITURE_TAGS or tag == "form" or bool(hints & _FURNITURE_WORDS)
-        _, block, in_link, unread = self._open[-1]
         unread = unread or tag in _UNREAD or _is_hidden(attributes) or is_furniture and not is_block
         if is_block and not unread:
             is_article = tag in ("article", "main") or bool(hints & _ARTICLE_WORDS)
-            block = Block(tag, block, attributes.get("class", ""), is_furniture, is_article)
+            roles = is_furniture, is_article, bool(hints & _LAYOUT_WORDS)
+            block = Block(tag, block, attributes.get("class", ""), *roles)
             self.blocks.append(block)
         self._depths[tag].append(len(self._open))
         self._open.append(_Open(tag, block, in_link or "href" in attributes, unread))

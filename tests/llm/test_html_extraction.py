@@ -16,6 +16,7 @@ A, B, C = (f"{prose(seed, 20)}, {prose(-seed, 20)}." for seed in (1, 2, 3))
 BODY = f"<p>{A}</p><p>{B}</p><p>{C}</p>"
 LINKS = "<ul>" + '<li><a href="/x">Some other page, worth a visit</a>' * 9 + "</ul>"
 NOISE = "Words that are no part of it, at all."
+SIGNED = f"<b>Ann</b><p>{NOISE * 9}</p>"
 
 LAYOUTS = {
     "semantic": f"<header>{NOISE}</header><nav>{LINKS}</nav><main><article>{BODY}</article>"
@@ -36,6 +37,15 @@ LAYOUTS = {
     f"<!-- {NOISE} --><style>p{{}}</style><p>{C}</p>{LINKS}</article>",
     "unclosed": f"<title>{NOISE}</title><article><p><b>{A}<br><p><i>{B}</b><p>{C}</article>{NOISE}",
     "bare": BODY,
+    "named_after_its_sidebar": '<header><h1>Site</h1></header><div class="content-sidebar-wrap">'
+    f"<div>{BODY}</div><aside><p>{NOISE * 20}</aside></div>",
+    "form_below_a_site_name": f"<header><h1>Site</h1></header><form><div>{BODY}</div></form>",
+    "long_sidebar": f'<div>{BODY}</div><div class="sidebar-wrap"><nav></nav><p>{NOISE * 40}</div>',
+    "long_thread": f"<div><div>{BODY}</div><div>{f'<div>{SIGNED}</div>' * 50}</div></div>",
+    "listed_thread": f"<div><div>{BODY}</div><ol>{f'<li>{SIGNED}' * 3}</ol></div>",
+    "thread_of_articles": f"<div>{BODY}</div><section>{f'<article><p>{NOISE * 9}</article>' * 9}",
+    "nested_thread": f"<article>{BODY}{f'<article><p>{NOISE * 9}</article>' * 3}</article>",
+    "headed_thread": f"<article>{BODY}<div><h3>1 response</h3><p>{NOISE * 9}</div></article>",
 }
 
 
@@ -55,6 +65,22 @@ def test_a_sibling_that_is_one_body_of_text_continues_the_article():
     assert main_text(page) == "\n".join([A, B, C] * 5)
 
 
+def test_the_id_of_a_heading_makes_no_furniture():
+    headings = '<h2 id="side-effects">Side effects</h2><h2><a id="Related">Related</a></h2>'
+    found = main_text(f"<article>{headings}{BODY}</article>")
+    assert found.split("\n") == ["Side effects", "Related", A, B, C]
+
+
+def test_a_labelled_list_within_the_article_stays():
+    page = f"<div>{BODY}<ol>{f'<li><b>Step</b><p>{A}' * 4}</ol></div><div>{NOISE}</div>"
+    assert main_text(page).split("\n") == [A, B, C, *["Step", A] * 4]
+
+
+def test_a_page_of_links_or_of_furniture_has_no_article():
+    assert main_text('<div><a href="/">Home</a> | <a href="/news">News</a></div>') == ""
+    assert main_text(f'<div class="sidebar">{BODY}</div><div class="comments">{BODY}</div>') == ""
+
+
 def test_of_tied_containers_the_first_wins():
     assert main_text("<article>one</article><article>two</article>") == "one"
 
