@@ -12,7 +12,7 @@ from panelspark.operators.quality import Check, keyed_by, rule
 from panelspark.plans import census
 from panelspark.plans.census import ESTIMATE_YEARS, ESTIMATES, INCOMES, SHARES
 from panelspark.plans.layers import CODE_CHECK, Run, published
-from panelspark.plans.series_guards import BLOCK, GUARD_REPORT, run_guards
+from panelspark.plans.series_guards import GUARD_REPORT, find_absences, report_guards
 from panelspark.session import checkpoint, concurrently
 from panelspark.sources import series as responses
 
@@ -138,19 +138,21 @@ def write_population(run: Run, limits: PopulationLimits = PopulationLimits()) ->
     """Take the responses through all layers and guards, and report what a reader should look at."""
     series = run.land("series", "ano", lambda: _accepted_series(run))
     cells = checkpoint(census.municipal_cells(series))
-    figures = checkpoint(census.municipal_figures(cells))
-    silver = run.write("silver", POPULATION, population_by_year(figures))
-    unlisted = population_by_year(figures.where("census IS NULL"))
-    report = run.warehouse.report
 
-    def guard_and_publish() -> DataFrame:
-        findings = run_guards(run.warehouse, series, cells, figures, silver)
-        absent = sum(finding.findings for finding in findings if finding.status == BLOCK)
-        checks = (Check(COMPLETE_SERIES, "found", value=absent), *plausibility_checks(limits))
-        return run.publish_checked("gold", POPULATION, silver, (*checks, *KEY_CHECKS))
+    def conform() -> tuple[DataFrame, DataFrame]:
+        figures = checkpoint(census.municipal_figures(cells))
+        return figures, run.write("silver", POPULATION, population_by_year(figures))
 
+    (figures, silver), absences = concurrently(
+        conform, lambda: find_absences(run.warehouse, series, cells)
+    )
+    complete = Check(COMPLETE_SERIES, "found", value=sum(absent.findings for absent in absences))
+    checks = (complete, *plausibility_checks(limits), *KEY_CHECKS)
+    unlisted = population_by_year(figures.where("census IS NULL"))
+    report = run.warehouse.report
     return concurrently(
-        guard_and_publish,
+        lambda: run.publish_checked("gold", POPULATION, silver, checks),
+        lambda: report_guards(run.warehouse, absences, figures, silver),
         lambda: run.check("silver", POPULATION, silver, KEY_CHECKS),
         lambda: report("population_jumps", yearly_jumps(silver, limits.max_change_pct)),
         lambda: report(
