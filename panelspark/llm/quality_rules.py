@@ -54,11 +54,20 @@ RULES = (
     Rule("ellipsis_lines", "n_ellipsis_lines", "n_lines", at_most=0.5),
 )
 
-# Sorting brings equal windows together, which keeps long texts at n log n.
+# Where the three-word windows start that share their hash with another. Hash and start are packed
+# into one number, because numbers sort many times faster than the windows themselves.
+_SUSPECT_STARTS = let(
+    f"transform(suspects, key -> int(key & {2**31 - 1}))",
+    keys="""sort_array(transform(slice(words, 3, size(words)), (third, i) ->
+        shiftleft(xxhash64(words[i], words[i + 1], third), 31) | i))""",
+    suspects="""filter(keys, (key, i) -> shiftright(key ^ get(keys, i - 1), 31) = 0
+        OR shiftright(key ^ get(keys, i + 1), 31) = 0)""",
+)
+# The suspects are then sorted and compared by their words, so a shared hash alone never counts.
 _WORDS_IN_REPEATED_WINDOWS = let(
     "size(array_distinct(flatten(transform(repeated, w -> array(w.at, w.at + 1, w.at + 2)))))",
-    windows="""sort_array(transform(slice(words, 3, size(words)), (third, i) ->
-        named_struct('gram', concat_ws(' ', words[i], words[i + 1], third), 'at', i)))""",
+    windows=f"""sort_array(transform({_SUSPECT_STARTS}, i ->
+        named_struct('gram', concat_ws(' ', words[i], words[i + 1], words[i + 2]), 'at', i)))""",
     repeated="""filter(windows, (w, i) ->
         w.gram = get(windows, i - 1).gram OR w.gram = get(windows, i + 1).gram)""",
 )

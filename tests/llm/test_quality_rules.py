@@ -45,6 +45,12 @@ def test_counts_equal_brute_force_and_verdicts_follow_the_labels(spark, tmp_path
         assert row["kept"] == (label["quality"] == 1 and not row["base_failed"])
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among so many different windows, some twenty pairs share their 33 bits of hash.
+    docs = frame(spark, documents([(1, " ".join(map(str, range(600_000))) + " 7 8 9")]))
+    assert assess_quality(docs).select("n_repeat_words").first()[0] == 6
+
+
 def test_each_rule_breaks_just_beyond_its_limit(spark):
     lines = [prose(seed, 12) for seed in range(10)]
     twice = " ".join(invented_words("twice", 20))
@@ -86,4 +92,5 @@ def test_the_plan_has_no_shuffle_and_no_user_function(spark, tmp_path, capsys):
     quality_verdicts(spark, data_dir(tmp_path, documents=documents([(1, "a")]))).explain()
     plan = capsys.readouterr().out
     assert not any(step in plan for step in ("Exchange", "Python", "UDF"))
-    assert plan.count("sort_array") == 1
+    # All results come from one assessment, which sorts the hashes and then the suspects.
+    assert (plan.count("xxhash64"), plan.count("sort_array")) == (1, 2)
