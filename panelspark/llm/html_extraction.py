@@ -29,17 +29,26 @@ SIBLING_SHARE, SIBLING_POINTS, SIBLING_LINK_DENSITY = 0.2, 10, 0.25
 MENU_LINK_DENSITY, ARTICLE_LINK_DENSITY = 0.75, 0.6
 # Some sites put the whole page in a form, which then has more text than labels would.
 LONGEST_FORM = 500
-LONGEST_LABEL, SHORTEST_THREAD = 60, 3
+LONGEST_LABEL, LONGEST_NOTICE, SHORTEST_THREAD = 60, 400, 3
 
 _PROSE = names("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table ul")
 _POSSIBLE_MENUS = names("div dl ol section table ul")
 _LANDMARKS = names("article h1 main")
+_ABOVE_ARTICLES = names("header menu nav")
 # What English, German, French and Spanish sites put above their readers' comments.
 _COMMENTS_HEADING = re.compile(
     r"(\d+ |readers?'? |user )?(comments|kommentare|commentaires|comentarios)( ?\(\d+\))?:?"
     r"|\d+ (comment|repl(y|ies)|responses?)",
     re.IGNORECASE,
 )
+# The set phrases of copyright, cookie and newsletter notices in the same languages.
+_NOTICE = re.compile(
+    r"^(©|\(c\) \d{4}|copyright (©|\(c\)|\d{4}))"
+    r"|all rights reserved|alle rechte vorbehalten|tous droits réservés|derechos reservados"
+    r"|(we use|site uses|verwende[nt]|utilis(e|ons) des|utiliza(mos)?) cookies"
+    r"|(subscribe to|sign up for) our newsletter",
+    re.IGNORECASE,
+)
 
 
 class _Totals:
@@ -96,22 +105,31 @@ def _furniture(page: PageTree, totals: _Totals, wrappers: Container[Block] = ())
     return furniture
 
 
+def _ancestors(blocks: list[Block]) -> set[Block]:
+    found = set()
+    for block in blocks:
+        while (block := block.parent) and block not in found:
+            found.add(block)
+    return found
+
+
 def _without_furniture(page: PageTree) -> list[Paragraph]:
     """The paragraphs outside the furniture.
 
-    If mere labels are left, the article may lie in what only looks like furniture: a long form, or
-    a layout that is named after the sidebar or the menu in it.
+    If mere labels are left, the article may lie in what only looks like furniture: a long form, a
+    layout that is named after the sidebar or the menu in it, or a menu that was never closed.
     """
     totals = _Totals(page.blocks, page.paragraphs)
     furniture = _furniture(page, totals)
     left = [paragraph for paragraph in page.paragraphs if paragraph.block not in furniture]
-    marked = (block for block in totals.first if block.is_article or block.tag == "h1")
+    marked = [block for block in totals.first if block.is_article or block.tag == "h1"]
     has_prose = any(len(text) - link_chars > LONGEST_LABEL for _, text, link_chars in left)
     if has_prose or not furniture.issuperset(marked):
         return left
     forms = {b for b in page.blocks if b.tag == "form" and totals.chars[b] > LONGEST_FORM}
     layouts = {b.parent for b in page.blocks if b.is_furniture and b.parent.is_layout}
-    furniture = _furniture(page, totals, forms | {b for b in layouts if b.tag == "div"})
+    unclosed = {b for b in _ancestors(marked) if b.tag in _ABOVE_ARTICLES and not b.has_end_tag}
+    furniture = _furniture(page, totals, forms | unclosed | {b for b in layouts if b.tag == "div"})
     return [paragraph for paragraph in page.paragraphs if paragraph.block not in furniture]
 
 
@@ -180,6 +198,11 @@ def _whole_article(best: Block, totals: _Totals) -> Block:
     return ancestor or _outermost(best, totals)
 
 
+def _is_notice(block: Block, totals: _Totals) -> bool:
+    is_brief = 0 < totals.chars[block] <= LONGEST_NOTICE
+    return is_brief and bool(_NOTICE.search(totals.first[block].text))
+
+
 def main_text(html: str | None) -> str:
     """The paragraphs of one page's article, a line each."""
     page = PageTree(html or "")
@@ -204,7 +227,7 @@ def main_text(html: str | None) -> str:
             return is_alike and scores[sibling] >= enough
         is_next_part = is_alike and bool(article.classes or article.tag == "section")
         is_prose = sibling.tag in _PROSE and sibling not in threads
-        fits = is_next_part or is_prose or sibling in bodies
+        fits = is_next_part or is_prose and not _is_notice(sibling, totals) or sibling in bodies
         return fits and totals.link_density(sibling) < SIBLING_LINK_DENSITY
 
     def interrupts(block: Block) -> bool:
@@ -228,7 +251,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     at ``<br>``, are joined by line feeds in page order. Of containers that tie, the first wins.
     The text is empty for a null or empty page, or one without an article. Neither length nor depth
     of nesting is limited. Comments are known by their class, their heading or their repeated
-    markup; a bare paragraph right beside the article can't be told from it, and stays.
+    markup. A bare paragraph right beside the article stays, unless it is worded like a notice.
 
     Nothing is shuffled: each row is read alone, repeated or not, and no rows give no rows. Other
     columns pass through, nulls included, unless a result has their name and replaces them.

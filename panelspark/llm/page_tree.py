@@ -70,6 +70,7 @@ class Block:
     is_furniture: bool = False
     is_article: bool = False
     is_layout: bool = False
+    has_end_tag: bool = False
 
 
 class Paragraph(NamedTuple):
@@ -169,6 +170,7 @@ class PageTree:
             return
         if ends_blocks:
             self._end_paragraph()
+            self._open[depth].block.has_end_tag = True
         self._close(tag)
 
     def _add_text(self, text: str) -> None:

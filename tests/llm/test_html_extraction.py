@@ -46,6 +46,8 @@ LAYOUTS = {
     "thread_of_articles": f"<div>{BODY}</div><section>{f'<article><p>{NOISE * 9}</article>' * 9}",
     "nested_thread": f"<article>{BODY}{f'<article><p>{NOISE * 9}</article>' * 3}</article>",
     "headed_thread": f"<article>{BODY}<div><h3>1 response</h3><p>{NOISE * 9}</div></article>",
+    "unclosed_menu": f"<header><nav>{LINKS}<div><article>{BODY}</article></div><footer>{NOISE}",
+    "bare_notices": f"<p>This site uses cookies. {NOISE}</p><div>{BODY}</div><p>© 2024 {NOISE}",
 }
 
 
@@ -81,6 +83,15 @@ def test_a_page_of_links_or_of_furniture_has_no_article():
     assert main_text(f'<div class="sidebar">{BODY}</div><div class="comments">{BODY}</div>') == ""
 
 
+def test_a_teaser_in_a_closed_menu_is_no_article():
+    assert main_text(f"<nav>{LINKS}<article>{BODY}</article></nav>") == ""
+
+
+def test_the_words_of_a_notice_stay_within_the_article():
+    notice = "Copyright 2024. All rights reserved."
+    assert main_text(f"<div>{BODY}<p>{notice}</div><p>{A}").split("\n") == [A, B, C, notice, A]
+
+
 def test_of_tied_containers_the_first_wins():
     assert main_text("<article>one</article><article>two</article>") == "one"
 
