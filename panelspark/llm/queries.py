@@ -152,13 +152,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict, by the longest site ``rule`` or else a block list ``category``."""
+    """Every page's verdict, by the longest site ``rule`` that fits its URL as it is written.
+
+    Any other reason is its ``category``: a block list, or a site that the canonical URL belongs to.
+    """
     rules = [*site_rules(SITES), *BLOCK_LIST]
+    is_site_rule = f"as_written AND {one_of('rule', SITES)}"
     return judge_urls(read_table(spark, data_dir, "pages"), rules).selectExpr(
         "page_id",
         "host",
         "path",
-        f"IF({one_of('rule', SITES)}, rule, NULL) AS rule",
+        f"IF({is_site_rule}, rule, NULL) AS rule",
         "verdict",
-        f"IF({one_of('rule', SITES)}, NULL, rule) AS category",
+        f"IF({is_site_rule}, NULL, rule) AS category",
     )

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.corpus import boxed, unboxed
 from panelspark.llm.wildcards import WildcardAutomaton, escape
+from panelspark.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 ALLOW, BLOCK = "allow", "block"
-# The canonical URL is ".host#path". The dot makes a host its own subdomain, and neither part can
+# The automaton reads ".host#path". The dot makes a host its own subdomain, and neither part can
 # hold the "#", which wildcards don't cross.
 _BARRIER = "#"
 _PARTS = "'://([^/?#]*)([^?#]*)'"
+_PORT = re.compile(r":[0-9]*\Z")
 
 
 @dataclass(frozen=True)
@@ -62,15 +70,30 @@ BLOCK_LIST = (
 )
 
 
+def _canonical(url: str) -> str:
+    """A ".host#path" without all that only spells the same address in another way."""
+    host, _, path = url.partition(_BARRIER)
+    if host == "." and not path:
+        return url
+    host = _PORT.sub("", host.rpartition("@")[2])
+    host, path = (unquote(part).lower().replace(_BARRIER, "%23") for part in (host, path))
+    closing_slash = "/" if path.endswith(("/", "/.", "/..")) else ""
+    path = posixpath.normpath("/" + path.lstrip("/")).rstrip("/") + closing_slash
+    return f".{host.strip('.')}{_BARRIER}{path or '/'}"
+
+
 def judge_urls(
     pages: DataFrame, rules: Sequence[UrlRule] = BLOCK_LIST, otherwise: str = ALLOW
 ) -> DataFrame:
     """Add each ``url``'s ``host`` and ``path``, the first ``rule`` that fits, and a ``verdict``.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case; the
-    path from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. If no
-    rule fits, ``rule`` is null and the verdict is ``otherwise``. The time is linear in a URL's
-    length, however long it is and however many wildcards the rules have.
+    path from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
+
+    ``as_written`` says that a rule fits those two. Otherwise the rules are tried on the canonical
+    URL: percent escapes decoded, all in lower case, and without user, port, closing dot, doubled
+    slashes and dot segments. If still none fits, ``rule`` is null and the verdict is ``otherwise``.
+    The time is linear in a URL's length, however long it is and however many wildcards there are.
 
     Nothing is shuffled: each row is judged alone, repeated or not, and no rows give no rows. Other
     columns pass through, nulls included, unless a result has their name and replaces them.
@@ -81,13 +104,20 @@ def judge_urls(
         pa.struct({"rule": pa.string(), "verdict": pa.string()}),
     )
 
-    @F.arrow_udf("rule string, verdict string")
+    @F.arrow_udf("rule string, verdict string, as_written boolean")
     def outcome(urls: pa.Array) -> pa.Array:
-        return outcomes.take(automaton.first_match(urls.to_pylist()) + 1)
+        written = urls.to_pylist()
+        matches = automaton.first_match(written)
+        as_written = matches >= 0
+        if len(others := np.flatnonzero(~as_written)):
+            matches[others] = automaton.first_match([_canonical(written[i]) for i in others])
+        fields = *outcomes.take(matches + 1).flatten(), as_written
+        return pa.StructArray.from_arrays(fields, ["rule", "verdict", "as_written"])
 
     host, path = (f"regexp_extract(coalesce(url, ''), {_PARTS}, {group})" for group in (1, 2))
     lower_host = f"translate({host}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     judged = boxed(pages, host=lower_host, path=path).withColumn(
         "outcome", outcome(F.concat(F.lit("."), "host", F.lit(_BARRIER), "path"))
     )
-    return unboxed(judged, host="host", path="path", rule="outcome.rule", verdict="outcome.verdict")
+    results = {name: f"outcome.{name}" for name in ("rule", "verdict", "as_written")}
+    return unboxed(judged, host="host", path="path", **results)

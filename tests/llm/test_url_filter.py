@@ -45,7 +45,7 @@ def test_verdicts(spark, tmp_path):
         ("http://É.net/fr/\n", "É.net", "/fr/\n", "net/fr/", "block"),
         ("http://a.org/b.net/es/", "a.org", "/b.net/es/", None, "allow"),
         ("http://a.org?u=http://b.net/es/", "a.org", "", None, "allow"),
-        ("http://a.net:80/es/", "a.net:80", "/es/", None, "allow"),
+        ("http://a.net:80/es/", "a.net:80", "/es/", None, "block"),
         ("http://big-casino.org/", "big-casino.org", "/", None, "block"),
         ("http://big-casino.com/", "big-casino.com", "/", "com/", "allow"),
         ("http://alphabets.org/", "alphabets.org", "/", None, "allow"),
@@ -60,6 +60,23 @@ def test_verdicts(spark, tmp_path):
     assert [tuple(row[1:5]) for row in found] == [case[1:] for case in cases]
 
 
+def test_no_other_spelling_of_an_address_escapes_its_rule(spark):
+    same = [
+        "http://ann@a.org:8080/x/y/",
+        "http://a.org./X/%79/",
+        "http://%41.org//x/./z/../y//",
+        "http://a.org/../x/y/z/..",
+    ]
+    others = ["http://a.org@b.org/x/y/", "http://a.org/x/y", "http://a.org%23/x/y/", None]
+    pages = frame(spark, pa.table({"url": ["http://a.org/x/y/", *same, *others]}))
+    found = records(judge_urls(pages, [UrlRule("page", BLOCK, ".a.org", "/x/y/")]))
+    assert {row["url"]: (row["verdict"], row["as_written"]) for row in found} == {
+        "http://a.org/x/y/": (BLOCK, True),
+        **dict.fromkeys(same, (BLOCK, False)),
+        **dict.fromkeys(others, ("allow", False)),
+    }
+
+
 def test_tied_rules_repeated_rows_and_clashing_columns(spark):
     pages = frame(spark, pa.table({"url": ["a://b/c"] * 2}), ["host", "outcome", "verdict"])
     rules = [UrlRule("first", BLOCK, path="/?"), UrlRule("second", "allow", path="/c")]
