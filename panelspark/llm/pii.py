@@ -9,10 +9,16 @@ information content, from counts of documents over the whole corpus:
 
 It is 1 if the term implies the entity, and 0 if the two are independent. A term at or above the
 threshold is generalised to its first letters if those stay below it, and is removed otherwise.
+
+Every entity is scored, however rare. By counts alone, any rare word would then imply the entities
+of the one text that it happens to be in. So where a single text, with its copies, is all that ties
+a term to an entity, p(entity | term) is weighted by their nearness, min(1, reach / distance), with
+the distance in terms. A tie that different texts bear out counts in full at any distance.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -43,10 +49,10 @@ Span = tuple[str, int, int, str]
 
 @dataclass(frozen=True)
 class Disclosure:
-    """A term is risky from this disclosure on, if at least so many different texts bear it out."""
+    """A term is risky from this disclosure on, and wholly near an identifier within ``reach``."""
 
     threshold: float = 0.95
-    min_texts: int = 3
+    reach: int = 5
 
 
 def _forms(terms: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,6 +70,31 @@ def _distinct_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return count_per_owner(owners_of(2 * terms.bounds), both)[:2]
 
 
+def _code_points(terms: Tokens) -> np.ndarray:
+    """For each byte, the number of the code point that it belongs to."""
+    return np.cumsum(terms.content >> 6 != 0b10) - 1
+
+
+def _distances(text: str, groups: list[list[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per group of a text's entities: its terms and generalisations, and how near each comes."""
+    terms = Tokens.terms(pa.array([text]))
+    starts, ends = _code_points(terms)[np.stack([terms.starts, terms.starts + terms.lengths])]
+    places = defaultdict(list)
+    for kind, a, b in find_identifiers(text):
+        first, last = ends.searchsorted(a, "right"), starts.searchsorted(b) - 1
+        places[entity(kind, text[a:b])].append((first, last))
+    forms, numbers = np.unique(np.concatenate(_forms(terms)[:2]), return_inverse=True)
+    positions = np.tile(np.arange(len(starts)), 2)
+    for names in groups:
+        mentions = sorted(place for name in names for place in places[name])
+        firsts, lasts = np.array([(-np.inf, -np.inf), *mentions, (np.inf, np.inf)]).T
+        following = firsts.searchsorted(positions, "right")
+        behind = np.maximum(positions - np.maximum.accumulate(lasts)[following - 1], 0)
+        nearest = np.full(len(forms), np.inf)
+        np.minimum.at(nearest, numbers, np.minimum(behind, firsts[following] - positions))
+        yield forms, nearest
+
+
 def _texts_with_entities(docs: DataFrame) -> DataFrame:
     """The distinct texts with identifiers: ``text_key``, ``text``, ``entities`` and ``copies``."""
 
@@ -85,30 +116,39 @@ def _texts_with_entities(docs: DataFrame) -> DataFrame:
     )
 
 
-def _co_occurrences(texts: DataFrame, min_texts: int, store: Store) -> DataFrame:
-    """Each ``term`` of each text with each well attested ``entity`` in it.
+def _co_occurrences(texts: DataFrame, store: Store) -> DataFrame:
+    """Each ``term`` of each text with each ``entity`` in it, and their least ``distance`` there.
 
-    Entities that occur in exactly the same texts have the same statistics, so one stands for all.
+    Entities that occur in exactly the same texts have the same counts, so they go as one, of which
+    a term discloses the nearest most.
     """
     mentions = texts.selectExpr("text_key", "copies", "explode(entities) AS name")
-    mentions = mentions.selectExpr("text_key", "copies", "xxhash64(name) AS entity")
     entities = (
-        mentions.groupBy("entity")
+        mentions.groupBy("name")
         .agg(*named(members="count(*)", n_entity="sum(copies)", company="bit_xor(text_key)"))
-        .where(F.col("members") >= min_texts)
-        .groupBy("company", "members", "n_entity")
-        .agg(*named(entity="min(entity)"))
+        .selectExpr("*", "members AS n_texts", "xxhash64(company, members, n_entity) AS entity")
         .drop("company")
     )
-    attested = attach(mentions, store(entities), ["entity"], "text_key").where("n_entity > 0")
+    groups = (
+        attach(mentions, store(entities), ["name"], "text_key")
+        .groupBy("text_key", "copies", "entity", "n_entity", "n_texts")
+        .agg(*named(names="collect_list(name)"))
+        .groupBy("text_key")
+        .agg(*named(groups="collect_list(struct(copies, entity, n_entity, n_texts, names))"))
+    )
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            owners, terms = _distinct_forms(block["text"])
-            yield block.drop_columns("text").take(owners).append_column("term", pa.array(terms))
-
-    return attested.join(texts.select("text_key", "text"), "text_key").mapInArrow(
-        pair, "text_key long, copies long, entity long, n_entity long, term long"
+        for row in (row for block in text_blocks(batches) for row in block.to_pylist()):
+            found = _distances(row["text"], [group.pop("names") for group in row["groups"]])
+            for group, (terms, distances) in zip(row["groups"], found, strict=True):
+                shared = {"text_key": row["text_key"], **group}
+                columns = {name: np.full(len(terms), value) for name, value in shared.items()}
+                yield pa.record_batch({**columns, "term": terms, "distance": distances})
+
+    return groups.join(texts.select("text_key", "text"), "text_key").mapInArrow(
+        pair,
+        "text_key long, copies long, entity long, n_entity long, n_texts long,"
+        " term long, distance double",
     )
 
 
@@ -127,17 +167,26 @@ def _document_counts(docs: DataFrame) -> DataFrame:
 
 def _risky_terms(docs: DataFrame, limits: Disclosure) -> DataFrame:
     """Per ``text_key`` that has any, the ``risky`` terms and generalisations of its text."""
+    n_docs = docs.count()
+    nearness = F.expr(f"IF(distance > {limits.reach}, {limits.reach} / distance, 1)")
+
+    def discloses(chance: str) -> str:
+        disclosure = f"1 + try_divide(ln({chance}), ln({n_docs} / n_entity))"
+        return f"round({disclosure}, 12) >= {limits.threshold}"
+
     with scratch_tables(docs.sparkSession) as store:
-        beside = store(_co_occurrences(store(_texts_with_entities(docs)), limits.min_texts, store))
+        beside = _co_occurrences(store(_texts_with_entities(docs)), store)
+        beside = beside.withColumn("nearness", nearness).drop("distance")
+        # For an entity of one text, nearness bounds p(entity | term), so this changes no result.
+        beside = store(beside.where(f"n_texts > 1 OR {discloses('nearness')}").drop("n_texts"))
+        weight = "IF(count(*) > 1, 1, max(nearness))"
         pairs = beside.groupBy("entity", "n_entity", "term")
-        pairs = pairs.agg(*named(members="count(*)", n_both="sum(copies)"))
-        pairs = store(pairs.where(F.col("members") >= limits.min_texts))
+        pairs = store(pairs.agg(*named(members="count(*)", n_both="sum(copies)", weight=weight)))
         terms = pairs.groupBy("term").agg(*named(members="count(*)"))
         terms = store(terms.join(_document_counts(docs), "term"))
-        disclosure = f"1 - try_divide(ln(n_term / n_both), ln({docs.count()} / n_entity))"
         risky = (
             attach(pairs.withColumnRenamed("members", "texts"), terms, ["term"], "entity")
-            .where(f"round({disclosure}, 12) >= {limits.threshold}")
+            .where(discloses("n_both / n_term * weight"))
             .selectExpr("entity", "term", "texts AS members", "true AS is_risky")
         )
         return checkpoint(
@@ -151,7 +200,7 @@ def _risky_terms(docs: DataFrame, limits: Disclosure) -> DataFrame:
 def _term_spans(text: str, risky: list[int], identifiers: list[Span]) -> Iterator[Span]:
     terms = Tokens.terms(pa.array([text]))
     exact, general, kept = _forms(terms)
-    code_points = np.cumsum(terms.content >> 6 != 0b10) - 1
+    code_points = _code_points(terms)
     is_taken = np.zeros(len(text), bool)
     for _, start, end, _ in identifiers:
         is_taken[start:end] = True

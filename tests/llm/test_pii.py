@@ -41,6 +41,19 @@ def by_patterns(text):
     return [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
 
 
+def nearness(text, term, name):
+    """Five over the fewest steps from the term to the entity, from term to term, or 1 at most."""
+    terms = list(re.finditer(TERM, text.lower()))
+    places = [(a, b) for kind, a, b in by_patterns(text) if entity(kind, text[a:b]) == name]
+    between = min(
+        sum(min(own.end(), b) <= t.start() and t.end() <= max(own.start(), a) for t in terms)
+        for own in terms
+        if own[0] == term
+        for a, b in places
+    )
+    return min(1, 5 / (between + 1))
+
+
 def disclosing_spans(texts):
     """Per text, the terms outside its identifiers that disclose one of them."""
     with_term, with_entity = defaultdict(set), defaultdict(set)
@@ -50,16 +63,17 @@ def disclosing_spans(texts):
         for kind, start, end in by_patterns(text):
             with_entity[entity(kind, text[start:end])].add(key)
     spans = defaultdict(set)
-    for holders in with_entity.values():
+    for name, holders in with_entity.items():
         prior = len(holders) / len(texts)
-        for key in holders if len(holders) >= 3 else ():
+        for key in holders:
             taken = {i for _, start, end in by_patterns(texts[key]) for i in range(start, end)}
             for match in re.finditer(TERM, texts[key].lower()):
                 both = holders & with_term[match[0]]
                 information = math.log(len(both) / len(with_term[match[0]]) / prior)
-                is_attested = len({texts[k] for k in both}) >= 3
-                is_risky = is_attested and information >= -0.95 * math.log(prior)
-                if is_risky and taken.isdisjoint(range(*match.span())):
+                limit = -0.95 * math.log(prior)
+                if information >= limit and len({texts[k] for k in both}) == 1:
+                    information += math.log(nearness(texts[key], match[0], name))
+                if information >= limit and taken.isdisjoint(range(*match.span())):
                     spans[key].add(("term", *match.span()))
     return spans
 
@@ -101,7 +115,8 @@ def test_terms_are_generalised_if_that_is_safe_and_removed_if_not(spark, no_broa
             for word in ("of", "at", "to")
         },
         **{f"the market {i} of, at, to": f"the market {i} of, at, to" for i in range(20)},
-        f"Quill paid by {CARD}, 10.0.0.1": "Quill paid by [CARD], [IP]",
+        "a long call, paid by him or her": "a long call, paid by him or her",
+        f"Quill paid by {CARD}, 10.0.0.1": "[REMOVED] paid by [CARD], [IP]",
         "call +1.22.33.444 or +10.20.30.40": "call [PHONE] or [PHONE]",
         "long " * 200_000 + "end@mail.example": "long " * 200_000 + "[EMAIL]",
         "": "",
@@ -114,5 +129,28 @@ def test_terms_are_generalised_if_that_is_safe_and_removed_if_not(spark, no_broa
     assert {row["original"]: row["text"] for row in found} == expected
 
 
+def test_names_beside_rare_addresses_go_and_rare_words_elsewhere_stay(spark):
+    gap = "and so on " * 10
+    expected = {
+        "Okonjo is at a1@mail.example": "[REMOVED] is at [EMAIL]",
+        "Vasquel is at b2@mail.example": "[REMOVED] is at [EMAIL]",
+        "b2@mail.example is Vasquel": "[EMAIL] is [REMOVED]",
+        f"Ybarra {gap}c3@mail.example": f"[REMOVED] {gap}[EMAIL]",
+        f"c3@mail.example {gap}Ybarra": f"[EMAIL] {gap}[REMOVED]",
+        f"Jutta {gap}zephyr {gap}Jutta 10.0.0.4": f"[REMOVED] {gap}zephyr {gap}[REMOVED] [IP]",
+        f"Ulm 10.0.0.5 {gap}fjord {gap}_@-.- Wren": f"[REMOVED] [IP] {gap}fjord {gap}[EMAIL] Wre*",
+        "%@-.-": "[EMAIL]",
+        **{f"wreck {i} is at sea, {gap}": f"wreck {i} is at sea, {gap}" for i in range(20)},
+    }
+    docs = frame(spark, documents(enumerate(expected))).selectExpr("*", "text AS original")
+    assert {row["original"]: row["text"] for row in records(sanitise(docs))} == expected
+
+
+def test_every_name_of_a_long_directory_goes(spark):
+    directory = "\n".join(f"Name{i}: box{i}@mail.example" for i in range(10_000))
+    found = records(sanitise(frame(spark, documents([(1, directory), (2, "no name")]))))
+    assert {row["text"] for row in found} == {"\n".join(["Nam*: [EMAIL]"] * 10_000), "no name"}
+
+
 def test_no_rows_give_no_rows(spark):
     assert records(sanitise(frame(spark, documents([])))) == []
