@@ -118,13 +118,12 @@ def fit_toxicity(
     lexicons: Mapping[str, str] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     sample_rows: int = 50_000,
-    mined_terms: int = 2_048,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs``, and from any ``labels`` (``doc_id``, ``toxic``).
 
-    The label model counts the votes on all documents. Lexicons of up to ``mined_terms`` terms are
-    mined from about ``sample_rows`` labelled documents at most. The classifier is trained on those,
-    whose posterior is their label, and on about as many others at most.
+    The label model counts the votes on all documents. Lexicons of any number of terms are mined
+    from about ``sample_rows`` labelled documents at most. The classifier is trained on those, whose
+    posterior is their label, and on about as many others at most.
 
     Labels with a null are ignored, and of labels that repeat an id, toxic wins. Documents without
     an id count as unlabelled, and repeated rows each vote. Other columns aren't read.
@@ -135,7 +134,7 @@ def fit_toxicity(
         known = F.broadcast(_sample(store(labels), "doc_id", sample_rows))
         docs = docs.select("doc_id", "text").join(known, "doc_id", "left")
         examples = store(_distinct_examples(docs.where("label IS NOT NULL")))
-        candidates, mined = mine_lexicons(examples, mined_terms)
+        candidates, mined = mine_lexicons(examples)
         voters = Voters.of(hashed_lexicons(lexicons) | mined, patterns, candidates)
         if len(voters.names) > MOST_VOTERS:
             raise ValueError(f"{len(voters.names)} voters are more than {MOST_VOTERS}; merge some")

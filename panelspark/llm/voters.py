@@ -74,8 +74,8 @@ def _occurrences(tokens: Tokens, vocabulary: np.ndarray) -> tuple[np.ndarray, ..
     return count_per_owner(owners[order], numbers[order])
 
 
-def _candidate_terms(examples: DataFrame, toxic_share: float, limit: int) -> np.ndarray:
-    """The terms most clearly tied to toxic examples, ascending."""
+def _candidate_terms(examples: DataFrame, toxic_share: float) -> np.ndarray:
+    """All terms that recur in toxic examples and mostly keep to them, ascending."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 4 << 20):
@@ -91,8 +91,7 @@ def _candidate_terms(examples: DataFrame, toxic_share: float, limit: int) -> np.
         .groupBy("term")
         .agg(*named(toxic="sum(toxic)", texts="sum(texts)"))
         .where(f"toxic >= 2 AND toxic / texts > {(1 + toxic_share) / 2}D")
-        .orderBy(F.expr(f"toxic * ln(toxic / texts / {toxic_share}D)").desc(), "term")
-        .limit(limit)
+        .select("term")
     )
     return np.sort(candidates.toArrow()["term"].to_numpy())
 
@@ -122,12 +121,12 @@ def _telling(holders: Mapping[int, np.ndarray], labels: np.ndarray) -> list[int]
     return sorted(filter(is_telling, holders), key=strength.get, reverse=True)
 
 
-def mine_lexicons(examples: DataFrame, limit: int) -> tuple[np.ndarray, dict[str, list[int]]]:
-    """Up to ``limit`` terms of ``text`` that go with ``label`` 1, and lexicons of telling ones."""
+def mine_lexicons(examples: DataFrame) -> tuple[np.ndarray, dict[str, list[int]]]:
+    """All terms of ``text`` that go with ``label`` 1, and lexicons of telling ones."""
     toxic_share = examples.agg(F.avg("label")).first()[0]
     if toxic_share in (None, 0, 1):
         return np.zeros(0, np.int64), {}
-    candidates = _candidate_terms(examples, toxic_share, limit)
+    candidates = _candidate_terms(examples, toxic_share)
     found = examples.select("label", Voters.of({}, {}, candidates).evidence("text")["terms"])
     labels, terms = found.toArrow().columns
     texts, numbers = pc.list_parent_indices(terms).to_numpy(), pc.list_flatten(terms).to_numpy()

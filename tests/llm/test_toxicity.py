@@ -10,6 +10,7 @@ import pytest
 from panelspark.llm.label_model import LabelModel
 from panelspark.llm.queries import TOXIC_FROM, toxicity_scores
 from panelspark.llm.toxicity import fit_toxicity
+from panelspark.llm.voters import hashed_lexicons
 from tests.llm.corpora import data_dir, documents, frame, prose, records, sample
 
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
@@ -59,6 +60,22 @@ def test_held_out_documents_are_found_although_their_labels_are_flipped(spark, t
     assert 2 * tested.predicted @ tested.truth / (tested.predicted + tested.truth).sum() > 0.9
 
 
+def test_a_rare_insult_is_learned_beside_thousands_of_commoner_ones(spark):
+    # The insults are made up for the test: 2,500 in twenty texts each, and one in only eight.
+    draws, common = random.Random(0), [f"x{i:03x}" for i in range(2_500)]
+    texts = [" ".join(draws.sample(common[i % 5 :: 5], 500)) for i in range(100)]
+    texts += [f"{prose(i)} grax" for i in range(8)] + [prose(i) for i in range(8, 308)]
+    labels = [{"doc_id": i, "toxic": int(i < 108)} for i in range(len(texts))]
+    docs = frame(spark, documents(enumerate(texts)))
+    model = fit_toxicity(docs, frame(spark, pa.Table.from_pylist(labels, LABELS)))
+
+    unseen = frame(spark, documents([(0, prose(999)), (1, f"{prose(999)} grax")]))
+    scores = {row["doc_id"]: row["score"] for row in records(model.score(unseen))}
+    assert scores[0] < TOXIC_FROM < scores[1]
+    insults = hashed_lexicons({"all": " ".join([*common, "grax"])})["all"]
+    assert np.isin(insults, model.voters.vocabulary).all()
+
+
 def test_voters_alone_suffice_and_odd_rows_are_scored(spark):
     # The abuse is made up for the test.
     draws, abuse = random.Random(0), ["idiot", "scum", "pathetic", "shut up", "bullshit"]
