@@ -19,7 +19,7 @@ from panelspark.session import checkpoint, concurrently, map_concurrently
 from panelspark.sources.raw import SEQUENCE
 from panelspark.sources.warehouse import Table, Warehouse
 from panelspark.streaming.arrivals import BYTES_PER_BATCH, arriving_records, catch_up
-from panelspark.streaming.upserts import Changes, apply_changes, find_changes, winning_rows
+from panelspark.streaming.upserts import Changes, apply_changes, find_changes
 
 HISTORIES = (context.MUNICIPAL_HISTORY, context.STATE_HISTORY)
 HISTORY_FEATURES = [name for join in HISTORIES for name in join.columns if "nivel" not in name]
@@ -40,14 +40,13 @@ def stream_students_gold(
     warehouse, name = Warehouse(spark, output_dir), "aluno_corrente"
     students, rejected = warehouse.table("gold", name, "ano"), warehouse.table("quarantine", name)
 
-    def store(winners: DataFrame, batch: int) -> None:
-        apply_changes(students, find_changes(students, winners, STUDENTS.key), STUDENTS.key, batch)
+    def store(arrived: DataFrame, batch: int) -> None:
+        apply_changes(students, find_changes(students, arrived, STUDENTS.key), STUDENTS.key, batch)
 
     records = arriving_records(warehouse, data_dir, bytes_per_batch)
-    winners = winning_rows(_qualifying(records), STUDENTS.key)
     unfit = warehouse.stamp(STUDENTS.unfit(RECORDS.typed(records, every_cell=True)))
     concurrently(
-        lambda: catch_up(warehouse, name, winners, store, mode="update"),
+        lambda: catch_up(warehouse, name, _qualifying(records), store),
         lambda: catch_up(warehouse, f"{name}_quarantine", unfit, rejected.append),
     )
     return students.read()
@@ -114,10 +113,10 @@ def stream_goal_monitor(
         lambda: arriving_records(warehouse, data_dir, bytes_per_batch),
     )
 
-    def store(winners: DataFrame, batch: int) -> None:
+    def store(arrived: DataFrame, batch: int) -> None:
         # The rates go first and remember their batch. If the job stops between the two tables,
         # the replay finds the same changes and applies them to the students alone.
-        changes = find_changes(students, winners, STUDENTS.key)
+        changes = find_changes(students, arrived, STUDENTS.key)
         if not rates.has_batch(batch):
             standings = enrich(_updated_counts(rates, changes), goals).select(
                 "*", *named(taxa_realizada=RATE, meta=GOAL, below_goal=f"{RATE} < {GOAL}")
@@ -126,6 +125,5 @@ def stream_goal_monitor(
         apply_changes(students, changes, STUDENTS.key, batch)
 
     columns = (*MUNICIPALITY_YEAR, "id_aluno", "label_alfabetizado", SEQUENCE)
-    winners = winning_rows(_qualifying(records).select(*columns), STUDENTS.key)
-    catch_up(warehouse, name, winners, store, mode="update")
+    catch_up(warehouse, name, _qualifying(records).select(*columns), store)
     return rates.read()

@@ -1,7 +1,7 @@
 """Keeping the first-delivered row of every key in a stored table, whenever that row arrives.
 
-The stream's state knows the first row of each key, so new keys and losing resends need no look at
-the table. Only a late row that wins has its rival looked up, and only that one's file is rewritten.
+The table is the only record of the keys seen so far: each batch is joined to it, so executors hold
+no state between batches. Only files that lose a row to a late winner are rewritten.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.expressions import named
 from panelspark.operators.joins import broadcast_if_small
+from panelspark.operators.keys import first_per_key
 from panelspark.session import checkpoint
 from panelspark.sources.raw import SEQUENCE
 from panelspark.sources.warehouse import FILE, Table
 
-_RIVAL_UP_TO = "_rival_up_to"
+_ARRIVING = "_arriving"
 
 
 class Changes(NamedTuple):
@@ -29,41 +29,28 @@ class Changes(NamedTuple):
     replaced: DataFrame
 
 
-def winning_rows(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A stream, for update mode, of the rows that are the first of their key when they arrive."""
-    others = [name for name in stream.columns if name not in (*key, SEQUENCE)]
-    state = named(
-        first=f"min(struct({SEQUENCE}, _batch, {', '.join(others)}))",
-        is_known="min(_batch) < max(_batch)",
-        highest=f"max({SEQUENCE})",
-    )
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*key)
-        .agg(*state)
-        .where(F.col("first._batch") == F.current_timestamp())
-        .selectExpr(
-            *(name if name in key else f"first.{name}" for name in stream.columns),
-            f"IF(is_known, highest, NULL) AS {_RIVAL_UP_TO}",
-        )
-    )
+def find_changes(table: Table, arrived: DataFrame, key: Sequence[str]) -> Changes:
+    """What a batch of rows does to the table. ``key`` includes the year and is never null.
 
-
-def find_changes(table: Table, winners: DataFrame, key: Sequence[str]) -> Changes:
-    """What a batch of ``winning_rows`` does to the table.
-
-    Rivals are sought only in their years and between the delivery numbers that they can have.
+    Rivals are sought only in the batch's years and between its lowest and highest keys.
     """
-    winners = checkpoint(winners)
-    added, late = winners.drop(_RIVAL_UP_TO), winners.dropna(subset=_RIVAL_UP_TO)
-    reach = F.collect_set(table.year), F.min(SEQUENCE), F.max(_RIVAL_UP_TO)
-    years, *numbers = late.agg(*reach).first()
-    if not years:
-        return Changes(added, added.limit(0).withColumn(FILE, F.lit("")))
+    firsts = checkpoint(first_per_key(arrived, key, SEQUENCE))
+    nothing_replaced = Changes(firsts, firsts.limit(0).withColumn(FILE, F.lit("")))
+    if not (stored_years := table.years()):
+        return nothing_replaced
+    ranges = (F.array(F.min(name), F.max(name)) for name in key)
+    years, *limits = firsts.agg(F.collect_set(table.year), *ranges).first()
+    if set(years).isdisjoint(stored_years):
+        return nothing_replaced
+
     stored = table.read(located=True).where(F.col(table.year).isin(years))
-    stored = stored.where(F.col(SEQUENCE).between(*numbers))
-    rivals = stored.join(broadcast_if_small(late.select(*key)), list(key), "left_semi")
-    return Changes(added, checkpoint(rivals))
+    for name, (lowest, highest) in zip(key, limits, strict=True):
+        stored = stored.where(F.col(name).between(lowest, highest))
+    arriving = broadcast_if_small(firsts.select(*key, F.col(SEQUENCE).alias(_ARRIVING)))
+    rivals = checkpoint(stored.join(arriving, list(key)))
+    loses = F.col(_ARRIVING) < F.col(SEQUENCE)
+    added = firsts.join(broadcast_if_small(rivals.where(~loses).select(*key)), list(key), "anti")
+    return Changes(added.select(*firsts.columns), rivals.where(loses).drop(_ARRIVING))
 
 
 def apply_changes(table: Table, changes: Changes, key: Sequence[str], batch: int) -> None:

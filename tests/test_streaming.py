@@ -118,3 +118,10 @@ def test_days_are_those_of_utc_in_any_session(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     assert daily_faults(RECORDS.read(session, raw)).first().sent_day == "2024-11-02"
+
+
+@pytest.mark.parametrize("job", [live_tables.stream_students_gold, live_tables.stream_goal_monitor])
+def test_students_are_remembered_by_their_table_and_not_by_executors(spark, deliver, tmp_path, job):
+    assert not job(spark, deliver("a", FIRST), tmp_path / "out").isEmpty()
+    kept = {folder.name for folder in (tmp_path / "out" / "streams").glob("*/*")}
+    assert "offsets" in kept and "state" not in kept
