@@ -26,6 +26,8 @@ ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
 CELLS = 128
+# Runs on the cells cost next to nothing, so only the best of many go on to the points.
+TRIALS_PER_RESTART = 10
 MAX_PASSES = 300
 # The relative gain in inertia per pass below which a run counts as settled; the best run of each
 # k has to settle further.
@@ -118,6 +120,16 @@ def _lloyd(
     return runs, sums, best
 
 
+def _promising(
+    cells: np.ndarray, k: int, restarts: int, draws: np.random.Generator
+) -> list[np.ndarray]:
+    """The centres of the tightest of many runs on the cells alone."""
+    trials = [_seeds(cells, k, draws) for _ in range(restarts * TRIALS_PER_RESTART)]
+    runs, sums, _ = _lloyd(trials, len(trials), lambda centres: _assign(cells, centres))
+    costs = [inertia(run) if run[:, 0].all() else np.inf for run in sums]
+    return [runs[run] for run in np.argsort(costs, kind="stable")[:restarts]]
+
+
 def kmeans(points: DataFrame, ks: Sequence[int], restarts: int, seed: int) -> Clusterings:
     """The best of several k-means runs for each k that the distinct points allow.
 
@@ -125,7 +137,7 @@ def kmeans(points: DataFrame, ks: Sequence[int], restarts: int, seed: int) -> Cl
     """
     points, cells = _cut_into_cells(points, seed)
     cells, draws = cells[cells[:, 0] > 0], np.random.default_rng(seed)
-    runs = [_seeds(cells, k, draws) for k in ks if k <= len(cells) for _ in range(restarts)]
+    runs = [run for k in ks if k <= len(cells) for run in _promising(cells, k, restarts, draws)]
     if not runs:
         return Clusterings(points.withColumn("clusters", F.array().cast("array<int>")), [])
     coordinates = points.select("point")
@@ -136,7 +148,6 @@ def kmeans(points: DataFrame, ks: Sequence[int], restarts: int, seed: int) -> Cl
             coordinates, lambda block: _assign(lifted(as_matrix(block["point"])), centres), shape
         )
 
-    runs, _, _ = _lloyd(runs, restarts, lambda centres: _assign(cells, centres))
     runs, sums, best = _lloyd(runs, restarts, assign_points)
     chosen = [runs[run] for run in best]
 
