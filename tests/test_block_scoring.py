@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from panelspark.ml import training
-from panelspark.ml.block_scoring import predict_in_blocks
+from panelspark.ml.block_scoring import block_scorer, path_scorer, predict_in_blocks
 from panelspark.ml.learners import Boosting, Forest, least_squares, training_mean
 from panelspark.ml.model import Model
 from panelspark.session import checkpoint
@@ -46,3 +46,16 @@ def test_validation_scores_many_rows_in_blocks_with_equal_results(rows, monkeypa
     monkeypatch.setattr(training, "ROWS_WORTH_BLOCKS", 300)
     monkeypatch.delattr(Model, "predict")
     assert validated() == row_by_row
+
+
+@pytest.mark.parametrize(
+    "learner", [*LEARNERS.values(), Forest(trees=9, min_leaf=1)], ids=[*LEARNERS, "deep_forest"]
+)
+def test_stops_that_share_a_path_get_the_predictions_of_single_points(spark, rows, learner):
+    model, draws = learner(PROBLEM.training_set(rows)), np.random.default_rng(1)
+    paths, stops, width = 200, 4, len(model.features)
+    first, last = draws.normal(size=(2, paths, 1, width))
+    changed = draws.integers(stops - 1, size=(paths, 1, width)) < np.arange(stops)[:, None]
+    points = np.where(changed, last, first).reshape(paths * stops, width)
+    found = path_scorer(spark, model)(points, changed)
+    np.testing.assert_array_equal(found, block_scorer(spark, model)(points))
