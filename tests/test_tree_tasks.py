@@ -1,7 +1,9 @@
 """The number of tasks that grow trees follows the rows, not the way they happen to be split."""
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
+from panelspark.ml.learners import Boosting
 from panelspark.ml.preparation import Feature
 from panelspark.ml.training import TrainingSet
 
@@ -28,3 +30,13 @@ def test_more_rows_get_more_tasks(scattered, cores, monkeypatch):
     monkeypatch.setattr("panelspark.ml.training.ROWS_PER_TREE_TASK", 50)
     with scattered.cached_vectors() as vectors:
         assert vectors.rdd.getNumPartitions() == 2 * cores
+
+
+@pytest.mark.parametrize(("label", "copies"), [("id % 2", 1), ("id % 3 / 2", 2)])
+def test_boosting_doubles_rows_only_if_labels_are_shares(spark, monkeypatch, label, copies):
+    rows = spark.range(60).selectExpr("id", f"double({label}) AS label", "1D AS weight")
+    monkeypatch.setattr(
+        GBTClassifier, "fit", lambda self, given: (given.count(), self.getMinInstancesPerNode())
+    )
+    model = Boosting(0.1, logistic=True)(TrainingSet(rows, [Feature("id", 0.0)], 60.0, 0.5, 0.5))
+    assert model.forests == [(60 * copies, 20 * copies)]
