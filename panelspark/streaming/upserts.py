@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.joins import broadcast_if_small
 from panelspark.operators.keys import first_per_key
+from panelspark.operators.reshape import union_all
 from panelspark.session import checkpoint
 from panelspark.sources.raw import SEQUENCE
 from panelspark.sources.warehouse import FILE, Table
@@ -32,22 +33,27 @@ class Changes(NamedTuple):
 def find_changes(table: Table, arrived: DataFrame, key: Sequence[str]) -> Changes:
     """What a batch of rows does to the table. ``key`` includes the year and is never null.
 
-    Rivals are sought only in the batch's years and between its lowest and highest keys.
+    Rivals are sought year by year, between the batch's lowest and highest keys. So the keys of a
+    new year are joined to nothing, and a few late rows don't shuffle their whole stored year.
     """
     firsts = checkpoint(first_per_key(arrived, key, SEQUENCE))
     nothing_replaced = Changes(firsts, firsts.limit(0).withColumn(FILE, F.lit("")))
     if not (stored_years := table.years()):
         return nothing_replaced
     ranges = (F.array(F.min(name), F.max(name)) for name in key)
-    years, *limits = firsts.agg(F.collect_set(table.year), *ranges).first()
-    if set(years).isdisjoint(stored_years):
+    known = firsts.where(F.col(table.year).isin(stored_years))
+    if not (years := known.groupBy(table.year).agg(*ranges).collect()):
         return nothing_replaced
 
-    stored = table.read(located=True).where(F.col(table.year).isin(years))
-    for name, (lowest, highest) in zip(key, limits, strict=True):
-        stored = stored.where(F.col(name).between(lowest, highest))
-    arriving = broadcast_if_small(firsts.select(*key, F.col(SEQUENCE).alias(_ARRIVING)))
-    rivals = checkpoint(stored.join(arriving, list(key)))
+    def rivals_in(year: int, *limits: Sequence) -> DataFrame:
+        in_year = F.col(table.year) == year
+        stored = table.read(located=True).where(in_year)
+        for name, (lowest, highest) in zip(key, limits, strict=True):
+            stored = stored.where(F.col(name).between(lowest, highest))
+        arriving = firsts.where(in_year).select(*key, F.col(SEQUENCE).alias(_ARRIVING))
+        return stored.join(broadcast_if_small(arriving), list(key))
+
+    rivals = checkpoint(union_all([rivals_in(*year) for year in years]))
     loses = F.col(_ARRIVING) < F.col(SEQUENCE)
     added = firsts.join(broadcast_if_small(rivals.where(~loses).select(*key)), list(key), "anti")
     return Changes(added.select(*firsts.columns), rivals.where(loses).drop(_ARRIVING))
